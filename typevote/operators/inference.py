@@ -11,11 +11,12 @@ with t does not count against it. Pairs with a zero denominator give no row.
 Thresholds are inclusive and compared after rounding to 9 decimals, so a score
 that is mathematically on the threshold passes whatever the summation order.
 
-The model (predicate x direction x type) is joined to ``tf`` by broadcast when a
-bound on its size is small; otherwise by a salted shuffle join, because its keys
+The model (predicate x direction x type) is joined to ``tf`` by broadcast when its
+counted size is small; otherwise by a salted shuffle join, because its keys
 are only a few (predicate, direction) pairs and a plain shuffle would give each
-to one task. Votes keep the (by, resource) partitioning of ``tf``, so the score
-aggregation needs no further shuffle.
+to one task. The staged ``tf`` keeps a resource's rows together, so the score
+aggregation combines a resource's votes map-side and shuffles one row per
+(resource, type) instead of one per vote.
 """
 
 from __future__ import annotations
@@ -37,27 +38,16 @@ def passes(column: str, bound: float):
     return F.round(F.col(column), SCORE_DECIMALS) >= F.lit(bound)
 
 
-def model_rows_bound(stats: Statistics) -> int:
-    """An upper bound on the rows of the vote model.
+def join_votes(tf: DataFrame, model: DataFrame, by,
+               max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Fan each ``tf`` row out to the model rows of its (predicate, outin).
 
-    With the raw inputs at hand: 2 x distinct predicates x distinct types per
-    partition, found by two column-pruned scans with map-side combining. For
-    stored statistics, the stored distribution is counted directly.
+    The model is broadcast only after counting it (it is staged, so the count
+    reads a small table); past the limit a salted shuffle join spreads each
+    (predicate, outin) over many tasks.
     """
-    by = list(stats.by)
-    if stats.edges is None or stats.types is None:
-        return stats.distribution.count()
-    predicates = stats.edges.groupBy(*by).agg(F.countDistinct("predicate").alias("_p"))
-    types = stats.types.groupBy(*by).agg(F.countDistinct("type").alias("_t"))
-    joined = predicates.join(types, by) if by else predicates.crossJoin(types)
-    total = joined.agg(F.sum(F.col("_p") * F.col("_t") * 2)).first()[0]
-    return int(total or 0)
-
-
-def join_votes(tf: DataFrame, model: DataFrame, by, bound: int,
-               max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     keys = cols(by, "predicate", "outin")
-    if bound <= max_broadcast_rows or rows_at_most(model, max_broadcast_rows) is not None:
+    if rows_at_most(model, max_broadcast_rows) is not None:
         return tf.join(F.broadcast(model), keys)
     buckets = max(2, min(4096, tf.sparkSession.sparkContext.defaultParallelism * 4))
     return salted_join(tf, model, keys, "resource", buckets)
@@ -75,8 +65,8 @@ def type_evidence(stats: Statistics, targets: DataFrame | None = None, model: Da
     tf = stats.tf
     if targets is not None:
         tf = tf.join(targets.select(*cols(by, "resource")), cols(by, "resource"), "left_semi")
-    model = stats.model() if model is None else model
-    votes = join_votes(tf, model, by, model_rows_bound(stats), max_broadcast_rows)
+    model = stats.model if model is None else model
+    votes = join_votes(tf, model, by, max_broadcast_rows)
     return votes.select(*cols(by, "resource", "predicate", "outin", "type", "tf", "percentage", "weight"))
 
 
@@ -104,7 +94,7 @@ def score_types(evidence: DataFrame, min_score: float = MIN_SCORE, by=()) -> Dat
 def score_resources(stats: Statistics, targets: DataFrame | None = None, min_score: float = MIN_SCORE,
                     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Votes and scores in one step, with types that cannot pass pruned first."""
-    model = prune_model(stats.model(), stats.by, min_score) if min_score > 0 else None
+    model = prune_model(stats.model, stats.by, min_score) if min_score > 0 else None
     evidence = type_evidence(stats, targets, model, max_broadcast_rows)
     return score_types(evidence, min_score, stats.by)
 

@@ -11,19 +11,20 @@ Quantities, per partition of ``by``:
 
 Edges are aggregated to ``tf`` before any join, so a hub resource becomes one
 row per predicate and direction instead of millions of edge rows. ``tf`` is then
-hash-partitioned on (by, resource) once; the type join, the untyped anti join,
-the vote semi join and the final score aggregation all reuse that layout.
+clustered on (by, resource) and staged as a written table, together with the
+type multiplicities and the small vote model, so every later use reads them
+instead of recomputing them from the raw edges.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from typevote.operators.graph import By, cols
+from typevote.sources.store import stage_table
 
 
 def predicate_frequencies(edges: DataFrame, direction: str = "both", by: By = ()) -> DataFrame:
@@ -121,8 +122,9 @@ def with_md5(df: DataFrame, column: str) -> DataFrame:
 class Statistics:
     """Everything scoring needs, per partition of ``by``.
 
-    ``edges`` and ``types`` are the inputs when the statistics were computed
-    here; they are None for statistics loaded from a store.
+    ``model`` joins each distribution row with its predicate weight; its rows are
+    bounded by 2 x predicates x types per partition. ``edges`` and ``types`` are
+    the inputs when the statistics were computed here, None when loaded.
     """
 
     by: tuple[str, ...]
@@ -130,42 +132,57 @@ class Statistics:
     resources: DataFrame
     type_counts: DataFrame
     priors: DataFrame
-    distribution: DataFrame
-    weights: DataFrame
+    model: DataFrame
     untyped: DataFrame
     edges: DataFrame | None = None
     types: DataFrame | None = None
 
     TABLES = ("type_counts", "priors", "tf", "distribution", "weights", "resources", "untyped")
 
-    def model(self) -> DataFrame:
-        """(predicate, outin, type, percentage, weight): what one vote carries."""
-        return self.distribution.join(self.weights, cols(self.by, "predicate", "outin"))
+    @property
+    def distribution(self) -> DataFrame:
+        return self.model.select(*cols(self.by, "type", "predicate", "outin", "percentage"))
+
+    @property
+    def weights(self) -> DataFrame:
+        return self.model.select(*cols(self.by, "predicate", "outin", "weight")).distinct()
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in self.TABLES}
 
-    def persist(self, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> "Statistics":
-        """Keep the reused tables for a job that runs several actions."""
-        return replace(self, **{name: df.persist(level) for name, df in self.tables().items()})
+    @classmethod
+    def from_tables(cls, tables: dict[str, DataFrame], by: By = ()) -> "Statistics":
+        """Rebuild from stored tables (see :data:`TABLES`), e.g. to rescore alone."""
+        by = tuple(by)
+        model = tables["distribution"].join(tables["weights"], cols(by, "predicate", "outin"))
+        return cls(by=by, tf=tables["tf"], resources=tables["resources"], type_counts=tables["type_counts"],
+                   priors=tables["priors"], model=model, untyped=tables["untyped"])
 
-    def unpersist(self) -> None:
-        for df in self.tables().values():
-            df.unpersist()
 
+def build_statistics(edges: DataFrame, types: DataFrame, by: By = (), stage: bool = True) -> Statistics:
+    """Compute all statistics from E and T.
 
-def build_statistics(edges: DataFrame, types: DataFrame, by: By = ()) -> Statistics:
-    """Compute all statistics from E and T as one lazy plan."""
+    ``tf`` is clustered by (by, resource) before it is staged, so the rows of a
+    resource sit together and the later vote aggregation combines them map-side.
+    With ``stage`` (the default) ``tf``, the type multiplicities and the model are
+    written under the checkpoint folder once and every later use reads them;
+    without it everything stays one lazy plan.
+    """
     by = tuple(by)
     tf = predicate_frequencies(edges, "both", by).repartition(*cols(by, "resource"))
     multiplicities = type_multiplicities(types, by)
+    if stage:
+        tf = stage_table(tf, "tf")
+        multiplicities = stage_table(multiplicities, "type-multiplicities")
     counts = (multiplicities.groupBy(*cols(by, "type"))
               .agg(F.sum("m").alias("type_count")))
     resources = resource_set(tf, by)
     priors = type_priors(counts, resources, by)
     distribution = type_distribution(tf, multiplicities, by)
     weights = predicate_weights(distribution, priors, by)
+    model = distribution.join(weights, cols(by, "predicate", "outin"))
+    if stage:
+        model = stage_table(model, "model")
     untyped = untyped_resources(resources, multiplicities, by)
     return Statistics(by=by, tf=tf, resources=resources, type_counts=counts, priors=priors,
-                      distribution=distribution, weights=weights, untyped=untyped,
-                      edges=edges, types=types)
+                      model=model, untyped=untyped, edges=edges, types=types)
