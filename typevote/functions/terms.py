@@ -73,5 +73,4 @@ def type_triple_line(resource: Column, type_: Column) -> Column:
 
 def iri_host(value: Column) -> Column:
     """Text between the first ``://`` and the next ``/``; '' without ``://``."""
-    after = F.substring_index(value, "://", -1)
-    return F.when(F.instr(value, "://") > 0, F.substring_index(after, "/", 1)).otherwise(F.lit(""))
+    return F.regexp_extract(value, r"^.*?://([^/]*)", 1)
