@@ -11,8 +11,12 @@ check each other.
 from __future__ import annotations
 
 
-def graph_cte(per_dataset: bool = False, min_score: float = 0.05) -> str:
-    """``WITH`` clauses E, T, V, TC, PRIORS, TF, N, DIST, W, U, EV, EVU, SCORES_ALL, SCORES_U."""
+def graph_cte(per_dataset: bool = False, min_score: float = 0.05, sources: str = "") -> str:
+    """``WITH`` clauses E, T, V, TC, PRIORS, TF, N, DIST, W, U, EV, EVU, SCORES_ALL, SCORES_U.
+
+    ``sources`` may define ``edge_rows`` and ``type_rows`` as clauses of their
+    own (ending in a comma) to run the same statistics over derived tables.
+    """
     d = "dataset, " if per_dataset else ""
 
     def same(a: str, b: str) -> str:
@@ -26,7 +30,7 @@ def graph_cte(per_dataset: bool = False, min_score: float = 0.05) -> str:
     else:
         priors = """PRIORS AS (
   SELECT type, CAST(type_count AS DOUBLE) / nullif((SELECT count(*) FROM V), 0) AS probability FROM TC),"""
-    return f"""WITH
+    return f"""WITH {sources}
 E AS (SELECT {d}subject, predicate, object FROM edge_rows
       WHERE subject IS NOT NULL AND predicate IS NOT NULL AND object IS NOT NULL),
 T AS (SELECT {d}resource, type FROM type_rows WHERE resource IS NOT NULL AND type IS NOT NULL),

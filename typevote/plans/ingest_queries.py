@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from typevote.functions.terms import RDF_TYPE
+from typevote.plans.graph_sql import graph_cte
 from typevote.operators import extract
 from typevote.operators.graph import graph_edges
 from typevote.plans import catalog
@@ -142,3 +143,15 @@ SELECT dataset, reason, count(*) AS lines FROM (
     ELSE 'other' END AS reason
   FROM triple_lines WHERE NOT regexp_matches(line, '{TRIPLE_SQL_PATTERN}'))
 GROUP BY dataset, reason"""
+
+
+def triple_line_sql(resource: str, type_: str) -> str:
+    """SQL for the rdf:type line of a (resource, type) pair, IRIs escaped for N-Triples."""
+    def esc(x: str) -> str:
+        return (f"replace(replace(replace(replace({x}, '<', '\\u003C'), '>', '\\u003E'), '\"', '\\u0022'), "
+                f"' ', '\\u0020')")
+    return f"'<' || {esc(resource)} || '> <{RDF_TYPE}> <' || {esc(type_)} || '> .'"
+
+
+TYPE_TRIPLES_SINK_SQL = graph_cte() + f"""
+SELECT {triple_line_sql('resource', 'type')} AS line FROM SCORES_U WHERE round(score, 9) >= 0.7"""

@@ -32,3 +32,44 @@ def save_tables(tables: dict[str, DataFrame], path: str, partition_by: tuple[str
 
 def load_tables(spark: SparkSession, path: str, names: tuple[str, ...]) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(f"{path.rstrip('/')}/{name}") for name in names}
+
+
+def save_statistics(stats, path: str) -> None:
+    """Store the seven statistics tables under ``path``; partitioned by the ``by`` columns."""
+    from typevote.operators.stats import with_md5
+
+    tables = stats.tables()
+    tables["resources"] = with_md5(tables["resources"], "resource")
+    tables["untyped"] = with_md5(tables["untyped"], "resource")
+    save_tables(tables, path, partition_by=tuple(stats.by))
+
+
+def load_statistics(spark: SparkSession, path: str, by: tuple[str, ...] = ()):
+    """Statistics read back from :func:`save_statistics`, ready for scoring alone."""
+    from typevote.operators.stats import Statistics
+
+    return Statistics.from_tables(load_tables(spark, path, Statistics.TABLES), by)
+
+
+# Run-versioned tables: each run writes its rows to its own folder, then records
+# the datasets it covers in a manifest. Readers take, per dataset, the rows of the
+# latest run that covered it, so a rerun replaces a dataset's rows (even with no
+# rows at all) without deleting anything, and a run that fails before its
+# manifest entry leaves the table as it was.
+
+def write_run(df: DataFrame, root: str, run: int, covered: list[str], column: str = "dataset") -> None:
+    spark = df.sparkSession
+    root = root.rstrip("/")
+    df.write.mode("overwrite").partitionBy(column).parquet(f"{root}/rows/run={run}")
+    manifest = spark.createDataFrame([(str(d), int(run)) for d in covered], f"{column} string, run bigint")
+    manifest.write.mode("append").parquet(f"{root}/runs")
+
+
+def read_latest(spark: SparkSession, root: str, column: str = "dataset") -> DataFrame:
+    from pyspark.sql import functions as F
+
+    root = root.rstrip("/")
+    latest = spark.read.parquet(f"{root}/runs").groupBy(column).agg(F.max("run").alias("run"))
+    rows = spark.read.option("basePath", f"{root}/rows").parquet(f"{root}/rows")
+    # One manifest row per dataset: broadcasting it is bounded by the dataset count.
+    return rows.join(F.broadcast(latest), [column, "run"], "left_semi").drop("run")
