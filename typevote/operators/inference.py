@@ -21,7 +21,7 @@ aggregation combines a resource's votes map-side and shuffles one row per
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from typevote.operators.graph import cols
@@ -63,7 +63,9 @@ def type_evidence(stats: Statistics, targets: DataFrame | None = None, model: Da
     """
     by = stats.by
     tf = stats.tf
-    if targets is not None:
+    if targets is not None and targets is stats.untyped and "typed" in tf.columns:
+        tf = tf.where(~F.col("typed"))
+    elif targets is not None:
         tf = tf.join(targets.select(*cols(by, "resource")), cols(by, "resource"), "left_semi")
     model = stats.model if model is None else model
     votes = join_votes(tf, model, by, max_broadcast_rows)
@@ -75,10 +77,11 @@ def prune_model(model: DataFrame, by, min_score: float) -> DataFrame:
 
     A score is a weighted mean of percentages, so such a type can never reach
     the floor; dropping it after the weights are computed changes no result.
+    The model is small (bounded by predicates x types), so the per-type maximum
+    is a window over it rather than a join.
     """
-    useful = (model.groupBy(*cols(by, "type")).agg(F.max("percentage").alias("_top"))
-              .where(passes("_top", min_score)).select(*cols(by, "type")))
-    return model.join(F.broadcast(useful), cols(by, "type"), "left_semi")
+    top = F.max("percentage").over(Window.partitionBy(*cols(by, "type")))
+    return model.withColumn("_top", top).where(passes("_top", min_score)).drop("_top")
 
 
 def score_types(evidence: DataFrame, min_score: float = MIN_SCORE, by=()) -> DataFrame:

@@ -11,9 +11,9 @@ Quantities, per partition of ``by``:
 
 Edges are aggregated to ``tf`` before any join, so a hub resource becomes one
 row per predicate and direction instead of millions of edge rows. ``tf`` is then
-clustered on (by, resource) and staged as a written table, together with the
-type multiplicities and the small vote model, so every later use reads them
-instead of recomputing them from the raw edges.
+flagged typed or untyped by one join on (by, resource), clustered on that key,
+and staged as a written table together with the type multiplicities and the
+small vote model, so every later use reads them instead of recomputing them.
 """
 
 from __future__ import annotations
@@ -86,16 +86,20 @@ def predicate_totals(tf: DataFrame, by: By = ()) -> DataFrame:
     return tf.groupBy(*cols(by, "predicate", "outin")).agg(F.sum("tf").alias("_edges"))
 
 
-def type_distribution(tf: DataFrame, multiplicities: DataFrame, by: By = ()) -> DataFrame:
+def type_distribution(tf: DataFrame, multiplicities: DataFrame, by: By = (),
+                      totals: DataFrame | None = None) -> DataFrame:
     """Per (type, predicate, outin) seen together: ``percentage`` of the predicate's edges.
 
     ``multiplicities`` comes from :func:`type_multiplicities`. Pairs are counted
     as sum(tf x m), which equals joining every edge with every assertion.
+    ``totals`` (from :func:`predicate_totals`) defaults to the totals of ``tf``;
+    pass it when ``tf`` holds only the rows of typed resources.
     """
     pairs = (tf.join(multiplicities, cols(by, "resource"))
              .groupBy(*cols(by, "type", "predicate", "outin"))
              .agg(F.sum(F.col("tf") * F.col("m")).alias("_pairs")))
-    return (pairs.join(predicate_totals(tf, by), cols(by, "predicate", "outin"))
+    totals = predicate_totals(tf, by) if totals is None else totals
+    return (pairs.join(totals, cols(by, "predicate", "outin"))
             .select(*cols(by, "type", "predicate", "outin"),
                     (F.col("_pairs") / F.col("_edges")).alias("percentage")))
 
@@ -159,30 +163,42 @@ class Statistics:
                    priors=tables["priors"], model=model, untyped=tables["untyped"])
 
 
+def flag_typed(tf: DataFrame, multiplicities: DataFrame, by: By = ()) -> DataFrame:
+    """Add ``typed``: whether the ``tf`` row's resource has any assertion.
+
+    The join is on (by, resource), so its output is clustered by resource: the
+    rows of one resource end up in one task, which later aggregations exploit.
+    """
+    typed = multiplicities.select(*cols(by, "resource")).distinct().withColumn("typed", F.lit(True))
+    return (tf.join(typed, cols(by, "resource"), "left")
+            .withColumn("typed", F.coalesce(F.col("typed"), F.lit(False))))
+
+
 def build_statistics(edges: DataFrame, types: DataFrame, by: By = (), stage: bool = True) -> Statistics:
     """Compute all statistics from E and T.
 
-    ``tf`` is clustered by (by, resource) before it is staged, so the rows of a
-    resource sit together and the later vote aggregation combines them map-side.
-    With ``stage`` (the default) ``tf``, the type multiplicities and the model are
-    written under the checkpoint folder once and every later use reads them;
-    without it everything stays one lazy plan.
+    ``tf`` carries a ``typed`` flag from one join with the typed resources, so
+    the untyped set U and the votes of untyped resources are filters, not anti
+    or semi joins. With ``stage`` (the default) the type multiplicities, the
+    flagged ``tf`` and the model are written under the checkpoint folder once
+    and every later use reads them; without it everything stays one lazy plan.
     """
     by = tuple(by)
-    tf = predicate_frequencies(edges, "both", by).repartition(*cols(by, "resource"))
     multiplicities = type_multiplicities(types, by)
     if stage:
-        tf = stage_table(tf, "tf")
         multiplicities = stage_table(multiplicities, "type-multiplicities")
+    tf = flag_typed(predicate_frequencies(edges, "both", by), multiplicities, by)
+    if stage:
+        tf = stage_table(tf, "tf")
     counts = (multiplicities.groupBy(*cols(by, "type"))
               .agg(F.sum("m").alias("type_count")))
     resources = resource_set(tf, by)
     priors = type_priors(counts, resources, by)
-    distribution = type_distribution(tf, multiplicities, by)
+    distribution = type_distribution(tf.where(F.col("typed")), multiplicities, by, totals=predicate_totals(tf, by))
     weights = predicate_weights(distribution, priors, by)
     model = distribution.join(weights, cols(by, "predicate", "outin"))
     if stage:
         model = stage_table(model, "model")
-    untyped = untyped_resources(resources, multiplicities, by)
+    untyped = tf.where(~F.col("typed")).select(*cols(by, "resource")).distinct()
     return Statistics(by=by, tf=tf, resources=resources, type_counts=counts, priors=priors,
                       model=model, untyped=untyped, edges=edges, types=types)

@@ -18,7 +18,7 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def save_tables(tables: dict[str, DataFrame], path: str, partition_by: tuple[str, ...] = ()) -> None:
