@@ -35,9 +35,11 @@ def score_level(score: str = "score", steps: int = STEPS):
 def threshold_sweep(scores: DataFrame, steps: int = STEPS) -> DataFrame:
     """For each threshold k/steps: pairs and distinct resources at or above it."""
     spark = scores.sparkSession
-    pair_levels = (scores.select(score_level().alias("level"))
+    # Repeated assertions can push a score above 1; it then passes every threshold.
+    level = F.least(score_level(), F.lit(steps))
+    pair_levels = (scores.select(level.alias("level"))
                    .groupBy("level").agg(F.count(F.lit(1)).alias("_pairs")))
-    resource_levels = (scores.groupBy("resource").agg(F.max(score_level()).alias("level"))
+    resource_levels = (scores.groupBy("resource").agg(F.max(level).alias("level"))
                        .groupBy("level").agg(F.count(F.lit(1)).alias("_resources")))
     grid = spark.range(1, steps + 1).select(F.col("id").cast("int").alias("level"))
     down = Window.orderBy(F.col("level").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -48,10 +50,13 @@ def threshold_sweep(scores: DataFrame, steps: int = STEPS) -> DataFrame:
 
 
 def score_histogram(scores: DataFrame, untyped: DataFrame, steps: int = STEPS) -> DataFrame:
-    """Scores in bins of 1/steps; a score of 1 falls in the last bin."""
+    """Scores in bins of 1/steps; a score of exactly 1 falls in the last bin below it.
+
+    Scores above 1 (possible with repeated assertions) keep their own bins.
+    """
     flagged = scores.join(untyped.select("resource").withColumn("_u", F.lit(1)), "resource", "left")
     b = F.floor(F.round(F.col("score"), SCORE_DECIMALS) * steps).cast("int")
-    binned = flagged.withColumn("bin", F.least(b, F.lit(steps - 1)))
+    binned = flagged.withColumn("bin", F.when(b == steps, F.lit(steps - 1)).otherwise(b))
     return binned.groupBy("bin").agg(
         F.count(F.lit(1)).alias("pairs"),
         F.count("_u").alias("untyped_pairs"),

@@ -156,7 +156,8 @@ SELECT k / 20 AS threshold,
 FROM K"""
 
 SCORE_HISTOGRAM_SQL = _G + """
-SELECT CAST(least(floor(round(score, 9) * 20), 19) AS INTEGER) AS bin, count(*) AS pairs,
+SELECT CAST(CASE WHEN floor(round(score, 9) * 20) = 20 THEN 19 ELSE floor(round(score, 9) * 20) END AS INTEGER)
+       AS bin, count(*) AS pairs,
        count(*) FILTER (WHERE EXISTS (SELECT 1 FROM U WHERE U.resource = S.resource)) AS untyped_pairs,
        count(DISTINCT resource) AS resources
 FROM SCORES_ALL S GROUP BY 1"""
