@@ -146,7 +146,8 @@ def upsert_accepted_types(edges: DataFrame, types: DataFrame, table: str, run: i
 
 
 def read_accepted_table(spark: SparkSession, table: str) -> DataFrame:
-    return read_latest(spark, table).select("dataset", "resource", "type", "score")
+    schema = "resource string, type string, score double, run bigint, dataset string"
+    return read_latest(spark, table, schema=schema).select("dataset", "resource", "type", "score")
 
 
 def iterative_type_propagation(edges: DataFrame, types: DataFrame, max_rounds: int = 10,

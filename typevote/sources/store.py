@@ -65,11 +65,19 @@ def write_run(df: DataFrame, root: str, run: int, covered: list[str], column: st
     manifest.write.mode("append").parquet(f"{root}/runs")
 
 
-def read_latest(spark: SparkSession, root: str, column: str = "dataset") -> DataFrame:
+def read_latest(spark: SparkSession, root: str, column: str = "dataset", schema: str | None = None) -> DataFrame:
+    """Per dataset, the rows of the latest run that covered it.
+
+    ``schema`` (data columns, then ``run bigint`` and the dataset column) lets a
+    table whose runs wrote no rows at all be read.
+    """
     from pyspark.sql import functions as F
 
     root = root.rstrip("/")
     latest = spark.read.parquet(f"{root}/runs").groupBy(column).agg(F.max("run").alias("run"))
-    rows = spark.read.option("basePath", f"{root}/rows").parquet(f"{root}/rows")
+    reader = spark.read.option("basePath", f"{root}/rows")
+    if schema:
+        reader = reader.schema(schema)
+    rows = reader.parquet(f"{root}/rows")
     # One manifest row per dataset: broadcasting it is bounded by the dataset count.
     return rows.join(F.broadcast(latest), [column, "run"], "left_semi").drop("run")

@@ -29,6 +29,9 @@ from typevote.operators.stats import build_statistics
 from typevote.sources.store import read_latest, write_run
 
 LINE_SCHEMA = "line_id bigint, dataset string, file string, line string"
+EDGE_SCHEMA = "dataset string, subject string, predicate string, object string, batch bigint"
+TYPE_SCHEMA = "dataset string, resource string, type string, batch bigint"
+ACCEPTED_SCHEMA = "resource string, type string, score double, run bigint, dataset string"
 TERMS = ("subject", "predicate", "object")
 
 
@@ -131,8 +134,8 @@ def infer_on_arrival(spark: SparkSession, property_source: str, type_source: str
         touched = sorted({r[0] for r in batch.select("dataset").distinct().collect()})
         if not touched:
             return
-        seen_edges = session.read.parquet(f"{state}/edges").where(F.col("dataset").isin(touched))
-        seen_types = session.read.parquet(f"{state}/types").where(F.col("dataset").isin(touched))
+        seen_edges = session.read.schema(EDGE_SCHEMA).parquet(f"{state}/edges").where(F.col("dataset").isin(touched))
+        seen_types = session.read.schema(TYPE_SCHEMA).parquet(f"{state}/types").where(F.col("dataset").isin(touched))
         by = ("dataset",)
         stats = build_statistics(graph_edges(seen_edges, by), graph_types(seen_types, by), by)
         write_run(infer_from_statistics(stats), table, batch_id, touched)
@@ -141,4 +144,4 @@ def infer_on_arrival(spark: SparkSession, property_source: str, type_source: str
 
 
 def read_accepted(spark: SparkSession, table: str) -> DataFrame:
-    return read_latest(spark, table).select("dataset", "resource", "type", "score")
+    return read_latest(spark, table, schema=ACCEPTED_SCHEMA).select("dataset", "resource", "type", "score")
