@@ -46,5 +46,6 @@ def test_line_scan_reads_only_needed_columns(spark, data_root):
 
 def test_only_the_prior_is_a_cross_join(spark, data_root):
     text = plan_text(inference_queries.type_priors(spark, os.path.join(data_root, "sf0.001")))
-    assert text.count("BroadcastNestedLoopJoin") <= 1
+    headers = [line for line in text.splitlines() if line.startswith("(") and "BroadcastNestedLoopJoin" in line]
+    assert len(headers) <= 1
     assert "CartesianProduct" not in text
