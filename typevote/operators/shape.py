@@ -82,8 +82,10 @@ def escaped_spelling_pairs(edges: DataFrame, types: DataFrame) -> DataFrame:
                      .groupBy(DS, "escaped").agg(F.count(F.lit(1)).alias("type_rows")))
     candidates = (escaped_edges.join(escaped_types, [DS, "escaped"], "full")
                   .withColumn("decoded", decode_escapes(F.col("escaped"))))
+    # Deduplicated first: map-side combining collapses hubs, so no key of the
+    # semi join's build side is hot.
     spellings = (edges.select(DS, F.explode(F.array("subject", "object")).alias("decoded"))
-                 .unionByName(types.select(DS, F.col("resource").alias("decoded"))))
+                 .unionByName(types.select(DS, F.col("resource").alias("decoded"))).distinct())
     found = candidates.join(spellings, [DS, "decoded"], "left_semi")
     return found.select(DS, "escaped", "decoded", F.coalesce("edge_rows", F.lit(0)).alias("edge_rows"),
                         F.coalesce("type_rows", F.lit(0)).alias("type_rows"))
@@ -121,11 +123,11 @@ def dataset_summary(edge_rows: DataFrame, type_rows: DataFrame, stats: Statistic
 def predicate_profile(stats: Statistics) -> DataFrame:
     """Per (dataset, predicate): volume, distinct ends, typed shares of each end, weights.
 
-    Everything comes from the staged ``tf`` rows, so hubs are already collapsed.
+    Everything comes from the staged ``tf`` rows and their ``typed`` flag, so
+    hubs are already collapsed and no further join is needed.
     """
-    typed = stats.types.select(DS, "resource").distinct().withColumn("_typed", F.lit(True))
-    tf = stats.tf.join(typed, [DS, "resource"], "left")
-    typed_tf = F.when(F.col("_typed"), F.col("tf")).otherwise(F.lit(0))
+    tf = stats.tf
+    typed_tf = F.when(F.col("typed"), F.col("tf")).otherwise(F.lit(0))
     out_end = F.col("outin") == 0
     agg = tf.groupBy(DS, "predicate").agg(
         F.sum(F.when(out_end, F.col("tf"))).alias("edges"),
