@@ -166,8 +166,8 @@ class Statistics:
 def flag_typed(tf: DataFrame, multiplicities: DataFrame, by: By = ()) -> DataFrame:
     """Add ``typed``: whether the ``tf`` row's resource has any assertion.
 
-    The join is on (by, resource), so its output is clustered by resource: the
-    rows of one resource end up in one task, which later aggregations exploit.
+    Rows keep the partitioning of ``tf``; cluster ``tf`` by (by, resource)
+    first so that one resource's rows stay in one task.
     """
     typed = multiplicities.select(*cols(by, "resource")).distinct().withColumn("typed", F.lit(True))
     return (tf.join(typed, cols(by, "resource"), "left")
@@ -187,7 +187,13 @@ def build_statistics(edges: DataFrame, types: DataFrame, by: By = (), stage: boo
     multiplicities = type_multiplicities(types, by)
     if stage:
         multiplicities = stage_table(multiplicities, "type-multiplicities")
-    tf = flag_typed(predicate_frequencies(edges, "both", by), multiplicities, by)
+    # Clustered explicitly: when the typed side is small Spark broadcasts it and
+    # the join alone would leave tf partitioned by all four grouping keys. Sorting
+    # keeps a resource's rows contiguous, so a split of a large staged file cuts
+    # at most one resource.
+    resource_key = cols(by, "resource")
+    tf = (flag_typed(predicate_frequencies(edges, "both", by).repartition(*resource_key), multiplicities, by)
+          .sortWithinPartitions(*resource_key))
     if stage:
         tf = stage_table(tf, "tf")
     counts = (multiplicities.groupBy(*cols(by, "type"))

@@ -16,6 +16,7 @@ from typevote.operators.stats import build_statistics
 from typevote.plans import catalog
 from typevote.plans.graph_sql import graph_cte
 from typevote.plans.infer import infer_from_statistics, infer_per_dataset as infer_by, score_all
+from typevote.session import scratch_path
 
 PER_DATASET = ("dataset",)
 
@@ -96,8 +97,13 @@ def score_all_resources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def infer_per_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    return infer_by(catalog.table(spark, folder, "edge_rows"), catalog.table(spark, folder, "type_rows"),
-                    by=PER_DATASET)
+    """Scores and acceptance per dataset, written partitioned by dataset and read back."""
+    scored = infer_by(catalog.table(spark, folder, "edge_rows"), catalog.table(spark, folder, "type_rows"),
+                      by=PER_DATASET)
+    path = scratch_path(spark, "per-dataset-scores")
+    scored.write.mode("overwrite").partitionBy(*PER_DATASET).parquet(path)
+    return (spark.read.schema("resource string, type string, score double, accepted boolean, dataset string")
+            .parquet(path).select("dataset", "resource", "type", "score", "accepted"))
 
 
 def hash_types(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,30 +51,34 @@ def rejected_lines_by_reason(spark: SparkSession, folder: str) -> DataFrame:
             .groupBy("dataset", "reason").agg(F.count(F.lit(1)).alias("lines")))
 
 
-def load_csv_with_quarantine(lines: DataFrame, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
-    """Write the problem lines of ``csv_lines``-shaped input to a quarantine table; load the rest.
+def load_csv_with_quarantine(lines: DataFrame, out: str) -> DataFrame:
+    """Load ``csv_lines``-shaped input into edge and type tables, quarantining bad lines.
 
-    Returns (edges, types) parsed from the same lines: short lines are dropped
-    and extra fields ignored, so a bad line never stops the load.
+    Writes ``<out>/quarantine`` (empty, short and over-long lines with their field
+    counts), ``<out>/edges`` and ``<out>/types``: short lines are dropped and
+    extra fields ignored, so a bad line never stops the load. Returns the
+    quarantine table, read back.
     """
     needed = F.when(F.col("kind") == "properties", 3).otherwise(2)
     problems = csv_line_problems(lines.withColumn("_needed", needed), "_needed",
                                  keep=("line_id", "dataset", "kind"))
-    problems.write.mode("overwrite").parquet(quarantine_path)
-    edges = parse_edges(lines.where(F.col("kind") == "properties"), keep=("dataset",))
-    types = parse_types(lines.where(F.col("kind") == "types"), keep=("dataset",))
-    return edges, types
+    problems.write.mode("overwrite").parquet(f"{out}/quarantine")
+    parse_edges(lines.where(F.col("kind") == "properties"), keep=("dataset",)).write.mode("overwrite").partitionBy(
+        "dataset").parquet(f"{out}/edges")
+    parse_types(lines.where(F.col("kind") == "types"), keep=("dataset",)).write.mode("overwrite").partitionBy(
+        "dataset").parquet(f"{out}/types")
+    return lines.sparkSession.read.schema(problems.schema).parquet(f"{out}/quarantine")
 
 
 def quarantine_bad_csv_rows(spark: SparkSession, folder: str) -> DataFrame:
-    path = scratch_path(spark, "csv-quarantine")
-    load_csv_with_quarantine(catalog.table(spark, folder, "csv_lines"), path)
-    return spark.read.parquet(path)
+    return load_csv_with_quarantine(catalog.table(spark, folder, "csv_lines"), scratch_path(spark, "csv-load"))
 
 
 def quoted_csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "quoted-csv")
     edges = graph_edges(catalog.table(spark, folder, "edge_rows"), ("dataset",))
+    # Written twice to the same place: the second write replaces the first.
+    sinks.write_quoted_csv(edges, path, ["subject", "predicate", "object"])
     sinks.write_quoted_csv(edges, path, ["subject", "predicate", "object"])
     return spark.read.text(path).select("dataset", F.col("value").alias("line"))
 
