@@ -108,3 +108,12 @@ def test_pruning_changes_no_score(spark):
     from typevote.operators.inference import score_types
     unpruned = rows(score_types(type_evidence(s)))
     assert same_scores(unpruned, rows(score_all(s)))
+
+
+def test_sliced_model_join_gives_the_same_scores(spark):
+    e, t = random_graph(12)
+    s = build_statistics(frame(spark, e, EDGE_SCHEMA), frame(spark, t, TYPE_SCHEMA))
+    whole = rows(score_resources(s))
+    sliced = rows(score_resources(s, max_broadcast_rows=4))
+    assert same_scores(whole, sliced)
+    assert len(type_evidence(s, max_broadcast_rows=4).collect()) == type_evidence(s).count()

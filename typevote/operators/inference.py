@@ -12,9 +12,9 @@ Thresholds are inclusive and compared after rounding to 9 decimals, so a score
 that is mathematically on the threshold passes whatever the summation order.
 
 The model (predicate x direction x type) is joined to ``tf`` by broadcast when its
-counted size is small; otherwise by a salted shuffle join, because its keys
-are only a few (predicate, direction) pairs and a plain shuffle would give each
-to one task. The staged ``tf`` keeps a resource's rows together, so the score
+counted size is small; otherwise by broadcasting it in slices, because its keys
+are only a few (predicate, direction) pairs and a shuffle would give each to
+one task. The staged ``tf`` keeps a resource's rows together, so the score
 aggregation combines a resource's votes map-side and shuffles one row per
 (resource, type) instead of one per vote.
 """
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from typevote.operators.graph import cols
-from typevote.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, rows_at_most, salted_join
+from typevote.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, sliced_broadcast_join
 from typevote.operators.stats import Statistics
 
 MIN_SCORE = 0.05
@@ -42,15 +42,16 @@ def join_votes(tf: DataFrame, model: DataFrame, by,
                max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Fan each ``tf`` row out to the model rows of its (predicate, outin).
 
-    The model is broadcast only after counting it (it is staged, so the count
-    reads a small table); past the limit a salted shuffle join spreads each
-    (predicate, outin) over many tasks.
+    The model is counted first (it is staged, so the count reads a small
+    table). Within the limit it is broadcast; beyond it, it is broadcast in
+    slices by type. ``tf`` is never shuffled on (predicate, outin), whose few
+    values would each land on one task, and it keeps its clustering by resource.
     """
     keys = cols(by, "predicate", "outin")
-    if rows_at_most(model, max_broadcast_rows) is not None:
+    rows = model.count()
+    if rows <= max_broadcast_rows:
         return tf.join(F.broadcast(model), keys)
-    buckets = max(2, min(4096, tf.sparkSession.sparkContext.defaultParallelism * 4))
-    return salted_join(tf, model, keys, "resource", buckets)
+    return sliced_broadcast_join(tf, model, keys, "type", rows, max_broadcast_rows)
 
 
 def type_evidence(stats: Statistics, targets: DataFrame | None = None, model: DataFrame | None = None,

@@ -1,21 +1,24 @@
 """Join helpers that broadcast only behind a size check.
 
-A broadcast copies one side to every executor, so it is used only when a
-bound on that side's row count is known and small. Beyond the bound the join
-falls back to a shuffle: a plain one for high-cardinality keys (adaptive skew
-handling splits hot partitions), or a salted one for joins on a handful of
-low-cardinality keys, where a plain shuffle would send each key to one task.
+A broadcast copies one side to every executor, so it is used only when the
+side's row count has been checked against a limit. Beyond the limit, a join on
+high-cardinality keys falls back to a shuffle (adaptive skew handling splits hot
+partitions). A join on a handful of low-cardinality keys, where a shuffle would
+send each key to one task, is instead done as several broadcast joins of slices
+of the smaller side.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_BROADCAST_ROWS = 500_000
-SALT = "_salt"
+SLICE = "_slice"
 
 
 def rows_at_most(df: DataFrame, limit: int) -> int | None:
@@ -36,14 +39,16 @@ def join_dimension(big: DataFrame, small: DataFrame, on: Sequence[str], how: str
     return big.join(small, list(on), how)
 
 
-def salted_join(big: DataFrame, small: DataFrame, on: Sequence[str], spread_by: str,
-                buckets: int) -> DataFrame:
-    """Inner join on low-cardinality keys without hot tasks.
+def sliced_broadcast_join(big: DataFrame, small: DataFrame, on: Sequence[str], slice_by: str, rows: int,
+                          max_rows: int) -> DataFrame:
+    """Inner join with a side too large to broadcast whole, one broadcast slice at a time.
 
-    Each row of ``big`` gets a salt from the hash of ``spread_by``; ``small`` is
-    repeated once per salt. Every (key, salt) pair then holds about 1/buckets of
-    the big side's rows for that key.
+    ``small`` is cut by a hash of ``slice_by`` into slices of about half the
+    broadcast limit; each slice is broadcast and joined, and the results are
+    unioned. ``big`` is never shuffled, so it keeps its partitioning, and each
+    output row comes from exactly one slice.
     """
-    salted_big = big.withColumn(SALT, F.pmod(F.xxhash64(F.col(spread_by)), F.lit(buckets)).cast("int"))
-    salted_small = small.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    return salted_big.join(salted_small, [*on, SALT]).drop(SALT)
+    slices = max(2, math.ceil(2 * rows / max_rows))
+    tagged = small.withColumn(SLICE, F.pmod(F.xxhash64(F.col(slice_by)), F.lit(slices)))
+    parts = [big.join(F.broadcast(tagged.where(F.col(SLICE) == i).drop(SLICE)), list(on)) for i in range(slices)]
+    return reduce(DataFrame.unionByName, parts)
