@@ -21,7 +21,8 @@ from typevote.session import scratch_path
 PER_DATASET = ("dataset",)
 
 
-def _stats(spark: SparkSession, folder: str, by=()):
+def graph_statistics(spark: SparkSession, folder: str, by=()):
+    """Staged statistics of the folder's graph; ``by=("dataset",)`` keeps datasets apart."""
     return build_statistics(catalog.edges(spark, folder, by), catalog.types(spark, folder, by), by)
 
 
@@ -30,7 +31,7 @@ def type_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def type_priors(spark: SparkSession, folder: str) -> DataFrame:
-    s = _stats(spark, folder)
+    s = graph_statistics(spark, folder)
     return s.priors
 
 
@@ -57,43 +58,43 @@ def type_distribution_in(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predicate_weights(spark: SparkSession, folder: str) -> DataFrame:
-    return _stats(spark, folder).weights
+    return graph_statistics(spark, folder).weights
 
 
 def untyped_resources(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.with_md5(_stats(spark, folder).untyped, "resource")
+    return stats.with_md5(graph_statistics(spark, folder).untyped, "resource")
 
 
 def evidence_untyped(spark: SparkSession, folder: str) -> DataFrame:
-    s = _stats(spark, folder)
+    s = graph_statistics(spark, folder)
     return type_evidence(s, targets=s.untyped)
 
 
 def evidence_all(spark: SparkSession, folder: str) -> DataFrame:
-    return type_evidence(_stats(spark, folder))
+    return type_evidence(graph_statistics(spark, folder))
 
 
 def type_scores(spark: SparkSession, folder: str) -> DataFrame:
-    s = _stats(spark, folder)
+    s = graph_statistics(spark, folder)
     return score_resources(s, targets=s.untyped)
 
 
 def accepted_types(spark: SparkSession, folder: str) -> DataFrame:
-    s = _stats(spark, folder)
+    s = graph_statistics(spark, folder)
     return accept_types(score_resources(s, targets=s.untyped))
 
 
 def accepted_types_untyped(spark: SparkSession, folder: str) -> DataFrame:
-    s = _stats(spark, folder)
+    s = graph_statistics(spark, folder)
     return accept_types(score_all(s), only=s.untyped)
 
 
 def infer_missing_types(spark: SparkSession, folder: str) -> DataFrame:
-    return infer_from_statistics(_stats(spark, folder))
+    return infer_from_statistics(graph_statistics(spark, folder))
 
 
 def score_all_resources(spark: SparkSession, folder: str) -> DataFrame:
-    return score_all(_stats(spark, folder))
+    return score_all(graph_statistics(spark, folder))
 
 
 def infer_per_dataset(spark: SparkSession, folder: str) -> DataFrame:

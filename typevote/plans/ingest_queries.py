@@ -16,7 +16,7 @@ from typevote.operators import extract
 from typevote.operators.graph import graph_edges
 from typevote.plans import catalog
 from typevote.plans.infer import infer_from_statistics
-from typevote.plans.inference_queries import _stats
+from typevote.plans.inference_queries import graph_statistics
 from typevote.sources import sinks
 from typevote.sources.text import csv_line_problems, parse_edges, parse_types, read_lines
 from typevote.session import scratch_path
@@ -85,7 +85,7 @@ def quoted_csv_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 def type_triples_sink(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "type-triples")
-    accepted = infer_from_statistics(_stats(spark, folder))
+    accepted = infer_from_statistics(graph_statistics(spark, folder))
     sinks.write_type_triples(accepted, path)
     return read_lines(spark, path).select("line")
 
@@ -100,7 +100,7 @@ def _sql_term(i: int) -> str:
     return f"regexp_extract(line, '{TRIPLE_SQL_PATTERN}', {i})"
 
 
-def _sql_decode(expr: str) -> str:
+def decode_sql(expr: str) -> str:
     r"""Decode \uXXXX in SQL: double every backslash, restore those of escapes, parse as JSON."""
     doubled = f"replace({expr}, '\\', '\\\\')"
     restored = f"regexp_replace({doubled}, '\\\\\\\\(u[0-9A-Fa-f]{{4}})', '\\\\\\1', 'g')"
@@ -124,8 +124,8 @@ SELECT e.* FROM ({EXTRACT_EDGES_SQL}) e JOIN datasets d USING (dataset)
 WHERE starts_with(e.object, d.resource_namespace)"""
 
 DECODE_IRI_ESCAPES_SQL = f"""
-SELECT line_id, dataset, {_sql_decode('subject')} AS subject, {_sql_decode('predicate')} AS predicate,
-       {_sql_decode('object')} AS object
+SELECT line_id, dataset, {decode_sql('subject')} AS subject, {decode_sql('predicate')} AS predicate,
+       {decode_sql('object')} AS object
 FROM ({EXTRACT_EDGES_SQL})"""
 
 QUOTED_CSV_SINK_SQL = """

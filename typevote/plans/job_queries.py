@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from typevote.operators.stats import Statistics
 from typevote.plans import catalog, jobs
 from typevote.plans.graph_sql import graph_cte
-from typevote.plans.inference_queries import _stats
+from typevote.plans.inference_queries import graph_statistics
 from typevote.session import scratch_path
 from typevote.sources.store import load_tables, save_statistics
 
@@ -22,7 +22,7 @@ from typevote.sources.store import load_tables, save_statistics
 def statistics_store(spark: SparkSession, folder: str) -> DataFrame:
     """Save the statistics twice to one place and count each table read back."""
     path = scratch_path(spark, "statistics")
-    stats = _stats(spark, folder)
+    stats = graph_statistics(spark, folder)
     save_statistics(stats, path)
     save_statistics(stats, path)
     stored = load_tables(spark, path, Statistics.TABLES)

@@ -15,54 +15,55 @@ from typevote.operators.inference import score_resources, type_evidence
 from typevote.plans import catalog, evaluation
 from typevote.plans.graph_sql import graph_cte
 from typevote.plans.infer import infer_from_statistics, score_all
-from typevote.plans.inference_queries import _stats
+from typevote.plans.inference_queries import graph_statistics
+from typevote.plans.ingest_queries import decode_sql
 
 PER_DATASET = ("dataset",)
 
 
 def _per_dataset(spark: SparkSession, folder: str):
-    return _stats(spark, folder, PER_DATASET)
+    return graph_statistics(spark, folder, PER_DATASET)
 
 
 def missing_types_of_typed(spark: SparkSession, folder: str) -> DataFrame:
-    s = _stats(spark, folder)
+    s = graph_statistics(spark, folder)
     return reports.missing_types_of_typed(s, score_all(s), s.types)
 
 
 def untyped_without_votes(spark: SparkSession, folder: str) -> DataFrame:
-    s = _stats(spark, folder)
+    s = graph_statistics(spark, folder)
     return reports.untyped_without_votes(s, score_resources(s, targets=s.untyped))
 
 
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    s = _stats(spark, folder)
+    s = graph_statistics(spark, folder)
     return reports.threshold_sweep(score_resources(s, targets=s.untyped))
 
 
 def score_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    s = _stats(spark, folder)
+    s = graph_statistics(spark, folder)
     return reports.score_histogram(score_all(s), s.untyped)
 
 
 def top_types_per_predicate(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_types_per_predicate(_stats(spark, folder).distribution)
+    return reports.top_types_per_predicate(graph_statistics(spark, folder).distribution)
 
 
 def predicate_weight_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.predicate_weight_ranking(_stats(spark, folder).weights)
+    return reports.predicate_weight_ranking(graph_statistics(spark, folder).weights)
 
 
 def top_type_per_resource(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_type_per_resource(infer_from_statistics(_stats(spark, folder)))
+    return reports.top_type_per_resource(infer_from_statistics(graph_statistics(spark, folder)))
 
 
 def inferred_type_counts(spark: SparkSession, folder: str) -> DataFrame:
-    s = _stats(spark, folder)
+    s = graph_statistics(spark, folder)
     return reports.inferred_type_counts(s.types, infer_from_statistics(s))
 
 
 def score_explanation(spark: SparkSession, folder: str) -> DataFrame:
-    s = _stats(spark, folder)
+    s = graph_statistics(spark, folder)
     return reports.score_explanation(infer_from_statistics(s), type_evidence(s, targets=s.untyped))
 
 
@@ -112,11 +113,11 @@ def approx_heavy_objects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_score_quantiles(score_all(_stats(spark, folder)))
+    return approx.approx_score_quantiles(score_all(graph_statistics(spark, folder)))
 
 
 def holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
-    s = _stats(spark, folder)
+    s = graph_statistics(spark, folder)
     labels = graph_types(catalog.table(spark, folder, "held_out_types"))
     return evaluation.holdout_evaluation(infer_from_statistics(s), labels, s.untyped)
 
@@ -213,16 +214,10 @@ GROUP BY S.dataset, lower(S.resource) HAVING count(*) >= 2"""
 _ESC = "regexp_matches(s, '\\\\u[0-9A-Fa-f]{4}')"
 
 
-def _decode_sql(expr: str) -> str:
-    doubled = f"replace({expr}, '\\', '\\\\')"
-    restored = f"regexp_replace({doubled}, '\\\\\\\\(u[0-9A-Fa-f]{{4}})', '\\\\\\1', 'g')"
-    return f"coalesce(try(json_extract_string('\"' || {restored} || '\"', '$')), {expr})"
-
-
 ESCAPED_SPELLING_PAIRS_SQL = _GD + f"""
 , SP AS (SELECT DISTINCT dataset, s FROM (SELECT dataset, subject AS s FROM E UNION ALL
                                           SELECT dataset, object FROM E UNION ALL SELECT dataset, resource FROM T))
-, C AS (SELECT dataset, s AS escaped, {_decode_sql('s')} AS decoded FROM SP WHERE {_ESC})
+, C AS (SELECT dataset, s AS escaped, {decode_sql('s')} AS decoded FROM SP WHERE {_ESC})
 SELECT C.dataset, C.escaped, C.decoded,
        (SELECT count(*) FROM E WHERE E.dataset = C.dataset AND (E.subject = C.escaped OR E.object = C.escaped))
        AS edge_rows,
