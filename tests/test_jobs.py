@@ -92,3 +92,15 @@ def test_empty_graph_jobs(spark):
     e = frame(spark, [], EDGE_SCHEMA)
     t = frame(spark, [], TYPE_SCHEMA)
     assert jobs.iterative_type_propagation(e, t).count() == 0
+
+
+def test_jobs_remove_their_staging_folders(spark, workdir):
+    from typevote.session import checkpoint_dir
+    from typevote.sources import fs
+
+    edges, types = per_dataset_graph(spark)
+    base = checkpoint_dir(spark)
+    before = set(fs.list_names(spark, base))
+    jobs.upsert_accepted_types(edges, types, os.path.join(workdir, "table"), run=1)
+    assert set(fs.list_names(spark, base)) == before
+    assert jobs.read_accepted_table(spark, os.path.join(workdir, "table")).count() > 0

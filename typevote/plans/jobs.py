@@ -19,7 +19,8 @@ from typevote.operators.inference import MIN_SCORE, THRESHOLD, accept_types, sco
 from typevote.operators.stats import Statistics, build_statistics
 from typevote.plans.infer import infer_from_statistics, mark_untyped, score_all
 from typevote.sources import sinks
-from typevote.sources.store import load_statistics, read_latest, save_statistics, stage_table, write_run
+from typevote.sources.store import (load_statistics, read_latest, save_statistics, stage_table, staging_scope,
+                                    write_run)
 from typevote.sources.text import read_edges_csv, read_lines, read_ntriples, read_types_csv
 
 DS = ("dataset",)
@@ -67,11 +68,12 @@ def export_accepted(stats: Statistics, out: str, min_score: float = MIN_SCORE, t
     accepted pairs with scores, read back.
     """
     by = list(stats.by)
-    scores = stage_table(score_resources(stats, targets=stats.untyped, min_score=min_score), "untyped-scores")
+    spark = stats.tf.sparkSession
+    scores = score_resources(stats, targets=stats.untyped, min_score=min_score)
     scores.write.mode("overwrite").partitionBy(*by).parquet(f"{out}/scores")
-    accepted = accept_types(scores, threshold, by=stats.by, keep_score=True)
+    accepted = accept_types(spark.read.parquet(f"{out}/scores"), threshold, by=stats.by, keep_score=True)
     accepted.write.mode("overwrite").partitionBy(*by).parquet(f"{out}/accepted")
-    stored = scores.sparkSession.read.parquet(f"{out}/accepted")
+    stored = spark.read.parquet(f"{out}/accepted")
     sinks.write_type_triples(stored, f"{out}/triples", partition_by=tuple(by), datasets=datasets)
     return stored.select(*cols(by, "resource", "type", "score"))
 
@@ -81,15 +83,16 @@ def infer_untyped_job(spark: SparkSession, property_csv: str | Sequence[str], ty
     """CSV files in (one folder per dataset), statistics and accepted types out, per dataset."""
     edges = graph_edges(read_edges_csv(spark, property_csv, dataset_from_folder=True), DS)
     types = graph_types(read_types_csv(spark, type_csv, dataset_from_folder=True), DS)
-    stats = build_statistics(edges, types, DS)
-    save_statistics(stats, f"{out}/statistics")
+    with staging_scope(spark):
+        save_statistics(build_statistics(edges, types, DS), f"{out}/statistics")
     return export_accepted(load_statistics(spark, f"{out}/statistics", DS), out, min_score, threshold)
 
 
 def store_statistics(edges: DataFrame, types: DataFrame, path: str, by: Sequence[str] = DS) -> None:
     """First run of a two-step job: compute and store the statistics."""
     by = tuple(by)
-    save_statistics(build_statistics(graph_edges(edges, by), graph_types(types, by), by), path)
+    with staging_scope(edges.sparkSession):
+        save_statistics(build_statistics(graph_edges(edges, by), graph_types(types, by), by), path)
 
 
 def rescore_from_statistics(spark: SparkSession, stats_path: str, out: str, min_score: float = MIN_SCORE,
@@ -117,32 +120,41 @@ def infer_all_datasets(edges: DataFrame, types: DataFrame, out: str, min_score:
     A dataset with edges but no accepted pair still gets an (empty) folder.
     """
     spark = edges.sparkSession
-    stats = build_statistics(graph_edges(edges, DS), graph_types(types, DS), DS)
-    accepted = stage_table(infer_from_statistics(stats, min_score, threshold), "accepted")
-    # The dataset list is bounded by the number of datasets (one row each).
-    present = [r[0] for r in stats.resources.select("dataset").distinct().collect()]
-    sinks.write_type_triples(accepted, out, partition_by=DS, datasets=present)
+    with staging_scope(spark):
+        stats = build_statistics(graph_edges(edges, DS), graph_types(types, DS), DS)
+        accepted = stage_table(infer_from_statistics(stats, min_score, threshold), "accepted")
+        # The dataset list is bounded by the number of datasets (one row each).
+        present = [r[0] for r in stats.resources.select("dataset").distinct().collect()]
+        sinks.write_type_triples(accepted, out, partition_by=DS, datasets=present)
     return read_lines(spark, out, dataset_from_folder=True).select("dataset", "line")
 
 
 def dump_to_type_triples(spark: SparkSession, property_paths: str | Sequence[str], type_paths: str | Sequence[str],
                          out: str, min_score: float = MIN_SCORE, threshold: float = THRESHOLD) -> DataFrame:
-    """Dumps in, rdf:type triples for untyped resources out, per dataset."""
-    stats = build_statistics(graph_edges(dump_edges(spark, property_paths), DS),
-                             graph_types(dump_types(spark, type_paths), DS), DS)
-    accepted = stage_table(infer_from_statistics(stats, min_score, threshold), "accepted")
-    sinks.write_type_triples(accepted, out, partition_by=DS)
-    return sinks.type_triple_lines(accepted, keep=("dataset", "resource", "type", "score"))
+    """Dumps in, rdf:type triples for untyped resources out, per dataset.
+
+    Writes ``<out>/triples`` (one folder per dataset) and ``<out>/accepted``
+    (the pairs with scores); returns the accepted pairs with their lines.
+    """
+    with staging_scope(spark):
+        stats = build_statistics(graph_edges(dump_edges(spark, property_paths), DS),
+                                 graph_types(dump_types(spark, type_paths), DS), DS)
+        accepted = infer_from_statistics(stats, min_score, threshold)
+        accepted.write.mode("overwrite").partitionBy(*DS).parquet(f"{out}/accepted")
+    stored = spark.read.parquet(f"{out}/accepted")
+    sinks.write_type_triples(stored, f"{out}/triples", partition_by=DS)
+    return sinks.type_triple_lines(stored, keep=("dataset", "resource", "type", "score"))
 
 
 def upsert_accepted_types(edges: DataFrame, types: DataFrame, table: str, run: int | None = None,
                           min_score: float = MIN_SCORE, threshold: float = THRESHOLD) -> None:
     """Replace, in a stored table, the accepted rows of every dataset the input covers."""
-    stats = build_statistics(graph_edges(edges, DS), graph_types(types, DS), DS)
-    accepted = stage_table(infer_from_statistics(stats, min_score, threshold), "accepted")
-    # The covered datasets are one row each; the list is bounded by the dataset count.
-    covered = sorted({r[0] for r in edges.select("dataset").union(types.select("dataset")).distinct().collect()})
-    write_run(accepted, table, run if run is not None else time.time_ns(), covered)
+    with staging_scope(edges.sparkSession):
+        stats = build_statistics(graph_edges(edges, DS), graph_types(types, DS), DS)
+        accepted = stage_table(infer_from_statistics(stats, min_score, threshold), "accepted")
+        # The covered datasets are one row each; the list is bounded by the dataset count.
+        covered = sorted({r[0] for r in edges.select("dataset").union(types.select("dataset")).distinct().collect()})
+        write_run(accepted, table, run if run is not None else time.time_ns(), covered)
 
 
 def read_accepted_table(spark: SparkSession, table: str) -> DataFrame:

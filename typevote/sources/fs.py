@@ -16,6 +16,12 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hpath)
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder and everything in it."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))

@@ -8,19 +8,45 @@ gives the planner the real size of small tables.
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
+
 from pyspark.sql import DataFrame, SparkSession
 
 from typevote.session import scratch_path
+from typevote.sources import fs
+
+_SCOPE: contextvars.ContextVar[list[str] | None] = contextvars.ContextVar("typevote_staging", default=None)
 
 
 def stage_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the checkpoint folder and read it back."""
     spark = df.sparkSession
     path = scratch_path(spark, name)
+    scope = _SCOPE.get()
+    if scope is not None:
+        scope.append(path)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextlib.contextmanager
+def staging_scope(spark: SparkSession):
+    """Remove, when the block ends, the folders that :func:`stage_table` made inside it.
+
+    For jobs that write their results and return only what they read back from
+    those results, so nothing returned depends on a staged table.
+    """
+    made: list[str] = []
+    token = _SCOPE.set(made)
+    try:
+        yield made
+    finally:
+        _SCOPE.reset(token)
+        for path in made:
+            fs.delete(spark, path)
+
+
 def save_tables(tables: dict[str, DataFrame], path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Write each table to ``<path>/<name>``; a second save replaces the first."""
     for name, df in tables.items():

@@ -24,9 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 from typevote.operators import extract
 from typevote.operators.graph import graph_edges, graph_types
 from typevote.operators.stats import predicate_frequencies
-from typevote.plans.infer import infer_from_statistics
 from typevote.operators.stats import build_statistics
-from typevote.sources.store import read_latest, write_run
+from typevote.plans.infer import infer_from_statistics
+from typevote.sources.store import read_latest, staging_scope, write_run
 
 LINE_SCHEMA = "line_id bigint, dataset string, file string, line string"
 EDGE_SCHEMA = "dataset string, subject string, predicate string, object string, batch bigint"
@@ -137,8 +137,9 @@ def infer_on_arrival(spark: SparkSession, property_source: str, type_source: str
         seen_edges = session.read.schema(EDGE_SCHEMA).parquet(f"{state}/edges").where(F.col("dataset").isin(touched))
         seen_types = session.read.schema(TYPE_SCHEMA).parquet(f"{state}/types").where(F.col("dataset").isin(touched))
         by = ("dataset",)
-        stats = build_statistics(graph_edges(seen_edges, by), graph_types(seen_types, by), by)
-        write_run(infer_from_statistics(stats), table, batch_id, touched)
+        with staging_scope(session):
+            stats = build_statistics(graph_edges(seen_edges, by), graph_types(seen_types, by), by)
+            write_run(infer_from_statistics(stats), table, batch_id, touched)
 
     return _start(lines, checkpoint, available_now, mode="append", foreach_batch=refresh)
 
