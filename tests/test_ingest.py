@@ -12,6 +12,7 @@ from typevote.operators.extract import decode_terms, extract_edges, extract_type
 from typevote.sources.sinks import write_quoted_csv
 from typevote.sources.text import read_edges_csv, read_ntriples
 
+# Made-up IRIs and lines for the tests; several lines are deliberately malformed.
 R = "http://r.example/"
 O = "http://o.example/"
 X = "http://x.example/"

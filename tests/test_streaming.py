@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 
 from typevote.streaming import ingest
 
+# Made-up IRIs and dump lines for the tests, including a literal and a truncated line.
 R = "http://r.example/"
 P = "http://o.example/p"
 RDF_TYPE = "http://www.w3.org/1999/02/22-rdf-syntax-ns#type"
