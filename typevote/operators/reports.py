@@ -119,3 +119,35 @@ def untyped_without_votes(stats: Statistics, scores: DataFrame) -> DataFrame:
     return (silent.join(voters, cols(by, "resource"), "left")
             .select(*cols(by, "resource"),
                     F.when(F.col("_voted"), "no_score").otherwise("no_votes").alias("reason")))
+
+
+def inference_coverage(stats: Statistics, scores: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """Per partition: untyped resources, and how many got votes, scores and accepted types."""
+    by = list(stats.by)
+    voted_ends = stats.model.select(*cols(by, "predicate", "outin")).distinct()
+    voted = (stats.tf.where(~F.col("typed")).join(F.broadcast(voted_ends), cols(by, "predicate", "outin"), "left_semi")
+             .select(*cols(by, "resource")).distinct().groupBy(*by).agg(F.count(F.lit(1)).alias("voted")))
+    untyped = stats.untyped.groupBy(*by).agg(F.count(F.lit(1)).alias("untyped"))
+    scored = scores.select(*cols(by, "resource")).distinct().groupBy(*by).agg(F.count(F.lit(1)).alias("scored"))
+    accepted = scores.where(passes("score", threshold))
+    gained = accepted.groupBy(*cols(by, "resource")).agg(F.count(F.lit(1)).alias("_pairs")).groupBy(*by).agg(
+        F.count(F.lit(1)).alias("accepted_resources"), F.sum("_pairs").alias("accepted_pairs"))
+    out = stats.resources.select(*by).distinct()
+    for part in (untyped, voted, scored, gained):
+        out = out.join(part, by, "left")
+    names = ["untyped", "voted", "scored", "accepted_resources", "accepted_pairs"]
+    return out.select(*by, *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names])
+
+
+def predicate_inference_coverage(stats: Statistics, accepted: DataFrame) -> DataFrame:
+    """Per predicate end: edges, edges at untyped ends, and edges at ends that gained a type."""
+    by = list(stats.by)
+    gained = accepted.select(*cols(by, "resource")).distinct().withColumn("_gained", F.lit(True))
+    tf = stats.tf.join(gained, cols(by, "resource"), "left")
+    untyped_tf = F.when(~F.col("typed"), F.col("tf")).otherwise(F.lit(0))
+    agg = tf.groupBy(*cols(by, "predicate", "outin")).agg(
+        F.sum("tf").alias("edges"), F.sum(untyped_tf).alias("untyped_edges"),
+        F.sum(F.when(F.col("_gained"), F.col("tf")).otherwise(F.lit(0))).alias("gained_edges"))
+    return (agg.join(stats.weights, cols(by, "predicate", "outin"), "left")
+            .select(*cols(by, "predicate", "outin"), *[F.col(c).cast("bigint").alias(c) for c in
+                                                       ("edges", "untyped_edges", "gained_edges")], "weight"))

@@ -16,6 +16,7 @@ from typevote.plans import catalog, evaluation
 from typevote.plans.graph_sql import graph_cte
 from typevote.plans.infer import infer_from_statistics, score_all
 from typevote.plans.inference_queries import graph_statistics
+from typevote.sources.store import stage_table
 from typevote.plans.ingest_queries import decode_sql
 
 PER_DATASET = ("dataset",)
@@ -67,6 +68,19 @@ def score_explanation(spark: SparkSession, folder: str) -> DataFrame:
     return reports.score_explanation(infer_from_statistics(s), type_evidence(s, targets=s.untyped))
 
 
+def inference_coverage_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dataset: untyped resources and how many got votes, scores and accepted types."""
+    s = _per_dataset(spark, folder)
+    # The scores feed two counts; staging them computes the votes once.
+    return reports.inference_coverage(s, stage_table(score_resources(s, targets=s.untyped), "untyped-scores"))
+
+
+def predicate_inference_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per predicate end: how many edges touch untyped resources and how many of those gained a type."""
+    s = graph_statistics(spark, folder)
+    return reports.predicate_inference_coverage(s, infer_from_statistics(s))
+
+
 def duplicate_edge_report(spark: SparkSession, folder: str) -> DataFrame:
     return shape.duplicate_edge_report(catalog.table(spark, folder, "edge_rows"))
 
@@ -310,3 +324,23 @@ SELECT dataset, threshold, p AS precision, r AS recall, f1 FROM (
   SELECT *, coalesce(2 * p * r / nullif(p + r, 0), 0) AS f1 FROM M)
 QUALIFY row_number() OVER (PARTITION BY dataset ORDER BY f1 DESC, threshold DESC) = 1"""
 
+
+INFERENCE_COVERAGE_BY_DATASET_SQL = _GD + """
+SELECT d.dataset,
+  (SELECT count(*) FROM U WHERE U.dataset = d.dataset) AS untyped,
+  (SELECT count(DISTINCT resource) FROM EVU WHERE EVU.dataset = d.dataset) AS voted,
+  (SELECT count(DISTINCT resource) FROM SCORES_U S WHERE S.dataset = d.dataset) AS scored,
+  (SELECT count(DISTINCT resource) FROM SCORES_U S WHERE S.dataset = d.dataset AND round(score, 9) >= 0.7)
+    AS accepted_resources,
+  (SELECT count(*) FROM SCORES_U S WHERE S.dataset = d.dataset AND round(score, 9) >= 0.7) AS accepted_pairs
+FROM (SELECT DISTINCT dataset FROM V) d"""
+
+PREDICATE_INFERENCE_COVERAGE_SQL = _G + _ACC + """
+, GAINED AS (SELECT DISTINCT resource FROM ACC)
+SELECT TF.predicate, TF.outin, CAST(sum(tf) AS BIGINT) AS edges,
+       CAST(sum(CASE WHEN U.resource IS NOT NULL THEN tf ELSE 0 END) AS BIGINT) AS untyped_edges,
+       CAST(sum(CASE WHEN G.resource IS NOT NULL THEN tf ELSE 0 END) AS BIGINT) AS gained_edges,
+       any_value(W.weight) AS weight
+FROM TF LEFT JOIN U ON U.resource = TF.resource LEFT JOIN GAINED G ON G.resource = TF.resource
+        LEFT JOIN W ON W.predicate = TF.predicate AND W.outin = TF.outin
+GROUP BY TF.predicate, TF.outin"""
