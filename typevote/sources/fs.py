@@ -16,6 +16,16 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hpath)
 
 
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file; it must not exist yet."""
+    fs, hpath = _fs(spark, path)
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 def delete(spark: SparkSession, path: str) -> None:
     """Remove a folder and everything in it."""
     fs, hpath = _fs(spark, path)
