@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from typevote.llm import lines, mixing, simhash, urls
+from typevote.llm import lines, mixing, passages, simhash, urls
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -46,3 +46,11 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mixing.mix_sources(documents, weights=(5.0, 2.0, 1.0), share=1.5, max_copies=2.0)
     return mixed.select("doc_id", "size", "source", "source_size", "target",
                         (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts and a digest of what is left of each document without repeated 50-word passages."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    kept = passages.remove_repeated_passages(documents, window=50)
+    return kept.select("doc_id", "n_words", "n_removed",
+                       F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))

@@ -8,6 +8,7 @@ character, so splitting bytes equals splitting characters.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -62,16 +63,24 @@ def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words in order, and where each text's words begin (one entry more than texts)."""
-    data = np.frombuffer(b"\n".join(texts), np.uint8)
+class HashedWords(NamedTuple):
+    data: bytes  #: the texts, joined by line breaks
+    hashes: np.ndarray  #: 64-bit hash of every word, in order
+    starts: np.ndarray  #: offset of each word in ``data``
+    ends: np.ndarray
+    bounds: np.ndarray  #: where each text's words begin; one entry more than texts
+
+
+def hashed_words(texts: list[bytes]) -> HashedWords:
+    joined = b"\n".join(texts)
+    data = np.frombuffer(joined, np.uint8)
     starts, ends = word_spans(data)
     prefix = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_CODES[data] * _powers(_BASE, len(data)), out=prefix[1:])
     hashes = mix((prefix[ends] - prefix[starts]) * _powers(_INVERSE, len(data) + 1)[starts])
     lengths = np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts))
     bounds = np.searchsorted(starts, np.concatenate(([0], np.cumsum(lengths))))
-    return hashes, bounds
+    return HashedWords(joined, hashes, starts, ends, bounds)
 
 
 def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
