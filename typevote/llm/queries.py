@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from typevote.llm import lines, mixing, passages, simhash, urls
+from typevote.llm import language, lines, mixing, passages, simhash, urls
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -54,3 +54,16 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     kept = passages.remove_repeated_passages(documents, window=50)
     return kept.select("doc_id", "n_words", "n_removed",
                        F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def hash_fold(folds: int) -> Column:
+    """Which of several folds a document belongs to, by its id's checksum; rows without an id are in fold 0."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds, F.lit(0))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's predicted language, learnt from two of three folds."""
+    documents = read(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = hash_fold(3) == 1
+    model = language.fit_language_model(documents.where(~held_out))
+    return language.with_language(documents.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
