@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from typevote.llm import language, lines, mixing, passages, simhash, urls
+from typevote.llm import language, lines, mixing, passages, simhash, toxicity, urls
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -67,3 +67,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = hash_fold(3) == 1
     model = language.fit_language_model(documents.where(~held_out))
     return language.with_language(documents.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learnt from the labels of four of five folds."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    held_out = hash_fold(5) == 0
+    labels = read(spark, folder, "labels").where(~held_out)
+    model = toxicity.fit_toxicity_model(toxicity.with_labels(documents, labels))
+    scored = toxicity.with_toxicity(documents.select("doc_id", "text", held_out.alias("held_out")), model)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
