@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from typevote.llm import language, lines, mixing, passages, simhash, toxicity, urls
+from typevote.llm import contamination, language, licences, lines, mixing, passages, simhash, toxicity, urls
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -77,3 +77,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit_toxicity_model(toxicity.with_labels(documents, labels))
     scored = toxicity.with_toxicity(documents.select("doc_id", "text", held_out.alias("held_out")), model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages that documents hold."""
+    return contamination.benchmark_overlaps(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that carry a standard licence notice."""
+    return licences.licence_notices(read(spark, folder, "documents"), licences.standard_notices(spark))
