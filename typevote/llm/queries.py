@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from typevote.llm import contamination, language, licences, lines, mixing, passages, simhash, toxicity, urls
+from typevote.llm import contamination, language, licences, lines, mixing, passages, quality, simhash, toxicity, urls
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -87,3 +87,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that carry a standard licence notice."""
     return licences.licence_notices(read(spark, folder, "documents"), licences.standard_notices(spark))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text statistics and whether the quality rules keep it."""
+    return quality.judge_quality(read(spark, folder, "documents")).drop("lang", "source")
