@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from typevote.llm.rows import packed_rows
 from typevote.llm.tokens import selected_hashes, word_hashes
 from typevote.operators.joins import join_dimension
+from typevote.sources.store import stage_table
 
 #: Notices by which texts name their licence, by SPDX identifier.
 NOTICES = (
@@ -75,7 +76,7 @@ def licence_notices(documents: DataFrame, notices: DataFrame, containment: float
     windows = _shingled(texts, "rank", "digest").select("rank", "digest", F.explode(F.array(
         _band_keys(1, 1), _band_keys(WINDOW, STEP))).alias("keys")).select("rank", "digest", F.explode("keys").alias("k"))
     hits = join_dimension(windows.select("rank", "digest", "k.*"), keys, ["key"]).select("rank", "digest", "notice", "at")
-    hits = hits.groupBy("rank", "digest").agg(F.collect_set(F.struct("notice", "at")).alias("hits"))
+    hits = stage_table(hits.groupBy("rank", "digest").agg(F.collect_set(F.struct("notice", "at")).alias("hits")), "notice-hits")
 
     found = _shingled(join_dimension(texts, hits, ["rank", "digest"]).dropDuplicates(["rank", "digest"]), "doc_id", "hits")
     found = found.select("doc_id", "shingles", F.explode("hits").alias("hit")).select("doc_id", "shingles", "hit.*")
