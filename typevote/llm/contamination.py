@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from typevote.llm.rows import packed_rows
 from typevote.llm.tokens import selected_hashes, word_hashes
 from typevote.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, join_dimension, sliced_broadcast_join
+from typevote.sources.store import stage_table
 
 #: Which of 12 consecutive words a seed compares. A substituted word spoils only seeds that look at it.
 MASKS = ("110100110111", "111011001011")
 
+KEYS = ("rank", "digest", "doc_id")
+
 
 def _seeds(df: DataFrame, keys: list[str]) -> DataFrame:
     """``keys``, ``at`` and ``seed`` for every mask and position of the array column ``words``."""
@@ -24,21 +27,8 @@ def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda a, x: a + x)
 
 
-def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, min_words: int = 15,
-                       similarity: float = 0.8) -> DataFrame:
-    """Passages that documents share with benchmark items: ``doc_id, item_id, at, n_words, n_equal``.
-
-    A passage is one or more stretches of ``min_words`` words (all words of a shorter
-    item) in which at least ``similarity`` of the document's words equal the item's,
-    position by position; upper and lower case are equal. For each document and item
-    the row tells the alignment with most equal words: where its passage begins in
-    the document, how long it is, and how many words are equal. Items with fewer words
-    than a seed spans are too short to tell from common phrases and match nothing.
-
-    The benchmark's seeds are broadcast, in slices when they are many. Documents with
-    a common seed are read again for the comparison. Rows with a null text or an
-    empty benchmark give nothing; repeated document rows give their result once.
-    """
+def _passages(documents: DataFrame, benchmark: DataFrame, min_words: int, similarity: float) -> DataFrame:
+    """``rank, digest, doc_id, item_id, at, n_words, n_equal`` of every alignment with a common passage."""
     items = benchmark.select("item_id", word_hashes(F.lower("text")).alias("words")).where(F.size("words") > 0)
     seeds = _seeds(items, ["item_id"]).select("seed", "item_id", F.col("at").alias("item_at")).distinct()
     texts = packed_rows(documents.select("doc_id", "text"))
@@ -49,23 +39,50 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, min_words: in
     else:
         hits = sliced_broadcast_join(found, seeds, ["seed"], "seed", count, DEFAULT_MAX_BROADCAST_ROWS)
     hits = hits.select("rank", "digest", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
-    hits = hits.groupBy("rank", "digest").agg(F.collect_list(F.struct("item_id", "shift")).alias("hits"))
+    hits = stage_table(hits.groupBy("rank", "digest").agg(
+        F.collect_list(F.struct("item_id", "shift")).alias("hits")), "benchmark-hits")
 
     pairs = join_dimension(texts, hits, ["rank", "digest"]).dropDuplicates(["rank", "digest"]).select(
-        F.col("row.doc_id").alias("doc_id"), word_hashes(F.lower("row.text")).alias("words"), "hits")
-    pairs = pairs.select("doc_id", "words", F.explode("hits").alias("hit")).select("doc_id", "words", "hit.*")
+        "rank", "digest", "row.doc_id", word_hashes(F.lower("row.text")).alias("words"), "hits")
+    pairs = pairs.select(*KEYS, "words", F.explode("hits").alias("hit")).select(*KEYS, "words", "hit.*")
     pairs = join_dimension(pairs, items.withColumnRenamed("words", "item").dropDuplicates(["item_id"]), ["item_id"])
     start = F.greatest(F.lit(0), F.col("shift"))
     stop = F.least(F.size("words"), F.col("shift") + F.size("item"))
-    pairs = pairs.select("doc_id", "item_id", start.alias("start"), F.least(F.lit(min_words), F.size("item")).alias("need"), F.transform(
+    pairs = pairs.select(*KEYS, "item_id", start.alias("start"), F.least(F.lit(min_words), F.size("item")).alias("need"), F.transform(
         F.sequence(start, stop - 1), lambda i: (F.get("words", i) == F.get("item", i - F.col("shift"))).cast("int")).alias("equal"))
     pairs = pairs.where(F.size("equal") >= F.col("need"))
     good = F.filter(F.sequence(F.lit(1), F.size("equal") - F.col("need") + 1),
                     lambda i: _total(F.slice("equal", i, F.col("need"))) >= F.ceil(F.col("need") * F.lit(similarity)))
     pairs = pairs.withColumn("good", good).where(F.size("good") > 0)
     first, last = F.array_min("good"), F.array_max("good") + F.col("need") - 1
-    pairs = pairs.select("doc_id", "item_id", (F.col("start") + first - 1).alias("at"), (last - first + 1).alias("n_words"),
+    return pairs.select(*KEYS, "item_id", (F.col("start") + first - 1).alias("at"), (last - first + 1).alias("n_words"),
                          _total(F.slice("equal", first, last - first + 1)).alias("n_equal"))
+
+
+def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, min_words: int = 15,
+                       similarity: float = 0.8) -> DataFrame:
+    """Passages that documents share with benchmark items: ``doc_id, item_id, at, n_words, n_equal``.
+
+    A passage is one or more stretches of ``min_words`` words (all words of a shorter
+    item) in which at least ``similarity`` of the document's words equal the item's,
+    position by position; upper and lower case are equal. For each document and item
+    the row tells the alignment with most equal words: where its passage begins in
+    the document, how long it is, and how many words are equal. Items with fewer words
+    than a seed spans are too short to tell from common phrases and match nothing.
+
+    The benchmark's seeds are broadcast, in slices when they are many. Documents with
+    a common seed are read again for the comparison. Rows with a null text or an
+    empty benchmark give nothing; repeated document rows give their result once.
+    """
+    pairs = _passages(documents, benchmark, min_words, similarity)
     best = F.max(F.struct("n_equal", (-F.col("at")).alias("before"), "n_words")).alias("best")
     return pairs.groupBy("doc_id", "item_id").agg(best).select(
         "doc_id", "item_id", (-F.col("best.before")).alias("at"), "best.n_words", "best.n_equal")
+
+
+def without_benchmark(documents: DataFrame, benchmark: DataFrame, min_words: int = 15,
+                      similarity: float = 0.8) -> DataFrame:
+    """The documents without those that :func:`benchmark_overlaps` finds, rows without an id included."""
+    found = _passages(documents, benchmark, min_words, similarity).select("rank", "digest").distinct()
+    found = stage_table(found, "benchmark-leaks")
+    return join_dimension(packed_rows(documents), found, ["rank", "digest"], "left_anti").select("row.*")
