@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from typevote.llm.components import connected_components
+from typevote.llm.rows import packed_rows
 from typevote.llm.words import text_bytes
 from typevote.sources.store import stage_table
 
@@ -136,6 +137,16 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
         F.col("x.f").alias("a"), F.col("y.f").alias("b")).distinct()
 
 
+def _grouped(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``doc_id, rank, digest, fingerprint`` of every row and ``root``, the smallest fingerprint that links lead to."""
+    rows = packed_rows(documents.select("doc_id", "text")).select("row.doc_id", "rank", "digest", "row.text")
+    marked = stage_table(with_fingerprint(rows, shingle_words).drop("text"), "fingerprints")
+    nodes = marked.select("fingerprint").distinct()
+    roots = connected_components(fingerprint_links(nodes, max_bits), "a", "b")
+    return marked.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+        "doc_id", "rank", "digest", "fingerprint", F.coalesce("root", "fingerprint").alias("root"))
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int = MAX_BITS) -> DataFrame:
     """Every document's fingerprint and group: ``doc_id``, ``fingerprint`` (long) and ``component_id``.
 
@@ -146,12 +157,17 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int
     a group that has other ids. Repeated rows stay repeated. Other columns are
     ignored.
     """
-    marked = with_fingerprint(documents.select("doc_id", "text"), shingle_words).drop("text")
-    marked = stage_table(marked, "fingerprints")
-    nodes = stage_table(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "fingerprint-nodes")
-    roots = connected_components(fingerprint_links(nodes.select("fingerprint"), max_bits), "a", "b")
-    roots = nodes.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
-    names = roots.groupBy("root").agg(F.min("first").alias("component_id"))
-    return marked.join(roots.join(names, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id")
+    rows = _grouped(documents, shingle_words, max_bits)
+    names = rows.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return rows.join(names, "root").select("doc_id", "fingerprint", "component_id")
+
+
+def without_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int = MAX_BITS) -> DataFrame:
+    """One document of each group of :func:`near_duplicates`: the one of smallest ``doc_id``, null last.
+
+    Of different texts with this id one stays, and of rows that repeat it one.
+    """
+    rows = _grouped(documents, shingle_words, max_bits)
+    first = rows.groupBy("root").agg(F.min(F.struct("rank", "digest")).alias("first")).select("first.*")
+    kept = packed_rows(documents).join(first, ["rank", "digest"], "left_semi").dropDuplicates(["rank", "digest"])
+    return kept.select("row.*")
