@@ -16,7 +16,7 @@ import pyarrow as pa
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 #: Texts are worked on in groups of about this many bytes, so that a task's arrays stay small.
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
