@@ -132,20 +132,13 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
                               "bucket long, words binary, rank long, digest long, at int, windows int")
     strings = stage_table(strings.withColumn("piece", F.xxhash64("words")), "window-strings")
 
-    @F.arrow_udf("array<long>")
-    def window_hashes(column: pa.Array) -> pa.Array:
-        found = []
-        texts = column.to_pylist()
-        for a, b in groups(texts):
-            words = hashed_words(texts[a:b])
-            found += [ngram_hashes(words.hashes[x:y], window).view(np.int64)
-                      for x, y in zip(words.bounds, words.bounds[1:])]
-        ends = np.concatenate(([0], np.cumsum([len(f) for f in found], dtype=np.int64)))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*found, np.zeros(0, np.int64)])))
-
     distinct = strings.groupBy("bucket", "piece", "words").agg(F.min("rank").alias("first"))
-    windows = distinct.repartition("bucket").select(
-        "bucket", "piece", "first", F.posexplode(window_hashes("words")).alias("offset", "window"))
+    # From here to the verdicts all stays in the buckets' partitions, with no further shuffle.
+    words = F.transform(F.split(F.col("words").cast("string"), " "), lambda w: F.xxhash64(w))
+    windows = distinct.repartition("bucket").select("bucket", "piece", "first", words.alias("words"))
+    windows = windows.select("bucket", "piece", "first", F.posexplode(F.transform(
+        F.sequence(F.lit(0), F.size("words") - window),
+        lambda i: F.xxhash64(F.slice("words", i + 1, window)))).alias("offset", "window"))
     earliest = F.min("first").over(Window.partitionBy("bucket", "window"))
     judged = windows.withColumn("earlier", earliest < F.col("first")).groupBy("bucket", "piece").agg(
         F.min("first").alias("first"), F.collect_list(F.when(F.col("earlier"), F.col("offset"))).alias("offsets"))
