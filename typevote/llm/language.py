@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from typevote.llm.words import groups, mix
+from typevote.llm.words import mix, text_groups
 
 #: Character n-grams are counted in so many slots.
 SLOT_BITS = 16
@@ -74,14 +74,11 @@ class LanguageModel:
         return _softmax(logits / self.temperature)
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
-        names, sure = [], []
-        for a, b in groups([t or "" for t in texts]):
-            slots, counts = ngram_slots([t or "" for t in texts[a:b]])
-            scores = self.scores(slots, counts)
-            best = scores.argmax(1)
-            names += [self.languages[i] if n else UNKNOWN for i, n in zip(best.tolist(), counts.tolist())]
-            sure += np.where(counts > 0, scores[np.arange(b - a), best], 0.0).tolist()
-        return names, sure
+        slots, counts = ngram_slots([t or "" for t in texts])
+        scores = self.scores(slots, counts)
+        best = scores.argmax(1)
+        names = [self.languages[i] if n else UNKNOWN for i, n in zip(best.tolist(), counts.tolist())]
+        return names, np.where(counts > 0, scores[np.arange(len(texts)), best], 0.0).tolist()
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -93,9 +90,8 @@ def _document_frequencies(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     """For each slot in how many texts it occurs; the number of texts is in slot -1."""
     total, documents = np.zeros(1 << SLOT_BITS, np.int64), 0
     for part in parts:
-        texts = part.column(0).to_pylist()
-        for a, b in groups(texts):
-            slots, counts = ngram_slots(texts[a:b])
+        for a, b, column in text_groups(part.column(0)):
+            slots, counts = ngram_slots(column.to_pylist())
             documents += b - a
             for found in np.split(slots, np.cumsum(counts)[:-1]):
                 seen = np.zeros(1 << SLOT_BITS, bool)
@@ -198,8 +194,9 @@ def with_language(documents: DataFrame, model: LanguageModel | None, text: str =
     """
     @F.arrow_udf("struct<lang:string,score:double>")
     def predicted(column: pa.Array) -> pa.Array:
-        texts = column.to_pylist()
-        names, scores = model.predict(texts) if model else ([UNKNOWN] * len(texts), [0.0] * len(texts))
+        names, scores = [UNKNOWN] * len(column), [0.0] * len(column)
+        for a, b, part in text_groups(column) if model else ():
+            names[a:b], scores[a:b] = model.predict(part.to_pylist())
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
     names = [c for c in documents.columns if c not in ("lang_pred", "score")]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from typevote.llm.rows import packed_rows
-from typevote.llm.words import groups, hashed_words, ngram_hashes, sliding_min, text_bytes
+from typevote.llm.words import hashed_words, ngram_hashes, sliding_min, text_bytes, text_groups
 from typevote.sources.store import stage_table
 
 #: Words in a minimiser.
@@ -43,9 +43,9 @@ def window_runs(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray,
 def _minimisers(window: int):
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            ranks, texts = part.column(0).to_numpy(), text_bytes(part.column(1))
-            for a, b in groups(texts):
-                words = hashed_words(texts[a:b])
+            ranks = part.column(0).to_numpy()
+            for a, b, own in text_groups(part.column(1)):
+                words = hashed_words(text_bytes(own))
                 found = [np.unique(window_runs(words.hashes[x:y], window)[2])
                          for x, y in zip(words.bounds, words.bounds[1:])]
                 yield pa.RecordBatch.from_arrays([
@@ -59,9 +59,8 @@ def _strings(window: int, known: np.ndarray, hot: np.ndarray):
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             ranks, digests = part.column(0).to_numpy(), part.column(1).to_numpy()
-            texts = [b" ".join(t.split()) for t in text_bytes(part.column(2))]
-            for a, b in groups(texts):
-                words, rows = hashed_words(texts[a:b]), []
+            for a, _, own in text_groups(part.column(2)):
+                words, rows = hashed_words([b" ".join(t.split()) for t in text_bytes(own)]), []
                 for i, (x, y) in enumerate(zip(words.bounds.tolist(), words.bounds[1:].tolist()), a):
                     starts, counts, keys = window_runs(words.hashes[x:y], window)
                     bits = keys & np.uint64((1 << FILTER_BITS) - 1)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from typevote.llm.components import connected_components
 from typevote.llm.rows import packed_rows
-from typevote.llm.words import text_bytes
+from typevote.llm.words import text_bytes, text_groups
 from typevote.sources.store import stage_table
 
 HASH_SEED = 42
@@ -64,7 +64,7 @@ def with_fingerprint(documents: DataFrame, shingle_words: int, text: str = "text
 
     @F.arrow_udf("long")
     def fingerprints(column: pa.Array) -> pa.Array:
-        values = [fingerprint(t, shingle_words) for t in text_bytes(column)]
+        values = [fingerprint(t, shingle_words) for _, _, part in text_groups(column) for t in text_bytes(part)]
         return pa.array(np.array(values, np.uint64).view(np.int64))
 
     return documents.withColumn(name, fingerprints(F.col(text)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from typevote.llm.words import HashedWords, groups, hashed_words, text_bytes
+from typevote.llm.words import HashedWords, hashed_words, text_bytes, text_groups
 from typevote.operators.joins import join_dimension
 from typevote.sources.store import stage_table
 
@@ -41,11 +41,11 @@ def _pair_batches(vocabulary: np.ndarray, contexts: np.ndarray):
 
 def _count_batches(parts: Iterator[pa.RecordBatch], keys) -> Iterator[pa.RecordBatch]:
     for part in parts:
-        toxic, texts = part.column(0).to_numpy(), text_bytes(part.column(1))
-        for label in range(CLASSES):
-            own = [texts[i] for i in np.flatnonzero(toxic == label)]
-            for a, b in groups(own):
-                words = hashed_words(own[a:b])
+        labels = part.column(0).to_numpy()
+        for a, b, column in text_groups(part.column(1)):
+            texts = text_bytes(column)
+            for label in range(CLASSES):
+                words = hashed_words([texts[i] for i in np.flatnonzero(labels[a:b] == label)])
                 once = [np.unique(k) for k in np.split(keys(words), words.bounds[1:-1])]
                 found, count = np.unique(np.concatenate(once), return_counts=True)
                 counts = [count if c == label else np.zeros_like(count) for c in range(CLASSES)]
@@ -87,23 +87,23 @@ class ToxicityModel:
 
     def ratios(self, texts: list[bytes]) -> np.ndarray:
         """Mean log-likelihood ratio of each text's words; 0 for a text without words."""
-        out = np.zeros(len(texts))
-        for a, b in groups(texts):
-            words = hashed_words(texts[a:b])
-            pairs = word_pairs(words, self.vocabulary, self.contexts)
-            likely = self.backoff[pairs >> 32] * self.single[pairs & 0xFFFFFFFF]
-            if len(self.pairs):
-                at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
-                likely += np.where((self.pairs[at] == pairs)[:, None], self.pair_terms[at], 0)
-            ratio = np.concatenate(([0], np.cumsum(np.log(likely[:, 1]) - np.log(likely[:, 0]))))
-            size = np.diff(words.bounds)
-            out[a:b] = (ratio[words.bounds[1:]] - ratio[words.bounds[:-1]]) / (size + NEUTRAL_WORDS)
-        return out
+        words = hashed_words(texts)
+        pairs = word_pairs(words, self.vocabulary, self.contexts)
+        likely = self.backoff[pairs >> 32] * self.single[pairs & 0xFFFFFFFF]
+        if len(self.pairs):
+            at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+            likely += np.where((self.pairs[at] == pairs)[:, None], self.pair_terms[at], 0)
+        ratio = np.concatenate(([0], np.cumsum(np.log(likely[:, 1]) - np.log(likely[:, 0]))))
+        return (ratio[words.bounds[1:]] - ratio[words.bounds[:-1]]) / (np.diff(words.bounds) + NEUTRAL_WORDS)
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.ratios(texts) + self.offset, -500, 500)))
 
 
+def _in_groups(score: Callable[[list[bytes]], np.ndarray], column: pa.Array) -> pa.Array:
+    return pa.array(np.concatenate([np.zeros(0), *[score(text_bytes(part)) for _, _, part in text_groups(column)]]))
+
+
 def _frequent(counts: DataFrame, share: int) -> DataFrame:
     """Keys that make up at least one in ``share`` of all counts, hence at most ``share`` of them."""
     total = counts.agg(F.sum(F.col("n0") + F.col("n1"))).first()[0] or 0
@@ -168,7 +168,7 @@ def fit_toxicity_model(labelled: DataFrame, sample_rows: int = 20_000) -> Toxici
 
     @F.arrow_udf("double")
     def ratios(column: pa.Array) -> pa.Array:
-        return pa.array(model.ratios(text_bytes(column)))
+        return _in_groups(model.ratios, column)
 
     known = labelled.where(apart & F.col("toxic").isin(0, 1) & F.col("text").isNotNull()).select("toxic", "text")
     toxic, ratio = _columns(known.limit(sample_rows).select("toxic", ratios("text").alias("ratio")), "toxic", "ratio")
@@ -203,6 +203,6 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text"
     """Add ``score``, from 0 to 1, in place of a column of this name; a null text scores as an empty one."""
     @F.arrow_udf("double")
     def scored(column: pa.Array) -> pa.Array:
-        return pa.array(model.scores(text_bytes(column)))
+        return _in_groups(model.scores, column)
 
     return documents.withColumn("score", scored(F.col(text)))

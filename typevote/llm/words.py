@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -44,16 +45,14 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return [b"" if t is None else t for t in column.cast(pa.binary()).to_pylist()]
 
 
-def groups(texts: list[bytes], limit: int = GROUP_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of consecutive texts that hold about ``limit`` bytes (a longer text stands alone)."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > limit:
-            yield start, i
-            start, size = i, 0
-        size += len(text)
-    if start < len(texts):
-        yield start, len(texts)
+def text_groups(column: pa.Array, limit: int = GROUP_BYTES) -> Iterator[tuple[int, int, pa.Array]]:
+    """Parts of a column that hold about ``limit`` bytes each, with their first and last row."""
+    size = pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+    number = (np.cumsum(size) - size) // limit
+    bounds = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(column)]
+    for a, b in zip(bounds, bounds[1:]):
+        if b > a:
+            yield a, b, column.slice(a, b - a)
 
 
 def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
