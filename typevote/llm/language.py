@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from typevote.llm.words import mix, text_groups
+from typevote.llm.words import limit_batches, mix, text_groups
 
 #: Character n-grams are counted in so many slots.
 SLOT_BITS = 16
@@ -144,6 +144,7 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = 4000) -> Language
     is left out to set the temperature that makes scores match how often they are
     right.
     """
+    limit_batches(labelled)
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
     counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not counts:
@@ -192,6 +193,7 @@ def with_language(documents: DataFrame, model: LanguageModel | None, text: str =
     A text that is null or has no letter gets ``und`` and score 0, as does every text
     when there is no model.
     """
+    limit_batches(documents)
     @F.arrow_udf("struct<lang:string,score:double>")
     def predicted(column: pa.Array) -> pa.Array:
         names, scores = [UNKNOWN] * len(column), [0.0] * len(column)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from typevote.llm.rows import packed_rows
-from typevote.llm.words import text_bytes
+from typevote.llm.words import limit_batches, text_bytes
 from typevote.sources.store import stage_table
 
 
@@ -48,6 +48,7 @@ def remove_repeated_lines(documents: DataFrame, lines: int = 3) -> DataFrame:
     alike and are no repeats of each other. All input columns are returned; the
     new one replaces an input column of its name.
     """
+    limit_batches(documents)
 
     @F.arrow_udf("array<struct<at:int,hash:binary>>")
     def windows(column: pa.Array) -> pa.Array:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from typevote.llm.rows import packed_rows
-from typevote.llm.words import hashed_words, ngram_hashes, sliding_min, text_bytes, text_groups
+from typevote.llm.words import hashed_words, limit_batches, ngram_hashes, sliding_min, text_bytes, text_groups
 from typevote.sources.store import stage_table
 
 #: Words in a minimiser.
@@ -121,6 +121,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     strings are combined before the shuffle, and a very frequent minimiser's
     windows go to buckets of their own.
     """
+    limit_batches(documents)
     slim = packed_rows(documents.select("doc_id", "text")).select("rank", "digest", F.col("row.text").alias("text"))
     shared = slim.select("rank", "text").mapInArrow(_minimisers(window), "minimiser long, rank long").groupBy(
         "minimiser").agg(F.count("*").alias("runs"), F.min("rank").alias("a"), F.max("rank").alias("b"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from typevote.llm.components import connected_components
 from typevote.llm.rows import packed_rows
-from typevote.llm.words import text_bytes, text_groups
+from typevote.llm.words import limit_batches, text_bytes, text_groups
 from typevote.sources.store import stage_table
 
 HASH_SEED = 42
@@ -61,6 +61,7 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 def with_fingerprint(documents: DataFrame, shingle_words: int, text: str = "text",
                      name: str = "fingerprint") -> DataFrame:
     """Add the documents' fingerprints as a signed 64-bit column."""
+    limit_batches(documents)
 
     @F.arrow_udf("long")
     def fingerprints(column: pa.Array) -> pa.Array:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from typevote.llm.words import HashedWords, hashed_words, text_bytes, text_groups
+from typevote.llm.words import HashedWords, hashed_words, limit_batches, text_bytes, text_groups
 from typevote.operators.joins import join_dimension
 from typevote.sources.store import stage_table
 
@@ -123,6 +123,7 @@ def count_models(labelled: DataFrame) -> ToxicityModel:
     discounted again, and then to the same count over both classes together, so an
     expression too rare for its class is judged by what the classes share.
     """
+    limit_batches(labelled)
     rows = labelled.select(F.col("toxic").cast("int").alias("toxic"), "text").where("toxic in (0, 1)")
     count = [F.sum("n0").alias("n0"), F.sum("n1").alias("n1")]
     words = stage_table(rows.mapInArrow(_word_batches, "key long, n0 long, n1 long").groupBy("key").agg(*count), "words")
@@ -201,6 +202,7 @@ def with_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add ``score``, from 0 to 1, in place of a column of this name; a null text scores as an empty one."""
+    limit_batches(documents)
     @F.arrow_udf("double")
     def scored(column: pa.Array) -> pa.Array:
         return _in_groups(model.scores, column)

@@ -13,12 +13,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 #: Texts are worked on in groups of about this many bytes, so that a task's arrays stay small.
 GROUP_BYTES = 1 << 20
 
+#: Rows of text that go to a Python task at once. Spark's own limit suits short rows:
+#: with whole documents, a batch of that many fills memory on both sides.
+BATCH_ROWS = 1000
+_BATCH_SETTING, _BATCH_DEFAULT = "spark.sql.execution.arrow.maxRecordsPerBatch", "10000"
+
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _BYTE_CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -26,6 +32,13 @@ _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
+def limit_batches(df: DataFrame) -> None:
+    """Have the session send ``BATCH_ROWS`` rows at once, unless it has a limit of its own."""
+    conf = df.sparkSession.conf
+    if conf.get(_BATCH_SETTING) == _BATCH_DEFAULT:
+        conf.set(_BATCH_SETTING, BATCH_ROWS)
+
+
 def _powers(base: np.uint64, n: int) -> np.ndarray:
     steps = np.full(n, base, np.uint64)
     if n:
