@@ -6,6 +6,7 @@ import math
 import os
 
 from compare import duckdb_rows
+from typevote.operators.approx import approx_heavy_objects
 from typevote.plans import report_queries
 from typevote.plans.graph_sql import graph_cte
 
@@ -55,3 +56,12 @@ def test_score_quantiles_by_rank(spark, data_root):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if math.isclose(v, est, rel_tol=1e-12)]
             assert any(abs(rank - target) <= slack for rank in ranks)
+
+
+def test_every_object_at_one_percent_is_reported(spark):
+    # 120,000 edges made up for the test: ten objects with exactly 1% each, the others once.
+    n = 120_000
+    rows = spark.range(n).selectExpr("'en' AS dataset", "'s' AS subject", "'p' AS predicate",
+                                     f"IF(id < {n // 10}, concat('hub', id % 10), concat('o', id)) AS object")
+    got = {r.object: r.share_est for r in approx_heavy_objects(rows, 0.01).collect()}
+    assert got == {f"hub{i}": 0.01 for i in range(10)}

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from typevote.functions.csv_fields import split_fields
+from typevote.functions.csv_fields import split_fields, strip_cr
 from typevote.operators.extract import decode_terms, extract_edges, extract_types, rejection_reason
 from typevote.sources.sinks import write_quoted_csv
 from typevote.sources.text import read_edges_csv, read_ntriples
@@ -86,18 +86,28 @@ def test_csv_fields(spark):
         ("'a','p','b','x'", ["a", "p", "b", "x"]),
         ("'back\\\\slash','p','b'", ["back\\slash", "p", "b"]),
         ("", []),
+        (",p,b", ["", "p", "b"]),
+        ("a,,", ["a", "", ""]),
+        ("'" + "x'y,_" * 20_000 + "','p'", ["x'y,_" * 20_000, "p"]),
+        ("z" * 100_000 + ",p", ["z" * 100_000, "p"]),
     ]
     frame = spark.createDataFrame([(c[0],) for c in cases], "line string")
     got = [r.f for r in frame.select(split_fields(F.col("line")).alias("f")).collect()]
     assert got == [c[1] for c in cases]
 
 
+def test_one_carriage_return_goes(spark):
+    frame = spark.createDataFrame([("a\r",), ("a\r\r",), ("a\r\n",), ("a",)], "line string")
+    assert [r[0] for r in frame.select(strip_cr(F.col("line"))).collect()] == ["a", "a\r", "a\r\n", "a"]
+
+
 def test_quoted_csv_round_trip(spark, workdir):
     rows = [("en", "O'Brien,_Pat", "p", "Rock_'n'_Roll"), ("en", "a\\b", "p", "c'"), ("de", "x", "p", "y"),
             ("de", "x", "p", "y")]
     edges = spark.createDataFrame(rows, "dataset string, subject string, predicate string, object string")
     out = os.path.join(workdir, "csv")
-    write_quoted_csv(edges, out, ["subject", "predicate", "object"])
+    for _ in range(2):  # the second write replaces the first
+        write_quoted_csv(edges, out, ["subject", "predicate", "object"])
     back = read_edges_csv(spark, out, dataset_from_folder=True)
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
 

@@ -42,6 +42,21 @@ def test_rescore_flags_untyped(spark, workdir):
     assert triples.count() == len(expected)
 
 
+def test_jobs_without_types_give_no_rows(spark, workdir):
+    edges, types = per_dataset_graph(spark)
+    jobs.store_statistics(edges, types.limit(0), os.path.join(workdir, "stats"))
+    assert jobs.rescore_from_statistics(spark, os.path.join(workdir, "stats"), os.path.join(workdir, "out")).count() == 0
+    stats = load_statistics(spark, os.path.join(workdir, "stats"), ("dataset",))
+    assert jobs.export_accepted(stats, os.path.join(workdir, "export")).count() == 0
+
+
+def test_every_dataset_gets_a_folder(spark, workdir):
+    edges, types = per_dataset_graph(spark)
+    only_types = spark.createDataFrame([("xx", "r", "t")], types.schema)
+    jobs.infer_all_datasets(edges, types.unionByName(only_types), os.path.join(workdir, "all"))
+    assert {"dataset=en", "dataset=de", "dataset=xx"} <= set(os.listdir(os.path.join(workdir, "all")))
+
+
 def test_upsert_replaces_covered_datasets_only(spark, workdir):
     edges, types = per_dataset_graph(spark)
     table = os.path.join(workdir, "table")

@@ -33,31 +33,15 @@ def approx_resource_counts(edges: DataFrame, types: DataFrame, rsd: float = SKET
             .select(DS, "edges", "resources_est", F.coalesce("untyped_est", F.lit(0.0)).alias("untyped_est")))
 
 
-def approx_heavy_objects(edges: DataFrame, min_share: float = 0.01, sample_rows: int = 50_000,
-                         seed: int = 17) -> DataFrame:
-    """Objects receiving at least ``min_share`` of a dataset's edges.
+def approx_heavy_objects(edges: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Objects receiving at least about ``min_share`` of a dataset's edges (down to three quarters of it).
 
-    Two passes: a per-dataset sample of about ``sample_rows`` edges names the
-    candidates (objects with at least a third of ``min_share`` in the sample; at
-    most a few hundred per dataset); then the candidates' edges are counted
-    exactly over all rows through a broadcast semi join. Reported shares are
-    exact; an object at ``min_share`` is missed only if its sample count falls
-    below a third of its mean, which at 500 expected hits is far beyond any
-    realistic deviation.
+    Every object is counted; each task sums up a hub's edges before the shuffle, so
+    the more often an object occurs, the less of it travels.
     """
+    counts = edges.groupBy(DS, "object").agg(F.count(F.lit(1)).alias("_count"))
     sizes = edges.groupBy(DS).agg(F.count(F.lit(1)).alias("_rows"))
-    fractions = sizes.withColumn("_f", F.least(F.lit(1.0), F.lit(float(sample_rows)) / F.col("_rows")))
-    sampled = (edges.select(DS, "object").join(F.broadcast(fractions), DS)
-               .where(F.rand(seed) < F.col("_f")))
-    sample_sizes = sampled.groupBy(DS).agg(F.count(F.lit(1)).alias("_n"))
-    candidates = (sampled.groupBy(DS, "object").agg(F.count(F.lit(1)).alias("_hits"))
-                  .join(F.broadcast(sample_sizes), DS)
-                  .where(F.col("_hits") >= F.col("_n") * (min_share / 3.0))
-                  .select(DS, "object"))
-    # The candidate set is bounded: at most 3 / min_share objects per dataset.
-    exact = (edges.select(DS, "object").join(F.broadcast(candidates), [DS, "object"], "left_semi")
-             .groupBy(DS, "object").agg(F.count(F.lit(1)).alias("_count")))
-    return (exact.join(F.broadcast(sizes), DS)
+    return (counts.where(F.col("object").isNotNull()).join(F.broadcast(sizes), DS)  # one row per dataset
             .select(DS, "object", (F.col("_count") / F.col("_rows")).alias("share_est"))
             .where(F.col("share_est") >= (min_share * 0.75)))
 

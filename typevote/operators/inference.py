@@ -55,8 +55,8 @@ def join_votes(tf: DataFrame, model: DataFrame, by,
 
 
 def type_evidence(stats: Statistics, targets: DataFrame | None = None, model: DataFrame | None = None,
-                  max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """One vote per (resource, predicate, outin, type).
+                  max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS, flagged: bool = False) -> DataFrame:
+    """One vote per (resource, predicate, outin, type); ``flagged`` keeps whether the resource is typed.
 
     ``targets`` (rows with the ``by`` columns and ``resource``) limits the votes
     to those resources; the semi join runs before the fan-out. None votes for
@@ -70,7 +70,8 @@ def type_evidence(stats: Statistics, targets: DataFrame | None = None, model: Da
         tf = tf.join(targets.select(*cols(by, "resource")), cols(by, "resource"), "left_semi")
     model = stats.model if model is None else model
     votes = join_votes(tf, model, by, max_broadcast_rows)
-    return votes.select(*cols(by, "resource", "predicate", "outin", "type", "tf", "percentage", "weight"))
+    flag = ["typed"] if flagged else []
+    return votes.select(*cols(by, "resource", "predicate", "outin", "type", "tf", "percentage", "weight"), *flag)
 
 
 def prune_model(model: DataFrame, by, min_score: float) -> DataFrame:
@@ -86,20 +87,26 @@ def prune_model(model: DataFrame, by, min_score: float) -> DataFrame:
 
 
 def score_types(evidence: DataFrame, min_score: float = MIN_SCORE, by=()) -> DataFrame:
-    """Per (resource, type): the weighted mean of its votes, kept at ``min_score`` or more."""
+    """Per (resource, type): the weighted mean of its votes, kept at ``min_score`` or more.
+
+    Votes with a ``typed`` flag give scores with an ``untyped`` one.
+    """
+    flag = ["typed"] if "typed" in evidence.columns else []
     vote_weight = F.col("tf") * F.col("weight")
     sums = (evidence.groupBy(*cols(by, "resource", "type"))
-            .agg(F.sum(vote_weight * F.col("percentage")).alias("_num"), F.sum(vote_weight).alias("_den")))
+            .agg(F.sum(vote_weight * F.col("percentage")).alias("_num"), F.sum(vote_weight).alias("_den"),
+                 *[F.first(c).alias(c) for c in flag]))
     return (sums.where(F.col("_den") != 0)
-            .select(*cols(by, "resource", "type"), (F.col("_num") / F.col("_den")).alias("score"))
+            .select(*cols(by, "resource", "type"), (F.col("_num") / F.col("_den")).alias("score"),
+                    *[(~F.col(c)).alias("untyped") for c in flag])
             .where(passes("score", min_score)))
 
 
 def score_resources(stats: Statistics, targets: DataFrame | None = None, min_score: float = MIN_SCORE,
-                    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS, flagged: bool = False) -> DataFrame:
     """Votes and scores in one step, with types that cannot pass pruned first."""
     model = prune_model(stats.model, stats.by, min_score) if min_score > 0 else None
-    evidence = type_evidence(stats, targets, model, max_broadcast_rows)
+    evidence = type_evidence(stats, targets, model, max_broadcast_rows, flagged)
     return score_types(evidence, min_score, stats.by)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from typevote.operators.graph import By, cols
-from typevote.operators.inference import SCORE_DECIMALS, passes
+from typevote.operators.inference import SCORE_DECIMALS, THRESHOLD, passes
 from typevote.operators.stats import Statistics
 
 STEPS = 20  # thresholds and bins are multiples of 1/20
@@ -49,17 +49,16 @@ def threshold_sweep(scores: DataFrame, steps: int = STEPS) -> DataFrame:
                     F.sum(F.coalesce("_resources", F.lit(0))).over(down).cast("bigint").alias("resources")))
 
 
-def score_histogram(scores: DataFrame, untyped: DataFrame, steps: int = STEPS) -> DataFrame:
+def score_histogram(scores: DataFrame, steps: int = STEPS) -> DataFrame:
     """Scores in bins of 1/steps; a score of exactly 1 falls in the last bin below it.
 
     Scores above 1 (possible with repeated assertions) keep their own bins.
     """
-    flagged = scores.join(untyped.select("resource").withColumn("_u", F.lit(1)), "resource", "left")
     b = F.floor(F.round(F.col("score"), SCORE_DECIMALS) * steps).cast("int")
-    binned = flagged.withColumn("bin", F.when(b == steps, F.lit(steps - 1)).otherwise(b))
+    binned = scores.withColumn("bin", F.when(b == steps, F.lit(steps - 1)).otherwise(b))
     return binned.groupBy("bin").agg(
         F.count(F.lit(1)).alias("pairs"),
-        F.count("_u").alias("untyped_pairs"),
+        F.count(F.when(F.col("untyped"), 1)).alias("untyped_pairs"),
         F.countDistinct("resource").alias("resources"))
 
 
@@ -104,8 +103,7 @@ def score_explanation(accepted: DataFrame, evidence: DataFrame, by: By = ()) ->
 
 def missing_types_of_typed(stats: Statistics, scores: DataFrame, types: DataFrame) -> DataFrame:
     by = stats.by
-    strong = scores.where(passes("score", 0.7))
-    typed = strong.join(stats.untyped, cols(by, "resource"), "left_anti")
+    typed = scores.where(passes("score", THRESHOLD) & ~F.col("untyped")).drop("untyped")
     return typed.join(types.select(*cols(by, "resource", "type")), cols(by, "resource", "type"), "left_anti")
 
 

@@ -112,11 +112,6 @@ def predicate_weights(distribution: DataFrame, priors: DataFrame, by: By = ()) -
             .agg(F.sum(diff * diff).alias("weight")))
 
 
-def untyped_resources(resources: DataFrame, types: DataFrame, by: By = ()) -> DataFrame:
-    """U: members of V that are the resource of no assertion."""
-    return resources.join(types.select(*cols(by, "resource")), cols(by, "resource"), "left_anti")
-
-
 def with_md5(df: DataFrame, column: str) -> DataFrame:
     """Append ``<column>_md5``: lower-case hex MD5 of the value's UTF-8 bytes."""
     return df.withColumn(f"{column}_md5", F.md5(F.col(column)))
@@ -141,7 +136,17 @@ class Statistics:
     edges: DataFrame | None = None
     types: DataFrame | None = None
 
-    TABLES = ("type_counts", "priors", "tf", "distribution", "weights", "resources", "untyped")
+    #: Columns of the stored tables besides the ``by`` columns.
+    SCHEMAS = {
+        "type_counts": "type string, type_count bigint",
+        "priors": "type string, probability double",
+        "tf": "resource string, predicate string, tf bigint, outin int, typed boolean",
+        "distribution": "type string, predicate string, outin int, percentage double",
+        "weights": "predicate string, outin int, weight double",
+        "resources": "resource string, resource_md5 string",
+        "untyped": "resource string, resource_md5 string",
+    }
+    TABLES = tuple(SCHEMAS)
 
     @property
     def distribution(self) -> DataFrame:

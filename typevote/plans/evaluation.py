@@ -57,11 +57,12 @@ def threshold_tuning(scored: DataFrame, labels: DataFrame, thresholds: int = 19,
     zero = F.lit(0.0)
     p = F.coalesce(F.try_divide(F.col("correct").cast("double"), F.col("predicted")), zero)
     r = F.coalesce(F.try_divide(F.col("correct").cast("double"), F.col("_labels")), zero)
+    # From counts alone, so that equal values are equal to the last bit.
+    f1 = F.coalesce(F.try_divide(2.0 * F.col("correct"), F.col("predicted") + F.col("_labels")), zero)
     scoredk = cum.select(DS, (F.col("level") / F.lit(float(steps))).alias("threshold"),
-                         p.alias("precision"), r.alias("recall"))
-    f1 = F.coalesce(F.try_divide(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")), zero)
+                         p.alias("precision"), r.alias("recall"), f1.alias("f1"))
     best = Window.partitionBy(DS).orderBy(F.col("f1").desc(), F.col("threshold").desc())
-    return (scoredk.withColumn("f1", f1).withColumn("_rank", F.row_number().over(best))
+    return (scoredk.withColumn("_rank", F.row_number().over(best))
             .where(F.col("_rank") == 1).drop("_rank"))
 
 

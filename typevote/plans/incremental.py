@@ -20,7 +20,13 @@ from typevote.operators.stats import (predicate_frequencies, predicate_totals, p
                                       type_multiplicities, type_priors)
 from typevote.sources.store import load_tables, save_tables
 
-COUNT_TABLES = ("tf", "totals", "pairs", "multiplicities", "resources")
+COUNT_TABLES = {
+    "tf": "resource string, predicate string, tf bigint, outin int",
+    "totals": "predicate string, outin int, edges bigint",
+    "pairs": "type string, predicate string, outin int, pairs bigint",
+    "multiplicities": "resource string, type string, m bigint",
+    "resources": "resource string",
+}
 
 
 def batch_counts(edges: DataFrame, multiplicities: DataFrame, by: Sequence[str]) -> dict[str, DataFrame]:
@@ -49,7 +55,7 @@ def update(spark: SparkSession, edges: DataFrame, old_path: str, new_path: str,
            by: Sequence[str] = ("dataset",)) -> None:
     """Add a batch of edges to the counts at ``old_path``; write the result to ``new_path``."""
     by = tuple(by)
-    old = load_tables(spark, old_path, COUNT_TABLES)
+    old = load_tables(spark, old_path, COUNT_TABLES, by)
     batch = batch_counts(graph_edges(edges, by), old["multiplicities"], by)
     merged = {
         "tf": _add(old["tf"], batch["tf"], cols(by, "resource", "predicate", "outin"), "tf"),
@@ -64,7 +70,7 @@ def update(spark: SparkSession, edges: DataFrame, old_path: str, new_path: str,
 def derived(spark: SparkSession, path: str, by: Sequence[str] = ("dataset",)) -> dict[str, DataFrame]:
     """Priors, distribution and weights from stored counts."""
     by = tuple(by)
-    t = load_tables(spark, path, COUNT_TABLES)
+    t = load_tables(spark, path, COUNT_TABLES, by)
     counts = t["multiplicities"].groupBy(*cols(by, "type")).agg(F.sum("m").alias("type_count"))
     priors = type_priors(counts, t["resources"], by)
     distribution = (t["pairs"].join(t["totals"], cols(by, "predicate", "outin"))

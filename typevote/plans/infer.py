@@ -33,17 +33,13 @@ def infer_from_statistics(stats: Statistics, min_score: float = MIN_SCORE,
     return accept_types(scores, threshold, by=stats.by, keep_score=True)
 
 
-def score_all(stats: Statistics, min_score: float = MIN_SCORE) -> DataFrame:
-    """(resource, type, score) for every resource of V with a score at or above ``min_score``."""
-    return score_resources(stats, targets=None, min_score=min_score)
+def score_all(stats: Statistics, min_score: float = MIN_SCORE, flagged: bool = False) -> DataFrame:
+    """(resource, type, score) for every resource of V with a score at or above ``min_score``.
 
-
-def mark_untyped(scores: DataFrame, stats: Statistics, name: str = "untyped") -> DataFrame:
-    """Add a boolean column telling whether the scored resource is in U."""
-    by = stats.by
-    flagged = stats.untyped.select(*cols(by, "resource")).withColumn(name, F.lit(True))
-    return (scores.join(flagged, cols(by, "resource"), "left")
-            .withColumn(name, F.coalesce(F.col(name), F.lit(False))))
+    ``flagged`` adds ``untyped``, whether the resource is in U. It comes with the
+    votes, so scores are not joined with U.
+    """
+    return score_resources(stats, targets=None, min_score=min_score, flagged=flagged)
 
 
 def infer_per_dataset(edges: DataFrame, types: DataFrame, min_score: float = MIN_SCORE,
@@ -55,6 +51,6 @@ def infer_per_dataset(edges: DataFrame, types: DataFrame, min_score: float = MIN
 
 def scored_with_acceptance(stats: Statistics, min_score: float = MIN_SCORE,
                            threshold: float = THRESHOLD) -> DataFrame:
-    scored = mark_untyped(score_all(stats, min_score), stats, "_untyped")
-    return (scored.withColumn("accepted", F.col("_untyped") & passes("score", threshold))
+    scored = score_all(stats, min_score, flagged=True)
+    return (scored.withColumn("accepted", F.col("untyped") & passes("score", threshold))
             .select(*cols(stats.by, "resource", "type", "score", "accepted")))

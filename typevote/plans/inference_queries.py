@@ -86,7 +86,7 @@ def accepted_types(spark: SparkSession, folder: str) -> DataFrame:
 
 def accepted_types_untyped(spark: SparkSession, folder: str) -> DataFrame:
     s = graph_statistics(spark, folder)
-    return accept_types(score_all(s), only=s.untyped)
+    return accept_types(score_all(s, flagged=True).where("untyped"))
 
 
 def infer_missing_types(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,8 +77,6 @@ def quarantine_bad_csv_rows(spark: SparkSession, folder: str) -> DataFrame:
 def quoted_csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "quoted-csv")
     edges = graph_edges(catalog.table(spark, folder, "edge_rows"), ("dataset",))
-    # Written twice to the same place: the second write replaces the first.
-    sinks.write_quoted_csv(edges, path, ["subject", "predicate", "object"])
     sinks.write_quoted_csv(edges, path, ["subject", "predicate", "object"])
     return spark.read.text(path).select("dataset", F.col("value").alias("line"))
 

@@ -25,7 +25,7 @@ def statistics_store(spark: SparkSession, folder: str) -> DataFrame:
     stats = graph_statistics(spark, folder)
     save_statistics(stats, path)
     save_statistics(stats, path)
-    stored = load_tables(spark, path, Statistics.TABLES)
+    stored = load_tables(spark, path, Statistics.SCHEMAS, stats.by)
     counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
               for name, df in stored.items()]
     return reduce(DataFrame.unionByName, counts)

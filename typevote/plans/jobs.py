@@ -17,7 +17,7 @@ from typevote.operators import extract
 from typevote.operators.graph import cols, graph_edges, graph_types
 from typevote.operators.inference import MIN_SCORE, THRESHOLD, accept_types, score_resources
 from typevote.operators.stats import Statistics, build_statistics
-from typevote.plans.infer import infer_from_statistics, mark_untyped, score_all
+from typevote.plans.infer import infer_from_statistics, score_all
 from typevote.sources import sinks
 from typevote.sources.store import (load_statistics, read_latest, save_statistics, stage_table, staging_scope,
                                     write_run)
@@ -71,9 +71,9 @@ def export_accepted(stats: Statistics, out: str, min_score: float = MIN_SCORE, t
     spark = stats.tf.sparkSession
     scores = score_resources(stats, targets=stats.untyped, min_score=min_score)
     scores.write.mode("overwrite").partitionBy(*by).parquet(f"{out}/scores")
-    accepted = accept_types(spark.read.parquet(f"{out}/scores"), threshold, by=stats.by, keep_score=True)
+    accepted = accept_types(spark.read.schema(scores.schema).parquet(f"{out}/scores"), threshold, by=stats.by, keep_score=True)
     accepted.write.mode("overwrite").partitionBy(*by).parquet(f"{out}/accepted")
-    stored = spark.read.parquet(f"{out}/accepted")
+    stored = spark.read.schema(accepted.schema).parquet(f"{out}/accepted")
     sinks.write_type_triples(stored, f"{out}/triples", partition_by=tuple(by), datasets=datasets)
     return stored.select(*cols(by, "resource", "type", "score"))
 
@@ -105,9 +105,9 @@ def rescore_from_statistics(spark: SparkSession, stats_path: str, out: str, min_
     """
     by = tuple(by)
     stats = load_statistics(spark, stats_path, by)
-    scored = mark_untyped(score_all(stats, min_score), stats, "untyped")
+    scored = score_all(stats, min_score, flagged=True)
     scored.write.mode("overwrite").partitionBy(*by).parquet(f"{out}/scores")
-    stored = spark.read.parquet(f"{out}/scores")
+    stored = spark.read.schema(scored.schema).parquet(f"{out}/scores")
     accepted = accept_types(stored.where(F.col("untyped")), threshold, by=by)
     sinks.write_type_triples(accepted, f"{out}/triples", partition_by=by)
     return stored.select(*cols(by, "resource", "type", "score", "untyped"))
@@ -117,14 +117,15 @@ def infer_all_datasets(edges: DataFrame, types: DataFrame, out: str, min_score:
                        threshold: float = THRESHOLD) -> DataFrame:
     """Infer and export triples for every dataset in one job, one folder per dataset.
 
-    A dataset with edges but no accepted pair still gets an (empty) folder.
+    A dataset of which no pair is accepted still gets an (empty) folder.
     """
     spark = edges.sparkSession
     with staging_scope(spark):
         stats = build_statistics(graph_edges(edges, DS), graph_types(types, DS), DS)
         accepted = stage_table(infer_from_statistics(stats, min_score, threshold), "accepted")
         # The dataset list is bounded by the number of datasets (one row each).
-        present = [r[0] for r in stats.resources.select("dataset").distinct().collect()]
+        named = edges.select("dataset").union(types.select("dataset")).where("dataset is not null").distinct()
+        present = [r[0] for r in named.collect()]
         sinks.write_type_triples(accepted, out, partition_by=DS, datasets=present)
     return read_lines(spark, out, dataset_from_folder=True).select("dataset", "line")
 
@@ -141,7 +142,7 @@ def dump_to_type_triples(spark: SparkSession, property_paths: str | Sequence[str
                                  graph_types(dump_types(spark, type_paths), DS), DS)
         accepted = infer_from_statistics(stats, min_score, threshold)
         accepted.write.mode("overwrite").partitionBy(*DS).parquet(f"{out}/accepted")
-    stored = spark.read.parquet(f"{out}/accepted")
+    stored = spark.read.schema(accepted.schema).parquet(f"{out}/accepted")
     sinks.write_type_triples(stored, f"{out}/triples", partition_by=DS)
     return sinks.type_triple_lines(stored, keep=("dataset", "resource", "type", "score"))
 

@@ -28,7 +28,7 @@ def _per_dataset(spark: SparkSession, folder: str):
 
 def missing_types_of_typed(spark: SparkSession, folder: str) -> DataFrame:
     s = graph_statistics(spark, folder)
-    return reports.missing_types_of_typed(s, score_all(s), s.types)
+    return reports.missing_types_of_typed(s, score_all(s, flagged=True), s.types)
 
 
 def untyped_without_votes(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +43,7 @@ def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_histogram(spark: SparkSession, folder: str) -> DataFrame:
     s = graph_statistics(spark, folder)
-    return reports.score_histogram(score_all(s), s.untyped)
+    return reports.score_histogram(score_all(s, flagged=True))
 
 
 def top_types_per_predicate(spark: SparkSession, folder: str) -> DataFrame:

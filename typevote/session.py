@@ -1,13 +1,11 @@
 """Spark session helpers: a tuned local session and the shared scratch folder.
 
 Jobs that cut lineage or stage intermediate tables write under the folder the
-cluster names in ``spark.checkpoint.dir``. On a local master with no such
-setting (tests, a laptop) a private folder is created once per session.
+cluster names in ``spark.checkpoint.dir``; without it they raise an error.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,7 +25,8 @@ def build_session(master: str = "local[*]", app_name: str = "typevote",
     """Create (or reuse) a session with adaptive execution and sensible defaults."""
     builder = SparkSession.builder.master(master).appName(app_name)
     settings = dict(_DEFAULTS)
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
@@ -37,11 +36,10 @@ def build_session(master: str = "local[*]", app_name: str = "typevote",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, configuring it from the session.
+    """The checkpoint folder of the session, or else the one that ``spark.checkpoint.dir`` names.
 
-    ``spark.checkpoint.dir`` wins when set. Only a local master may fall back to a
-    fresh private folder; on a cluster a missing setting is an error, because a
-    machine-local folder would not survive the loss of that machine.
+    Without either this is an error: a folder of one machine's own would not
+    survive the loss of that machine.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -49,9 +47,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        configured = tempfile.mkdtemp(prefix="typevote-checkpoint-")
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

@@ -56,8 +56,15 @@ def save_tables(tables: dict[str, DataFrame], path: str, partition_by: tuple[str
         writer.parquet(f"{path.rstrip('/')}/{name}")
 
 
-def load_tables(spark: SparkSession, path: str, names: tuple[str, ...]) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(f"{path.rstrip('/')}/{name}") for name in names}
+def load_tables(spark: SparkSession, path: str, schemas: dict[str, str],
+                by: tuple[str, ...] = ()) -> dict[str, DataFrame]:
+    """Stored tables by name; ``schemas`` has the columns of each besides the (string) ``by`` columns.
+
+    The columns are named because a partitioned table without rows has no file to tell them.
+    """
+    first = "".join(f"{c} string, " for c in by)
+    return {name: spark.read.schema(first + columns).parquet(f"{path.rstrip('/')}/{name}")
+            for name, columns in schemas.items()}
 
 
 def save_statistics(stats, path: str) -> None:
@@ -74,7 +81,7 @@ def load_statistics(spark: SparkSession, path: str, by: tuple[str, ...] = ()):
     """Statistics read back from :func:`save_statistics`, ready for scoring alone."""
     from typevote.operators.stats import Statistics
 
-    return Statistics.from_tables(load_tables(spark, path, Statistics.TABLES), by)
+    return Statistics.from_tables(load_tables(spark, path, Statistics.SCHEMAS, tuple(by)), by)
 
 
 # Run-versioned tables: each run writes its rows to its own folder, then records

@@ -66,21 +66,21 @@ def _start(frame: DataFrame, checkpoint: str, available_now: bool, **sink) -> St
 
 
 def ingest_edges(spark: SparkSession, source: str, table: str, checkpoint: str,
-                 available_now: bool = True) -> StreamingQuery:
+                 available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Append decoded edges of arriving property lines to ``table``."""
-    return _start(decoded_edges(line_stream(spark, source)), checkpoint, available_now, path=table)
+    return _start(decoded_edges(line_stream(spark, source, files_per_batch)), checkpoint, available_now, path=table)
 
 
 def ingest_types(spark: SparkSession, source: str, table: str, checkpoint: str,
-                 available_now: bool = True) -> StreamingQuery:
+                 available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Append decoded rdf:type assertions of arriving type lines to ``table``."""
-    return _start(decoded_types(line_stream(spark, source)), checkpoint, available_now, path=table)
+    return _start(decoded_types(line_stream(spark, source, files_per_batch)), checkpoint, available_now, path=table)
 
 
 def quarantine(spark: SparkSession, source: str, table: str, checkpoint: str,
-               available_now: bool = True) -> StreamingQuery:
+               available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Append every unusable, non-comment property line to a quarantine table."""
-    return _start(quarantined_lines(line_stream(spark, source)), checkpoint, available_now, path=table)
+    return _start(quarantined_lines(line_stream(spark, source, files_per_batch)), checkpoint, available_now, path=table)
 
 
 def _write_updates(table: str):
@@ -96,23 +96,23 @@ def read_running(spark: SparkSession, table: str, keys: list[str], value: str) -
 
 
 def running_type_counts(spark: SparkSession, source: str, table: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Keep assertion counts per (dataset, type) up to date as type lines arrive."""
-    counts = (decoded_types(line_stream(spark, source))
+    counts = (decoded_types(line_stream(spark, source, files_per_batch))
               .groupBy("dataset", "type").agg(F.count(F.lit(1)).alias("assertions")))
     return _start(counts, checkpoint, available_now, mode="update", foreach_batch=_write_updates(table))
 
 
 def running_predicate_tf(spark: SparkSession, source: str, table: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Keep per-resource predicate frequencies in both directions up to date."""
-    edges = decoded_edges(line_stream(spark, source)).drop("line_id")
+    edges = decoded_edges(line_stream(spark, source, files_per_batch)).drop("line_id")
     tf = predicate_frequencies(edges, "both", ("dataset",))
     return _start(tf, checkpoint, available_now, mode="update", foreach_batch=_write_updates(table))
 
 
 def infer_on_arrival(spark: SparkSession, property_source: str, type_source: str, state: str, table: str,
-                     checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                     checkpoint: str, available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """After each batch, recompute the accepted types of the datasets it touched.
 
     Kept edges and assertions of each batch are appended to ``<state>/edges``
@@ -120,8 +120,8 @@ def infer_on_arrival(spark: SparkSession, property_source: str, type_source: str
     touched datasets are then re-inferred from everything seen so far and their
     rows in ``table`` replaced.
     """
-    lines = (line_stream(spark, property_source).withColumn("_kind", F.lit("p"))
-             .unionByName(line_stream(spark, type_source).withColumn("_kind", F.lit("t"))))
+    lines = (line_stream(spark, property_source, files_per_batch).withColumn("_kind", F.lit("p"))
+             .unionByName(line_stream(spark, type_source, files_per_batch).withColumn("_kind", F.lit("t"))))
     state = state.rstrip("/")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
