@@ -119,3 +119,17 @@ def test_jobs_remove_their_staging_folders(spark, workdir):
     jobs.upsert_accepted_types(edges, types, os.path.join(workdir, "table"), run=1)
     assert set(fs.list_names(spark, base)) == before
     assert jobs.read_accepted_table(spark, os.path.join(workdir, "table")).count() > 0
+
+
+def test_two_stored_runs_are_compared(spark, workdir):
+    schema = "dataset string, resource string, type string, score double"
+    first = [("en", "a", "T", 0.8), ("en", "b", "T", 0.9), ("en", "c", "T", 0.7), ("de", "a", "T", 0.7)]
+    second = [("en", "a", "T", 0.8), ("en", "b", "T", 0.7), ("en", "d", "T", 0.7), ("fr", "a", "T", 0.7)]
+    table = os.path.join(workdir, "runs")
+    for run, rows in enumerate((first, second), 1):
+        jobs.store_accepted_run(spark.createDataFrame(rows, schema), table, run)
+    found = {r[0]: tuple(r)[1:] for r in jobs.compare_accepted_runs(spark, table, 1, 2).collect()}
+    assert found["en"][:4] == (1, 1, 1, 1) and math.isclose(found["en"][4], 0.1)
+    assert found["de"] == (0, 1, 0, 0, None) and found["fr"] == (1, 0, 0, 0, None)
+    swapped = {r[0]: tuple(r)[1:] for r in jobs.compare_accepted_runs(spark, table, 2, 1).collect()}
+    assert swapped == {d: (lost, gained, *rest) for d, (gained, lost, *rest) in found.items()}

@@ -17,9 +17,10 @@ from typevote.operators import extract
 from typevote.operators.graph import cols, graph_edges, graph_types
 from typevote.operators.inference import MIN_SCORE, THRESHOLD, accept_types, score_resources
 from typevote.operators.stats import Statistics, build_statistics
+from typevote.operators.anomalies import score_drift
 from typevote.plans.infer import infer_from_statistics, score_all
 from typevote.sources import sinks
-from typevote.sources.store import (load_statistics, read_latest, save_statistics, stage_table, staging_scope,
+from typevote.sources.store import (load_statistics, read_latest, read_run, save_statistics, stage_table, staging_scope,
                                     write_run)
 from typevote.sources.text import read_edges_csv, read_lines, read_ntriples, read_types_csv
 
@@ -158,6 +159,19 @@ def upsert_accepted_types(edges: DataFrame, types: DataFrame, table: str, run: i
         write_run(accepted, table, run if run is not None else time.time_ns(), covered)
 
 
+def store_accepted_run(accepted: DataFrame, table: str, run: int) -> None:
+    """Keep a run's accepted ``dataset, resource, type, score`` beside those of earlier runs."""
+    # One row for each dataset comes to the driver.
+    covered = sorted(r[0] for r in accepted.select("dataset").distinct().collect())
+    write_run(accepted.select("dataset", "resource", "type", "score"), table, run, covered)
+
+
+def compare_accepted_runs(spark: SparkSession, table: str, earlier: int, later: int) -> DataFrame:
+    """How two stored runs differ by dataset; nothing is inferred again."""
+    schema = "resource string, type string, score double, dataset string"
+    return score_drift(*[read_run(spark, table, run, schema) for run in (earlier, later)])
+
+
 def read_accepted_table(spark: SparkSession, table: str) -> DataFrame:
     schema = "resource string, type string, score double, run bigint, dataset string"
     return read_latest(spark, table, schema=schema).select("dataset", "resource", "type", "score")

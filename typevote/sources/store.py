@@ -98,6 +98,11 @@ def write_run(df: DataFrame, root: str, run: int, covered: list[str], column: st
     manifest.write.mode("append").parquet(f"{root}/runs")
 
 
+def read_run(spark: SparkSession, root: str, run: int, schema: str) -> DataFrame:
+    """The rows that one run wrote; ``schema`` names the data columns, then the dataset column."""
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/rows/run={run}")
+
+
 def read_latest(spark: SparkSession, root: str, column: str = "dataset", schema: str | None = None) -> DataFrame:
     """Per dataset, the rows of the latest run that covered it.
 
