@@ -133,3 +133,20 @@ def test_two_stored_runs_are_compared(spark, workdir):
     assert found["de"] == (0, 1, 0, 0, None) and found["fr"] == (1, 0, 0, 0, None)
     swapped = {r[0]: tuple(r)[1:] for r in jobs.compare_accepted_runs(spark, table, 2, 1).collect()}
     assert swapped == {d: (lost, gained, *rest) for d, (gained, lost, *rest) in found.items()}
+
+
+def test_accepted_types_vote_in_the_next_round(spark):
+    # Made up: three of four objects of "p" are known to be a T, so the fourth, b, becomes
+    # one. Then two of three objects of "q" are, and the third, c, follows.
+    edges = [("s", "p", "a"), ("s", "p", "a2"), ("s", "p", "a3"), ("s", "p", "b"), ("s2", "q", "b"), ("s2", "q", "a"), ("s2", "q", "c")]
+    edges = frame(spark, edges, EDGE_SCHEMA)
+    types = frame(spark, [("a", "T"), ("a2", "T"), ("a3", "T")], TYPE_SCHEMA)
+    rounds = {r.resource: r.round for r in jobs.iterative_type_propagation(edges, types, threshold=0.6).collect()}
+    known, expected = types, {}
+    for number in range(1, 11):
+        found = infer_missing_types(edges, known, threshold=0.6).select("resource", "type").collect()
+        if not found:
+            break
+        expected |= {r.resource: number for r in found}
+        known = known.unionByName(spark.createDataFrame(found, TYPE_SCHEMA))
+    assert rounds == expected == {"b": 1, "c": 2}

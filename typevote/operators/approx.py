@@ -20,14 +20,14 @@ def approx_resource_counts(edges: DataFrame, types: DataFrame, rsd: float = SKET
 
     U is the edge ends left after an anti join with the typed resources, and
     its sketch is taken over the surviving ends. No distinct count is taken;
-    the typed side is deduplicated only so that a resource asserted many times
-    does not become a hot key of the join.
+    both sides are deduplicated only so that a resource with very many edges or
+    assertions does not become a hot key of the join.
     """
     ends = edges.select(DS, F.explode(F.array("subject", "object")).alias("resource"))
     sizes = edges.groupBy(DS).agg(F.count(F.lit(1)).alias("edges"))
     v = ends.groupBy(DS).agg(F.approx_count_distinct("resource", rsd).cast("double").alias("resources_est"))
     typed = types.select(DS, "resource").distinct()  # repeated assertions collapse map-side
-    u = (ends.join(typed, [DS, "resource"], "left_anti")
+    u = (ends.distinct().join(typed, [DS, "resource"], "left_anti")
          .groupBy(DS).agg(F.approx_count_distinct("resource", rsd).cast("double").alias("untyped_est")))
     return (sizes.join(v, DS).join(u, DS, "left")
             .select(DS, "edges", "resources_est", F.coalesce("untyped_est", F.lit(0.0)).alias("untyped_est")))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from typevote.operators.graph import By, cols
 from typevote.operators.inference import SCORE_DECIMALS, THRESHOLD, passes
+from typevote.operators.joins import join_dimension
 from typevote.operators.stats import Statistics
 
 STEPS = 20  # thresholds and bins are multiples of 1/20
@@ -93,8 +94,11 @@ def inferred_type_counts(types: DataFrame, accepted: DataFrame) -> DataFrame:
     return filled.withColumn("growth", F.try_divide(F.col("inferred").cast("double"), F.col("asserted")))
 
 
-def score_explanation(accepted: DataFrame, evidence: DataFrame, by: By = ()) -> DataFrame:
-    votes = evidence.join(accepted.select(*cols(by, "resource", "type")), cols(by, "resource", "type"), "left_semi")
+def score_explanation(accepted: DataFrame, stats: Statistics) -> DataFrame:
+    """The votes behind each accepted pair and their shares; links vote on accepted types only."""
+    by = stats.by
+    links = stats.tf.where(~F.col("typed")).join(accepted.select(*cols(by, "resource", "type")), cols(by, "resource"))
+    votes = join_dimension(links, stats.model, cols(by, "predicate", "outin", "type"))
     pair = Window.partitionBy(*cols(by, "resource", "type"))
     vote_weight = F.col("tf") * F.col("weight")
     return votes.select(*cols(by, "resource", "predicate", "outin", "type", "tf", "percentage", "weight"),

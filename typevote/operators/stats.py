@@ -179,7 +179,8 @@ def flag_typed(tf: DataFrame, multiplicities: DataFrame, by: By = ()) -> DataFra
             .withColumn("typed", F.coalesce(F.col("typed"), F.lit(False))))
 
 
-def build_statistics(edges: DataFrame, types: DataFrame, by: By = (), stage: bool = True) -> Statistics:
+def build_statistics(edges: DataFrame, types: DataFrame, by: By = (), stage: bool = True, stage_model: bool = True,
+                     frequencies: DataFrame | None = None) -> Statistics:
     """Compute all statistics from E and T.
 
     ``tf`` carries a ``typed`` flag from one join with the typed resources, so
@@ -187,6 +188,8 @@ def build_statistics(edges: DataFrame, types: DataFrame, by: By = (), stage: boo
     or semi joins. With ``stage`` (the default) the type multiplicities, the
     flagged ``tf`` and the model are written under the checkpoint folder once
     and every later use reads them; without it everything stays one lazy plan.
+    Callers that need no votes turn ``stage_model`` off, so that no model is computed.
+    ``frequencies`` are those of the same edges, when known from before.
     """
     by = tuple(by)
     multiplicities = type_multiplicities(types, by)
@@ -197,7 +200,9 @@ def build_statistics(edges: DataFrame, types: DataFrame, by: By = (), stage: boo
     # keeps a resource's rows contiguous, so a split of a large staged file cuts
     # at most one resource.
     resource_key = cols(by, "resource")
-    tf = (flag_typed(predicate_frequencies(edges, "both", by).repartition(*resource_key), multiplicities, by)
+    if frequencies is None:
+        frequencies = predicate_frequencies(edges, "both", by)
+    tf = (flag_typed(frequencies.repartition(*resource_key), multiplicities, by)
           .sortWithinPartitions(*resource_key))
     if stage:
         tf = stage_table(tf, "tf")
@@ -208,7 +213,7 @@ def build_statistics(edges: DataFrame, types: DataFrame, by: By = (), stage: boo
     distribution = type_distribution(tf.where(F.col("typed")), multiplicities, by, totals=predicate_totals(tf, by))
     weights = predicate_weights(distribution, priors, by)
     model = distribution.join(weights, cols(by, "predicate", "outin"))
-    if stage:
+    if stage and stage_model:
         model = stage_table(model, "model")
     untyped = tf.where(~F.col("typed")).select(*cols(by, "resource")).distinct()
     return Statistics(by=by, tf=tf, resources=resources, type_counts=counts, priors=priors,

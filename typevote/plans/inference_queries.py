@@ -21,9 +21,10 @@ from typevote.session import scratch_path
 PER_DATASET = ("dataset",)
 
 
-def graph_statistics(spark: SparkSession, folder: str, by=()):
+def graph_statistics(spark: SparkSession, folder: str, by=(), stage_model: bool = True):
     """Staged statistics of the folder's graph; ``by=("dataset",)`` keeps datasets apart."""
-    return build_statistics(catalog.edges(spark, folder, by), catalog.types(spark, folder, by), by)
+    return build_statistics(catalog.edges(spark, folder, by), catalog.types(spark, folder, by), by,
+                            stage_model=stage_model)
 
 
 def type_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,8 +32,7 @@ def type_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def type_priors(spark: SparkSession, folder: str) -> DataFrame:
-    s = graph_statistics(spark, folder)
-    return s.priors
+    return graph_statistics(spark, folder, stage_model=False).priors
 
 
 def predicate_tf_out(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +62,7 @@ def predicate_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def untyped_resources(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.with_md5(graph_statistics(spark, folder).untyped, "resource")
+    return stats.with_md5(graph_statistics(spark, folder, stage_model=False).untyped, "resource")
 
 
 def evidence_untyped(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from typevote.operators import extract
 from typevote.operators.graph import cols, graph_edges, graph_types
 from typevote.operators.inference import MIN_SCORE, THRESHOLD, accept_types, score_resources
-from typevote.operators.stats import Statistics, build_statistics
+from typevote.operators.stats import Statistics, build_statistics, predicate_frequencies
 from typevote.operators.anomalies import score_drift
 from typevote.plans.infer import infer_from_statistics, score_all
 from typevote.sources import sinks
@@ -187,11 +187,12 @@ def iterative_type_propagation(edges: DataFrame, types: DataFrame, max_rounds: i
     """
     edges = graph_edges(edges)
     base = graph_types(types)
+    frequencies = stage_table(predicate_frequencies(edges), "frequencies")  # edges stay the same in all rounds
     found: DataFrame | None = None
     for round_no in range(1, max_rounds + 1):
         current = base if found is None else base.unionByName(found.select("resource", "type"))
         accepted = stage_table(
-            infer_from_statistics(build_statistics(edges, current), min_score, threshold)
+            infer_from_statistics(build_statistics(edges, current, frequencies=frequencies), min_score, threshold)
             .withColumn("round", F.lit(round_no)), f"round-{round_no}")
         if accepted.limit(1).count() == 0:
             break

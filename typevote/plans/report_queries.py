@@ -65,7 +65,7 @@ def inferred_type_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_explanation(spark: SparkSession, folder: str) -> DataFrame:
     s = graph_statistics(spark, folder)
-    return reports.score_explanation(infer_from_statistics(s), type_evidence(s, targets=s.untyped))
+    return reports.score_explanation(infer_from_statistics(s), s)
 
 
 def inference_coverage_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +110,7 @@ def degree_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
     return shape.dataset_summary(catalog.table(spark, folder, "edge_rows"), catalog.table(spark, folder, "type_rows"),
-                                 _per_dataset(spark, folder))
+                                 graph_statistics(spark, folder, PER_DATASET, stage_model=False))
 
 
 def predicate_profile(spark: SparkSession, folder: str) -> DataFrame:
