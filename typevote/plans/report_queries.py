@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from typevote.operators import approx, reports, shape
 from typevote.operators.graph import graph_types
-from typevote.operators.inference import score_resources, type_evidence
+from typevote.operators.inference import score_resources
 from typevote.plans import catalog, evaluation
 from typevote.plans.graph_sql import graph_cte
 from typevote.plans.infer import infer_from_statistics, score_all
