@@ -194,6 +194,7 @@ def with_language(documents: DataFrame, model: LanguageModel | None, text: str =
     when there is no model.
     """
     limit_batches(documents)
+
     @F.arrow_udf("struct<lang:string,score:double>")
     def predicted(column: pa.Array) -> pa.Array:
         names, scores = [UNKNOWN] * len(column), [0.0] * len(column)

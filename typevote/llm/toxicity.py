@@ -203,6 +203,7 @@ def with_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
 def with_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add ``score``, from 0 to 1, in place of a column of this name; a null text scores as an empty one."""
     limit_batches(documents)
+
     @F.arrow_udf("double")
     def scored(column: pa.Array) -> pa.Array:
         return _in_groups(model.scores, column)
