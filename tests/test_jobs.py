@@ -69,17 +69,46 @@ def test_upsert_replaces_covered_datasets_only(spark, workdir):
     assert second == {row for row in first if row[0] == "en"}
 
 
-def test_incremental_counts_equal_one_pass(spark, workdir):
+def test_deliveries_equal_one_pass(spark, workdir):
     edges, types = per_dataset_graph(spark)
-    first = F.substring(F.md5("subject"), 1, 1).isin(*"01234567")
-    old, new = os.path.join(workdir, "c1"), os.path.join(workdir, "c2")
-    incremental.start(edges.where(first), types, old)
-    incremental.update(spark, edges.where(~first), old, new)
-    got = {(r.dataset, r.predicate, r.outin): r.weight for r in incremental.derived(spark, new)["weights"].collect()}
+    counts, table = os.path.join(workdir, "counts"), os.path.join(workdir, "table")
+    part = F.pmod(F.xxhash64("resource"), F.lit(3))
+    edge_part = F.pmod(F.xxhash64("subject"), F.lit(3))
+    for number in range(3):
+        # The last delivery is stored twice, as after a failure.
+        for _ in range(1 + number // 2):
+            jobs.infer_delivery(edges.where(edge_part == number), types.where(part == number), counts, table, number)
     full = build_statistics(edges, types, ("dataset",))
-    want = {(r.dataset, r.predicate, r.outin): r.weight for r in full.weights.collect()}
-    assert got.keys() == want.keys()
-    assert all(math.isclose(got[k], want[k], abs_tol=1e-12) for k in want)
+    weights = {(r.dataset, r.predicate, r.outin): r.weight for r in full.weights.collect()}
+    got = {(r.dataset, r.predicate, r.outin): r.weight
+           for r in incremental.stored_statistics(spark, counts, stage=False).weights.collect()}
+    assert got.keys() == weights.keys()
+    assert all(math.isclose(got[k], weights[k], abs_tol=1e-12) for k in weights)
+    accepted = {(r.dataset, r.resource, r.type) for r in infer_per_dataset(edges, types).where("accepted").collect()}
+    assert accepted and accepted == {(r.dataset, r.resource, r.type) for r in jobs.read_accepted_table(spark, table).collect()}
+
+
+def test_a_delivery_withdraws_types(spark, workdir):
+    edges, types = per_dataset_graph(spark)
+    counts, table = os.path.join(workdir, "counts"), os.path.join(workdir, "table")
+    jobs.infer_delivery(edges, types, counts, table, 1)
+    before = {(r.dataset, r.resource) for r in jobs.read_accepted_table(spark, table).collect()}
+    now_typed = min(r for r in before if r[0] == "en")
+    # Made up: the resource gets its first assertion.
+    jobs.infer_delivery(edges.limit(0), spark.createDataFrame([(*now_typed, "T")], types.schema), counts, table, 2)
+    after = {(r.dataset, r.resource) for r in jobs.read_accepted_table(spark, table).collect()}
+    assert now_typed not in after and {r for r in before if r[0] == "de"} == {r for r in after if r[0] == "de"}
+
+
+def test_complete_types_tell_their_origin(spark, workdir):
+    edges, types = per_dataset_graph(spark)
+    rows = jobs.publish_complete_types(edges, types.unionByName(types), os.path.join(workdir, "out")).collect()
+    asserted = {tuple(r) for r in types.where("type is not null").collect()}
+    assert {(r.dataset, r.resource, r.type) for r in rows if r.origin == "asserted"} == asserted
+    assert {r.score is None for r in rows if r.origin == "asserted"} == {True}
+    assert len(rows) == len({tuple(r)[:3] for r in rows}) > len(asserted)
+    assert sorted(r.value for r in spark.read.text(os.path.join(workdir, "out", "triples")).collect()) == sorted(
+        r.line for r in rows)
 
 
 def test_propagation_first_round_is_plain_inference(spark):

@@ -82,3 +82,19 @@ def test_type_counts_and_refresh(spark, workdir):
     assert got == {("en", f"{R}T"): 3}
     accepted = {(r.resource, r.type) for r in ingest.read_accepted(spark, table).collect()}
     assert accepted == {(f"{R}u", f"{R}T")}
+
+
+def test_arriving_edges_are_scored_by_a_stored_model(spark, workdir):
+    source, table, model, ckpt = (os.path.join(workdir, n) for n in ("src", "sums", "model", "ckpt"))
+    edges = spark.createDataFrame([("en", f"{R}s{i}", P, f"{R}o") for i in range(4)],
+                                  "dataset string, subject string, predicate string, object string")
+    types = spark.createDataFrame([("en", f"{R}s{i}", "T") for i in range(3)], "dataset string, resource string, type string")
+    ingest.store_vote_model(edges, types, model)
+    # Three of four subjects are a T, which is 0.75 for each new subject, whatever its number of edges.
+    drop_batch(source, "b0", [(1, "en", f"<{R}new> <{P}> <{R}o> ."), (2, "en", f"<{R}s1> <{P}> <{R}o> .")])
+    ingest.score_arrivals(spark, source, model, table, ckpt).awaitTermination()
+    drop_batch(source, "b1", [(3, "en", f"<{R}new> <{P}> <{R}x> ."), (4, "de", f"<{R}new> <{P}> <{R}o> ."),
+                              (5, "en", f"<{R}late> <{P}> <{R}o> ."), (6, "en", f"<{R}other> <{P}2> <{R}o> .")])
+    ingest.score_arrivals(spark, source, model, table, ckpt).awaitTermination()
+    found = sorted(map(tuple, ingest.read_arrival_scores(spark, table, model).collect()))
+    assert found == [("en", f"{R}late", "T", 0.75), ("en", f"{R}new", "T", 0.75)]

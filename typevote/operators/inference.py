@@ -86,22 +86,32 @@ def prune_model(model: DataFrame, by, min_score: float) -> DataFrame:
     return model.withColumn("_top", top).where(passes("_top", min_score)).drop("_top")
 
 
-def score_types(evidence: DataFrame, min_score: float = MIN_SCORE, by=()) -> DataFrame:
-    """Per (resource, type): the weighted mean of its votes, kept at ``min_score`` or more.
+def vote_sums(evidence: DataFrame, by=()) -> DataFrame:
+    """Per (resource, type): the sums ``votes`` and ``weights`` whose ratio is the score.
 
-    Votes with a ``typed`` flag give scores with an ``untyped`` one.
+    Both add up over parts of the graph. A ``typed`` flag of the votes is kept.
     """
     flag = ["typed"] if "typed" in evidence.columns else []
     vote_weight = F.col("tf") * F.col("weight")
-    sums = (evidence.groupBy(*cols(by, "resource", "type"))
-            .agg(F.sum(vote_weight * F.col("percentage")).alias("_num"), F.sum(vote_weight).alias("_den"),
+    return (evidence.groupBy(*cols(by, "resource", "type"))
+            .agg(F.sum(vote_weight * F.col("percentage")).alias("votes"), F.sum(vote_weight).alias("weights"),
                  *[F.first(c).alias(c) for c in flag]))
-    return (sums.where(F.col("_den") != 0)
-            .select(*cols(by, "resource", "type"), (F.col("_num") / F.col("_den")).alias("score"),
+
+
+def mean_votes(sums: DataFrame, min_score: float = MIN_SCORE, by=()) -> DataFrame:
+    """Scores from :func:`vote_sums`, kept at ``min_score`` or more; a ``typed`` flag gives an ``untyped`` one."""
+    flag = ["typed"] if "typed" in sums.columns else []
+    return (sums.where(F.col("weights") != 0)
+            .select(*cols(by, "resource", "type"), (F.col("votes") / F.col("weights")).alias("score"),
                     *[(~F.col(c)).alias("untyped") for c in flag])
             .where(passes("score", min_score)))
 
 
+def score_types(evidence: DataFrame, min_score: float = MIN_SCORE, by=()) -> DataFrame:
+    """Per (resource, type): the weighted mean of its votes, kept at ``min_score`` or more."""
+    return mean_votes(vote_sums(evidence, by), min_score, by)
+
+
 def score_resources(stats: Statistics, targets: DataFrame | None = None, min_score: float = MIN_SCORE,
                     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS, flagged: bool = False) -> DataFrame:
     """Votes and scores in one step, with types that cannot pass pruned first."""

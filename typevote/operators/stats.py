@@ -18,7 +18,7 @@ small vote model, so every later use reads them instead of recomputing them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,25 +83,29 @@ def type_priors(counts: DataFrame, resources: DataFrame, by: By = ()) -> DataFra
 
 def predicate_totals(tf: DataFrame, by: By = ()) -> DataFrame:
     """Per (predicate, outin): the number of edges with that predicate."""
-    return tf.groupBy(*cols(by, "predicate", "outin")).agg(F.sum("tf").alias("_edges"))
+    return tf.groupBy(*cols(by, "predicate", "outin")).agg(F.sum("tf").alias("edges"))
 
 
-def type_distribution(tf: DataFrame, multiplicities: DataFrame, by: By = (),
-                      totals: DataFrame | None = None) -> DataFrame:
+def type_pairs(tf: DataFrame, multiplicities: DataFrame, by: By = ()) -> DataFrame:
+    """Per (type, predicate, outin) seen together: ``pairs``, the (edge, assertion) pairs.
+
+    They are counted as sum(tf x m), which equals joining every edge with every
+    assertion. The sum is additive in both tables, so parts may be counted apart.
+    """
+    return (tf.join(multiplicities, cols(by, "resource"))
+            .groupBy(*cols(by, "type", "predicate", "outin"))
+            .agg(F.sum(F.col("tf") * F.col("m")).alias("pairs")))
+
+
+def type_distribution(pairs: DataFrame, totals: DataFrame, by: By = ()) -> DataFrame:
     """Per (type, predicate, outin) seen together: ``percentage`` of the predicate's edges.
 
-    ``multiplicities`` comes from :func:`type_multiplicities`. Pairs are counted
-    as sum(tf x m), which equals joining every edge with every assertion.
-    ``totals`` (from :func:`predicate_totals`) defaults to the totals of ``tf``;
-    pass it when ``tf`` holds only the rows of typed resources.
+    ``pairs`` comes from :func:`type_pairs`; ``totals`` from :func:`predicate_totals`,
+    over all resources, typed or not.
     """
-    pairs = (tf.join(multiplicities, cols(by, "resource"))
-             .groupBy(*cols(by, "type", "predicate", "outin"))
-             .agg(F.sum(F.col("tf") * F.col("m")).alias("_pairs")))
-    totals = predicate_totals(tf, by) if totals is None else totals
     return (pairs.join(totals, cols(by, "predicate", "outin"))
             .select(*cols(by, "type", "predicate", "outin"),
-                    (F.col("_pairs") / F.col("_edges")).alias("percentage")))
+                    (F.col("pairs") / F.col("edges")).alias("percentage")))
 
 
 def predicate_weights(distribution: DataFrame, priors: DataFrame, by: By = ()) -> DataFrame:
@@ -181,7 +185,20 @@ def flag_typed(tf: DataFrame, multiplicities: DataFrame, by: By = ()) -> DataFra
 
 def build_statistics(edges: DataFrame, types: DataFrame, by: By = (), stage: bool = True, stage_model: bool = True,
                      frequencies: DataFrame | None = None) -> Statistics:
-    """Compute all statistics from E and T.
+    """Compute all statistics from E and T; see :func:`statistics_from_counts`.
+
+    ``frequencies`` are those of the same edges, when known from before.
+    """
+    by = tuple(by)
+    if frequencies is None:
+        frequencies = predicate_frequencies(edges, "both", by)
+    stats = statistics_from_counts(frequencies, type_multiplicities(types, by), by, stage=stage, stage_model=stage_model)
+    return replace(stats, edges=edges, types=types)
+
+
+def statistics_from_counts(frequencies: DataFrame, multiplicities: DataFrame, by: By = (),
+                           pairs: DataFrame | None = None, stage: bool = True, stage_model: bool = True) -> Statistics:
+    """All statistics from the edge counts of resources and the row counts of assertions.
 
     ``tf`` carries a ``typed`` flag from one join with the typed resources, so
     the untyped set U and the votes of untyped resources are filters, not anti
@@ -189,10 +206,9 @@ def build_statistics(edges: DataFrame, types: DataFrame, by: By = (), stage: boo
     flagged ``tf`` and the model are written under the checkpoint folder once
     and every later use reads them; without it everything stays one lazy plan.
     Callers that need no votes turn ``stage_model`` off, so that no model is computed.
-    ``frequencies`` are those of the same edges, when known from before.
+    ``pairs`` are the :func:`type_pairs` of both tables, when known from before.
     """
     by = tuple(by)
-    multiplicities = type_multiplicities(types, by)
     if stage:
         multiplicities = stage_table(multiplicities, "type-multiplicities")
     # Clustered explicitly: when the typed side is small Spark broadcasts it and
@@ -200,8 +216,6 @@ def build_statistics(edges: DataFrame, types: DataFrame, by: By = (), stage: boo
     # keeps a resource's rows contiguous, so a split of a large staged file cuts
     # at most one resource.
     resource_key = cols(by, "resource")
-    if frequencies is None:
-        frequencies = predicate_frequencies(edges, "both", by)
     tf = (flag_typed(frequencies.repartition(*resource_key), multiplicities, by)
           .sortWithinPartitions(*resource_key))
     if stage:
@@ -210,11 +224,13 @@ def build_statistics(edges: DataFrame, types: DataFrame, by: By = (), stage: boo
               .agg(F.sum("m").alias("type_count")))
     resources = resource_set(tf, by)
     priors = type_priors(counts, resources, by)
-    distribution = type_distribution(tf.where(F.col("typed")), multiplicities, by, totals=predicate_totals(tf, by))
+    if pairs is None:
+        pairs = type_pairs(tf.where(F.col("typed")), multiplicities, by)
+    distribution = type_distribution(pairs, predicate_totals(tf, by), by)
     weights = predicate_weights(distribution, priors, by)
     model = distribution.join(weights, cols(by, "predicate", "outin"))
     if stage and stage_model:
         model = stage_table(model, "model")
     untyped = tf.where(~F.col("typed")).select(*cols(by, "resource")).distinct()
     return Statistics(by=by, tf=tf, resources=resources, type_counts=counts, priors=priors,
-                      model=model, untyped=untyped, edges=edges, types=types)
+                      model=model, untyped=untyped)

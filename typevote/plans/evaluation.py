@@ -1,9 +1,7 @@
 """How good are the inferred types? Hold-out labels, threshold choice, cross-validation.
 
-Cross-validation runs all five folds in one job: the graph is keyed by a
-``fold`` column (edges repeated once per fold, assertions kept in every fold
-but their own), and the inference runs with ``by=("fold",)``, so no statistic
-crosses folds and no driver loop runs five jobs.
+Cross-validation runs all five folds in one job. Counts add up over folds, so what
+a fold's model is built from is the total without the fold's own share.
 """
 
 from __future__ import annotations
@@ -11,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from typevote.operators.inference import accept_types, join_votes, prune_model, score_types
 from typevote.operators.reports import score_level
-from typevote.operators.stats import build_statistics
-from typevote.plans.infer import infer_from_statistics
+from typevote.operators.stats import (predicate_frequencies, predicate_totals, predicate_weights, resource_set,
+                                      type_distribution, type_multiplicities, type_pairs)
+from typevote.sources.store import stage_table
 
 DS = "dataset"
 
@@ -71,22 +71,44 @@ def fold_of(resource: Column, folds: int = 5) -> Column:
     return (F.conv(F.substring(F.md5(resource), 1, 1), 16, 10).cast("int") % folds).cast("int")
 
 
+def _without_own(counts: DataFrame, keys: list[str], value: str, folds: int) -> DataFrame:
+    """Counts by fold and ``keys`` turned into what is left without each fold's own, where anything is."""
+    every = F.explode(F.sequence(F.lit(0), F.lit(folds - 1))).alias("fold")
+    total = counts.groupBy(*keys).agg(F.sum(value).alias("_all")).select(every, *keys, "_all")
+    rest = F.col("_all") - F.coalesce(value, F.lit(0))
+    return total.join(counts, ["fold", *keys], "left").select("fold", *keys, rest.alias(value)).where(F.col(value) > 0)
+
+
 def fold_evaluation(edges: DataFrame, types: DataFrame, folds: int = 5, min_score: float = 0.05,
                     threshold: float = 0.7) -> DataFrame:
-    """Hide the types of one fold of resources at a time and measure what comes back."""
-    fold_ids = F.sequence(F.lit(0), F.lit(folds - 1))
-    fold_edges = edges.select(F.explode(fold_ids).alias("fold"), "subject", "predicate", "object")
-    typed = types.withColumn("_home", fold_of(F.col("resource"), folds))
-    kept = (typed.select(F.explode(fold_ids).alias("fold"), "resource", "type", "_home")
-            .where(F.col("fold") != F.col("_home")).drop("_home"))
-    hidden = typed.select(F.col("_home").alias("fold"), "resource", "type").distinct()
-    stats = build_statistics(fold_edges, kept, by=("fold",))
-    accepted = infer_from_statistics(stats, min_score, threshold)
-    hidden_resources = hidden.select("fold", "resource").distinct()
-    predicted = accepted.join(hidden_resources, ["fold", "resource"], "left_semi")
-    flagged = predicted.join(hidden.withColumn("_hit", F.lit(1)), ["fold", "resource", "type"], "left")
+    """Hide the types of one fold of resources at a time and measure what comes back.
+
+    Edges are counted once. A fold's statistics are the totals without the fold's own
+    share, and each typed resource is scored in its own fold alone.
+    """
+    by, home = ("fold",), fold_of(F.col("resource"), folds)
+    multiplicities = stage_table(type_multiplicities(types).withColumn("fold", home), "type-multiplicities")
+    frequencies = stage_table(predicate_frequencies(edges), "frequencies")
+    resources = resource_set(frequencies).count()
+    hidden_resources = multiplicities.select("fold", "resource").distinct()
+    tf = frequencies.withColumn("fold", home).join(hidden_resources, ["fold", "resource"], "left_semi")
+
+    own = stage_table(type_pairs(tf, multiplicities, by), "fold-pairs")
+    pairs = _without_own(own, ["type", "predicate", "outin"], "pairs", folds)
+    counts = multiplicities.groupBy("fold", "type").agg(F.sum("m").alias("type_count"))
+    priors = _without_own(counts, ["type"], "type_count", folds).select(
+        "fold", "type", F.try_divide(F.col("type_count"), F.lit(resources)).alias("probability"))
+    totals = predicate_totals(frequencies).select(
+        F.explode(F.sequence(F.lit(0), F.lit(folds - 1))).alias("fold"), "predicate", "outin", "edges")
+    distribution = type_distribution(pairs, totals, by)
+    model = distribution.join(predicate_weights(distribution, priors, by), ["fold", "predicate", "outin"])
+    votes = join_votes(tf, stage_table(prune_model(model, by, min_score), "fold-model"), by)
+    predicted = accept_types(score_types(votes, min_score, by), threshold, by=by)
+
+    flagged = predicted.join(multiplicities.select("fold", "resource", "type", F.lit(1).alias("_hit")),
+                             ["fold", "resource", "type"], "left")
     pc = flagged.groupBy("fold").agg(F.count(F.lit(1)).alias("predicted"), F.count("_hit").alias("correct"))
-    hc = hidden.groupBy("fold").agg(F.count(F.lit(1)).alias("hidden"))
+    hc = multiplicities.groupBy("fold").agg(F.count(F.lit(1)).alias("hidden"))
     grid = edges.sparkSession.range(folds).select(F.col("id").cast("int").alias("fold"))
     out = grid.join(hc, "fold", "left").join(pc, "fold", "left")
     filled = out.select("fold", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
@@ -94,4 +116,3 @@ def fold_evaluation(edges: DataFrame, types: DataFrame, folds: int = 5, min_scor
     return filled.select("fold", "hidden", "predicted", "correct",
                          _ratio("correct", "predicted").alias("precision"),
                          _ratio("correct", "hidden").alias("recall"))
-

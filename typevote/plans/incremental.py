@@ -1,80 +1,71 @@
-"""Statistics that absorb new edges without rereading the old ones.
-
-Only additive counts are stored: ``tf`` per (resource, predicate, outin), edge
-totals per (predicate, outin), (edge, assertion) pair counts per (type,
-predicate, outin), the type multiplicities and the resource set V. A new batch
-of edges adds its own counts; V grows by the batch's new ends. Percentages,
-priors and weights are derived from the counts, which equal those of one pass
-over all edges (assertions are fixed between batches).
+"""Statistics that take in deliveries of edges and assertions without rereading earlier ones.
+
+Only counts are stored, in one folder for each delivery: ``tf`` per (resource,
+predicate, outin), assertions per (resource, type), and (edge, assertion) pairs per (type, predicate, outin). All of them add
+up over deliveries, so percentages, priors and weights derived from the sums
+equal those of one pass over all rows, however the rows were split. A new
+assertion for an old resource adds pairs with its stored ``tf``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from typevote.operators.graph import cols, graph_edges, graph_types
-from typevote.operators.stats import (predicate_frequencies, predicate_totals, predicate_weights, resource_set,
-                                      type_multiplicities, type_priors)
-from typevote.sources.store import load_tables, save_tables
+from typevote.operators.graph import By, cols, graph_edges, graph_types
+from typevote.operators.stats import (Statistics, predicate_frequencies, statistics_from_counts, type_multiplicities,
+                                      type_pairs)
 
+#: Key columns, with their types, and the count of each stored table.
 COUNT_TABLES = {
-    "tf": "resource string, predicate string, tf bigint, outin int",
-    "totals": "predicate string, outin int, edges bigint",
-    "pairs": "type string, predicate string, outin int, pairs bigint",
-    "multiplicities": "resource string, type string, m bigint",
-    "resources": "resource string",
+    "tf": ("resource string, predicate string, outin int", "tf"),
+    "multiplicities": ("resource string, type string", "m"),
+    "pairs": ("type string, predicate string, outin int", "pairs"),
 }
 
 
-def batch_counts(edges: DataFrame, multiplicities: DataFrame, by: Sequence[str]) -> dict[str, DataFrame]:
-    by = tuple(by)
-    tf = predicate_frequencies(edges, "both", by)
-    pairs = (tf.join(multiplicities, cols(by, "resource"))
-             .groupBy(*cols(by, "type", "predicate", "outin")).agg(F.sum(F.col("tf") * F.col("m")).alias("pairs")))
-    return {"tf": tf, "totals": predicate_totals(tf, by).withColumnRenamed("_edges", "edges"),
-            "pairs": pairs, "resources": resource_set(tf, by)}
-
-
-def _add(old: DataFrame, new: DataFrame, keys: list[str], value: str) -> DataFrame:
-    return old.unionByName(new).groupBy(*keys).agg(F.sum(value).alias(value))
-
-
-def start(edges: DataFrame, types: DataFrame, path: str, by: Sequence[str] = ("dataset",)) -> None:
-    """Store the counts of a first batch of edges together with all assertions."""
-    by = tuple(by)
-    multiplicities = type_multiplicities(graph_types(types, by), by)
-    counts = batch_counts(graph_edges(edges, by), multiplicities, by)
-    counts["multiplicities"] = multiplicities
-    save_tables(counts, path)
-
-
-def update(spark: SparkSession, edges: DataFrame, old_path: str, new_path: str,
-           by: Sequence[str] = ("dataset",)) -> None:
-    """Add a batch of edges to the counts at ``old_path``; write the result to ``new_path``."""
-    by = tuple(by)
-    old = load_tables(spark, old_path, COUNT_TABLES, by)
-    batch = batch_counts(graph_edges(edges, by), old["multiplicities"], by)
-    merged = {
-        "tf": _add(old["tf"], batch["tf"], cols(by, "resource", "predicate", "outin"), "tf"),
-        "totals": _add(old["totals"], batch["totals"], cols(by, "predicate", "outin"), "edges"),
-        "pairs": _add(old["pairs"], batch["pairs"], cols(by, "type", "predicate", "outin"), "pairs"),
-        "multiplicities": old["multiplicities"],
-        "resources": old["resources"].unionByName(batch["resources"]).distinct(),
-    }
-    save_tables(merged, new_path)
-
-
-def derived(spark: SparkSession, path: str, by: Sequence[str] = ("dataset",)) -> dict[str, DataFrame]:
-    """Priors, distribution and weights from stored counts."""
-    by = tuple(by)
-    t = load_tables(spark, path, COUNT_TABLES, by)
-    counts = t["multiplicities"].groupBy(*cols(by, "type")).agg(F.sum("m").alias("type_count"))
-    priors = type_priors(counts, t["resources"], by)
-    distribution = (t["pairs"].join(t["totals"], cols(by, "predicate", "outin"))
-                    .select(*cols(by, "type", "predicate", "outin"),
-                            (F.col("pairs") / F.col("edges")).alias("percentage")))
-    return {"tf": t["tf"], "priors": priors, "distribution": distribution,
-            "weights": predicate_weights(distribution, priors, by)}
+def _stored(spark: SparkSession, path: str, table: str, by: By) -> DataFrame:
+    """The rows of all deliveries, which ``delivery`` tells apart."""
+    keys, value = COUNT_TABLES[table]
+    first = "".join(f"{c} string, " for c in by)
+    return spark.read.schema(f"{first}{keys}, {value} bigint, delivery bigint").parquet(f"{path.rstrip('/')}/{table}")
+
+
+def add_delivery(edges: DataFrame, types: DataFrame, path: str, delivery: int, by: By = ("dataset",)) -> None:
+    """Store the counts of a delivery; either table may be empty.
+
+    Deliveries are numbered upwards. Storing the last one again replaces it, so a
+    failed attempt can be repeated.
+    """
+    spark, by = edges.sparkSession, tuple(by)
+
+    def write(df: DataFrame, table: str) -> None:
+        df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{table}/delivery={delivery}")
+
+    write(predicate_frequencies(graph_edges(edges, by), "both", by), "tf")
+    write(type_multiplicities(graph_types(types, by), by), "multiplicities")
+    tf, multiplicities = _stored(spark, path, "tf", by), _stored(spark, path, "multiplicities", by)
+    this, earlier = F.col("delivery") == delivery, F.col("delivery") < delivery
+    pairs = type_pairs(tf.where(this).drop("delivery"), multiplicities.where(this | earlier).drop("delivery"), by)
+    late = type_pairs(tf.where(earlier).drop("delivery"), multiplicities.where(this).drop("delivery"), by)
+    write(pairs.unionByName(late), "pairs")
+
+
+def touched_datasets(spark: SparkSession, path: str, delivery: int) -> list[str]:
+    """The datasets that a stored delivery has edges or assertions of; one short string for each."""
+    found = [_stored(spark, path, table, ("dataset",)).where(F.col("delivery") == delivery).select("dataset")
+             for table in ("tf", "multiplicities")]
+    return sorted(r[0] for r in found[0].union(found[1]).distinct().collect())
+
+
+def stored_statistics(spark: SparkSession, path: str, by: By = ("dataset",), datasets: list[str] | None = None,
+                      stage: bool = True) -> Statistics:
+    """Statistics over all deliveries stored at ``path``, or over those rows that belong to ``datasets``."""
+    sums = {}
+    for table, (_, value) in COUNT_TABLES.items():
+        rows = _stored(spark, path, table, by).drop("delivery")
+        if datasets is not None:
+            rows = rows.where(F.col("dataset").isin(datasets))
+        sums[table] = rows.groupBy(*[c for c in rows.columns if c != value]).agg(F.sum(value).alias(value))
+    frequencies = sums["tf"].select(*cols(by, "resource", "predicate", "tf", "outin"))
+    return statistics_from_counts(frequencies, sums["multiplicities"], by, pairs=sums["pairs"], stage=stage)

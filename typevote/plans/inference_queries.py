@@ -46,7 +46,7 @@ def predicate_tf_in(spark: SparkSession, folder: str) -> DataFrame:
 def _distribution(spark: SparkSession, folder: str, direction: str) -> DataFrame:
     tf = stats.predicate_frequencies(catalog.edges(spark, folder), direction)
     multiplicities = stats.type_multiplicities(catalog.types(spark, folder))
-    return stats.type_distribution(tf, multiplicities)
+    return stats.type_distribution(stats.type_pairs(tf, multiplicities), stats.predicate_totals(tf))
 
 
 def type_distribution_out(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from typevote.operators.stats import Statistics
 from typevote.plans import catalog, jobs
 from typevote.plans.graph_sql import graph_cte
 from typevote.plans.inference_queries import graph_statistics
+from typevote.plans.ingest_queries import triple_line_sql
 from typevote.session import scratch_path
 from typevote.sources.store import load_tables, save_statistics
 
@@ -44,6 +45,12 @@ def infer_all_datasets_job(spark: SparkSession, folder: str) -> DataFrame:
                                    scratch_path(spark, "triples"))
 
 
+def complete_types_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dataset's asserted and inferred types, as a table and as triples."""
+    return jobs.publish_complete_types(catalog.table(spark, folder, "edge_rows"),
+                                       catalog.table(spark, folder, "type_rows"), scratch_path(spark, "complete-types"))
+
+
 def iterative_type_propagation(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.iterative_type_propagation(catalog.table(spark, folder, "edge_rows"),
                                            catalog.table(spark, folder, "type_rows"))
@@ -63,10 +70,10 @@ SELECT S.dataset, S.resource, S.type, S.score,
        EXISTS (SELECT 1 FROM U WHERE U.dataset = S.dataset AND U.resource = S.resource) AS untyped
 FROM SCORES_ALL S"""
 
-INFER_ALL_DATASETS_JOB_SQL = graph_cte(per_dataset=True) + """
-SELECT dataset, '<' || replace(replace(replace(replace(resource, '<', '\\u003C'), '>', '\\u003E'), '"', '\\u0022'),
-                        ' ', '\\u0020')
-       || '> <http://www.w3.org/1999/02/22-rdf-syntax-ns#type> <'
-       || replace(replace(replace(replace(type, '<', '\\u003C'), '>', '\\u003E'), '"', '\\u0022'), ' ', '\\u0020')
-       || '> .' AS line
-FROM SCORES_U WHERE round(score, 9) >= 0.7"""
+INFER_ALL_DATASETS_JOB_SQL = graph_cte(per_dataset=True) + f"""
+SELECT dataset, {triple_line_sql('resource', 'type')} AS line FROM SCORES_U WHERE round(score, 9) >= 0.7"""
+
+COMPLETE_TYPES_JOB_SQL = graph_cte(per_dataset=True) + f"""
+SELECT dataset, resource, type, origin, score, {triple_line_sql('resource', 'type')} AS line FROM (
+  SELECT DISTINCT dataset, resource, type, 'asserted' AS origin, CAST(NULL AS DOUBLE) AS score FROM T
+  UNION ALL SELECT dataset, resource, type, 'inferred', score FROM SCORES_U WHERE round(score, 9) >= 0.7)"""

@@ -18,6 +18,7 @@ from typevote.operators.graph import cols, graph_edges, graph_types
 from typevote.operators.inference import MIN_SCORE, THRESHOLD, accept_types, score_resources
 from typevote.operators.stats import Statistics, build_statistics, predicate_frequencies
 from typevote.operators.anomalies import score_drift
+from typevote.plans.incremental import add_delivery, stored_statistics, touched_datasets
 from typevote.plans.infer import infer_from_statistics, score_all
 from typevote.sources import sinks
 from typevote.sources.store import (load_statistics, read_latest, read_run, save_statistics, stage_table, staging_scope,
@@ -159,6 +160,44 @@ def upsert_accepted_types(edges: DataFrame, types: DataFrame, table: str, run: i
         write_run(accepted, table, run if run is not None else time.time_ns(), covered)
 
 
+def infer_delivery(edges: DataFrame, types: DataFrame, counts: str, table: str, delivery: int,
+                   min_score: float = MIN_SCORE, threshold: float = THRESHOLD) -> None:
+    """Take in new edges and assertions and bring the stored accepted types up to date.
+
+    ``counts`` is the folder of the stored counts. Earlier rows are not read again. Every
+    dataset that the delivery touches has its rows in ``table`` replaced, so pairs
+    that no longer hold go, and so do those of resources that are typed by now.
+    """
+    spark = edges.sparkSession
+    add_delivery(edges, types, counts, delivery, DS)
+    touched = touched_datasets(spark, counts, delivery)
+    if touched:
+        with staging_scope(spark):
+            stats = stored_statistics(spark, counts, DS, touched)
+            write_run(infer_from_statistics(stats, min_score, threshold), table, delivery, touched)
+
+
+def publish_complete_types(edges: DataFrame, types: DataFrame, out: str, min_score: float = MIN_SCORE,
+                           threshold: float = THRESHOLD) -> DataFrame:
+    """All types of each dataset: the asserted ones, and the accepted ones of untyped resources.
+
+    Writes ``<out>/types`` (``origin`` is ``asserted`` or ``inferred``; only inferred pairs
+    have a score) and ``<out>/triples``, one folder per dataset each. Returns the
+    pairs with their triples, read back.
+    """
+    spark = edges.sparkSession
+    with staging_scope(spark):
+        types = graph_types(types, DS)
+        accepted = infer_from_statistics(build_statistics(graph_edges(edges, DS), types, DS), min_score, threshold)
+        asserted = types.distinct().withColumns({"origin": F.lit("asserted"), "score": F.lit(None).cast("double")})
+        complete = sinks.type_triple_lines(asserted.unionByName(accepted.withColumn("origin", F.lit("inferred"))),
+                                           keep=("dataset", "resource", "type", "origin", "score"))
+        complete.write.mode("overwrite").partitionBy(*DS).parquet(f"{out}/types")
+    stored = spark.read.schema(complete.schema).parquet(f"{out}/types").select(*complete.columns)
+    sinks.write_lines(stored, f"{out}/triples", DS)
+    return stored
+
+
 def store_accepted_run(accepted: DataFrame, table: str, run: int) -> None:
     """Keep a run's accepted ``dataset, resource, type, score`` beside those of earlier runs."""
     # One row for each dataset comes to the driver.

@@ -23,16 +23,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from typevote.operators import extract
 from typevote.operators.graph import graph_edges, graph_types
-from typevote.operators.stats import predicate_frequencies
-from typevote.operators.stats import build_statistics
-from typevote.plans.infer import infer_from_statistics
-from typevote.sources.store import read_latest, staging_scope, write_run
+from typevote.operators.inference import THRESHOLD, join_votes, mean_votes, prune_model, vote_sums
+from typevote.operators.stats import build_statistics, predicate_frequencies
+from typevote.plans.jobs import infer_delivery
+from typevote.sources.store import load_tables, read_latest, save_tables, staging_scope
 
 LINE_SCHEMA = "line_id bigint, dataset string, file string, line string"
-EDGE_SCHEMA = "dataset string, subject string, predicate string, object string, batch bigint"
-TYPE_SCHEMA = "dataset string, resource string, type string, batch bigint"
 ACCEPTED_SCHEMA = "resource string, type string, score double, run bigint, dataset string"
 TERMS = ("subject", "predicate", "object")
+DS = ("dataset",)
+
+#: Columns, besides the dataset, of what :func:`store_vote_model` writes.
+MODEL_TABLES = {"model": "type string, predicate string, outin int, percentage double, weight double",
+                "typed": "resource string"}
 
 
 def line_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -113,36 +116,57 @@ def running_predicate_tf(spark: SparkSession, source: str, table: str, checkpoin
 
 def infer_on_arrival(spark: SparkSession, property_source: str, type_source: str, state: str, table: str,
                      checkpoint: str, available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
-    """After each batch, recompute the accepted types of the datasets it touched.
+    """After each batch, bring the accepted types of the datasets it touched up to date.
 
-    Kept edges and assertions of each batch are appended to ``<state>/edges``
-    and ``<state>/types`` (one folder per batch id, rewritten on replay); the
-    touched datasets are then re-inferred from everything seen so far and their
-    rows in ``table`` replaced.
+    Each batch is a delivery to the counts stored under ``state``, rewritten on
+    replay (see :mod:`typevote.plans.incremental`), so no earlier line is read again.
     """
     lines = (line_stream(spark, property_source, files_per_batch).withColumn("_kind", F.lit("p"))
              .unionByName(line_stream(spark, type_source, files_per_batch).withColumn("_kind", F.lit("t"))))
-    state = state.rstrip("/")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        edges = decoded_edges(batch.where(F.col("_kind") == "p")).drop("line_id")
-        types = decoded_types(batch.where(F.col("_kind") == "t")).drop("line_id")
-        edges.write.mode("overwrite").parquet(f"{state}/edges/batch={batch_id}")
-        types.write.mode("overwrite").parquet(f"{state}/types/batch={batch_id}")
-        # One row per dataset: the touched list is bounded by the dataset count.
-        touched = sorted({r[0] for r in batch.select("dataset").distinct().collect()})
-        if not touched:
-            return
-        seen_edges = session.read.schema(EDGE_SCHEMA).parquet(f"{state}/edges").where(F.col("dataset").isin(touched))
-        seen_types = session.read.schema(TYPE_SCHEMA).parquet(f"{state}/types").where(F.col("dataset").isin(touched))
-        by = ("dataset",)
-        with staging_scope(session):
-            stats = build_statistics(graph_edges(seen_edges, by), graph_types(seen_types, by), by)
-            write_run(infer_from_statistics(stats), table, batch_id, touched)
+        edges = decoded_edges(batch.where(F.col("_kind") == "p"))
+        types = decoded_types(batch.where(F.col("_kind") == "t"))
+        infer_delivery(edges, types, state, table, batch_id)
 
     return _start(lines, checkpoint, available_now, mode="append", foreach_batch=refresh)
 
 
 def read_accepted(spark: SparkSession, table: str) -> DataFrame:
     return read_latest(spark, table, schema=ACCEPTED_SCHEMA).select("dataset", "resource", "type", "score")
+
+
+def store_vote_model(edges: DataFrame, types: DataFrame, path: str, threshold: float = THRESHOLD) -> None:
+    """Store what :func:`score_arrivals` needs of each dataset: its vote model and its typed resources.
+
+    Types whose share is below ``threshold`` at every predicate end can never reach it and are left out.
+    """
+    with staging_scope(edges.sparkSession):
+        types = graph_types(types, DS)
+        stats = build_statistics(graph_edges(edges, DS), types, DS)
+        save_tables({"model": prune_model(stats.model, DS, threshold),
+                     "typed": types.select("dataset", "resource").distinct()}, path)
+
+
+def score_arrivals(spark: SparkSession, source: str, model: str, table: str, checkpoint: str,
+                   available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+    """Let the edges of arriving property lines vote by a stored model, which never changes.
+
+    Votes are summed for each batch, in a folder named by batch id and rewritten on
+    replay; the sums of all batches add up to the scores (see :func:`read_arrival_scores`).
+    """
+    votes = load_tables(spark, model, MODEL_TABLES, DS)["model"]
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        tf = predicate_frequencies(decoded_edges(batch), "both", DS)
+        _write_updates(table)(vote_sums(join_votes(tf, votes, DS), DS), batch_id)
+
+    return _start(line_stream(spark, source, files_per_batch), checkpoint, available_now, mode="append", foreach_batch=add)
+
+
+def read_arrival_scores(spark: SparkSession, table: str, model: str, threshold: float = THRESHOLD) -> DataFrame:
+    """``dataset, resource, type, score`` of the resources that arrived, are untyped in the model and pass ``threshold``."""
+    sums = spark.read.schema("dataset string, resource string, type string, votes double, weights double").parquet(table)
+    sums = sums.groupBy("dataset", "resource", "type").agg(F.sum("votes").alias("votes"), F.sum("weights").alias("weights"))
+    typed = load_tables(spark, model, MODEL_TABLES, DS)["typed"]
+    return mean_votes(sums, threshold, DS).join(typed, ["dataset", "resource"], "left_anti")
