@@ -81,6 +81,15 @@ def test_benchmark_passages(spark):
     assert contamination.benchmark_overlaps(docs.limit(0), items).count() == 0
 
 
+def test_benchmark_items_without_an_id_of_their_own(spark):
+    texts = [prose(i, 30) for i in range(20, 24)]
+    docs = documents(spark, [(i, prose(i, 40) + " " + t, "en", "a") for i, t in enumerate(texts)])
+    items = spark.createDataFrame(list(zip([None, None, 5, 5], texts)), "item_id long, text string")
+    found = contamination.benchmark_overlaps(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id or 0) for r in found) == [(0, 0), (1, 0), (2, 5), (3, 5)]
+    assert contamination.without_benchmark(docs, items).count() == 0
+
+
 def test_licence_notices(spark):
     mit = licences.NOTICES[1][1]
     rows = [(1, prose(1, 300) + "\nReleased under the MIT License.\n" + prose(2, 90)), (2, prose(3, 70) + " " + mit.upper()),

@@ -28,9 +28,14 @@ def _total(values: Column) -> Column:
 
 
 def _passages(documents: DataFrame, benchmark: DataFrame, min_words: int, similarity: float) -> DataFrame:
-    """``rank, digest, doc_id, item_id, at, n_words, n_equal`` of every alignment with a common passage."""
-    items = benchmark.select("item_id", word_hashes(F.lower("text")).alias("words")).where(F.size("words") > 0)
-    seeds = _seeds(items, ["item_id"]).select("seed", "item_id", F.col("at").alias("item_at")).distinct()
+    """``rank, digest, doc_id, item, item_id, at, n_words, n_equal`` of every alignment with a common passage.
+
+    ``item`` tells items apart by id and text, as ids may be missing or stand for several texts.
+    """
+    key = F.xxhash64(F.col("item_id").isNull(), "item_id", "text").alias("item")
+    items = benchmark.select(key, "item_id", word_hashes(F.lower("text")).alias("words")).where(F.size("words") > 0)
+    items = items.dropDuplicates(["item"])
+    seeds = _seeds(items, ["item"]).select("seed", "item", F.col("at").alias("item_at")).distinct()
     texts = packed_rows(documents.select("doc_id", "text"))
     words = texts.select("rank", "digest", word_hashes(F.lower("row.text")).alias("words"))
     found, count = _seeds(words, ["rank", "digest"]), seeds.count()
@@ -38,24 +43,24 @@ def _passages(documents: DataFrame, benchmark: DataFrame, min_words: int, simila
         hits = found.join(F.broadcast(seeds), "seed")
     else:
         hits = sliced_broadcast_join(found, seeds, ["seed"], "seed", count, DEFAULT_MAX_BROADCAST_ROWS)
-    hits = hits.select("rank", "digest", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+    hits = hits.select("rank", "digest", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
     hits = stage_table(hits.groupBy("rank", "digest").agg(
-        F.collect_list(F.struct("item_id", "shift")).alias("hits")), "benchmark-hits")
+        F.collect_list(F.struct("item", "shift")).alias("hits")), "benchmark-hits")
 
     pairs = join_dimension(texts, hits, ["rank", "digest"]).dropDuplicates(["rank", "digest"]).select(
         "rank", "digest", "row.doc_id", word_hashes(F.lower("row.text")).alias("words"), "hits")
     pairs = pairs.select(*KEYS, "words", F.explode("hits").alias("hit")).select(*KEYS, "words", "hit.*")
-    pairs = join_dimension(pairs, items.withColumnRenamed("words", "item").dropDuplicates(["item_id"]), ["item_id"])
+    pairs = join_dimension(pairs, items.withColumnRenamed("words", "asked"), ["item"])
     start = F.greatest(F.lit(0), F.col("shift"))
-    stop = F.least(F.size("words"), F.col("shift") + F.size("item"))
-    pairs = pairs.select(*KEYS, "item_id", start.alias("start"), F.least(F.lit(min_words), F.size("item")).alias("need"), F.transform(
-        F.sequence(start, stop - 1), lambda i: (F.get("words", i) == F.get("item", i - F.col("shift"))).cast("int")).alias("equal"))
+    stop = F.least(F.size("words"), F.col("shift") + F.size("asked"))
+    pairs = pairs.select(*KEYS, "item", "item_id", start.alias("start"), F.least(F.lit(min_words), F.size("asked")).alias("need"), F.transform(
+        F.sequence(start, stop - 1), lambda i: (F.get("words", i) == F.get("asked", i - F.col("shift"))).cast("int")).alias("equal"))
     pairs = pairs.where(F.size("equal") >= F.col("need"))
     good = F.filter(F.sequence(F.lit(1), F.size("equal") - F.col("need") + 1),
                     lambda i: _total(F.slice("equal", i, F.col("need"))) >= F.ceil(F.col("need") * F.lit(similarity)))
     pairs = pairs.withColumn("good", good).where(F.size("good") > 0)
     first, last = F.array_min("good"), F.array_max("good") + F.col("need") - 1
-    return pairs.select(*KEYS, "item_id", (F.col("start") + first - 1).alias("at"), (last - first + 1).alias("n_words"),
+    return pairs.select(*KEYS, "item", "item_id", (F.col("start") + first - 1).alias("at"), (last - first + 1).alias("n_words"),
                          _total(F.slice("equal", first, last - first + 1)).alias("n_equal"))
 
 
@@ -72,11 +77,12 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, min_words: in
 
     The benchmark's seeds are broadcast, in slices when they are many. Documents with
     a common seed are read again for the comparison. Rows with a null text or an
-    empty benchmark give nothing; repeated document rows give their result once.
+    empty benchmark give nothing; repeated rows give their result once. Items may lack
+    an id, and several texts under one id are items of their own.
     """
     pairs = _passages(documents, benchmark, min_words, similarity)
     best = F.max(F.struct("n_equal", (-F.col("at")).alias("before"), "n_words")).alias("best")
-    return pairs.groupBy("doc_id", "item_id").agg(best).select(
+    return pairs.groupBy("doc_id", "item", "item_id").agg(best).select(
         "doc_id", "item_id", (-F.col("best.before")).alias("at"), "best.n_words", "best.n_equal")
 
 
