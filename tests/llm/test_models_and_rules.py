@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import pytest
 
 from llm.corpus import documents, odd_rows, prose
@@ -81,6 +83,13 @@ def test_benchmark_passages(spark):
     assert contamination.benchmark_overlaps(docs.limit(0), items).count() == 0
 
 
+@pytest.mark.parametrize("words", range(8, 16))
+def test_any_allowed_substitutions_leave_a_seed(words):
+    masks = [[i for i, c in enumerate(mask) if c == "1"] for mask in contamination.MASKS]
+    places = [{at + i for i in mask} for mask in masks for at in range(words - max(mask))]
+    assert all(any(place.isdisjoint(changed) for place in places) for changed in combinations(range(words), words // 5))
+
+
 def test_benchmark_items_without_an_id_of_their_own(spark):
     texts = [prose(i, 30) for i in range(20, 24)]
     docs = documents(spark, [(i, prose(i, 40) + " " + t, "en", "a") for i, t in enumerate(texts)])

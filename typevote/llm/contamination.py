@@ -10,8 +10,9 @@ from typevote.llm.tokens import selected_hashes, word_hashes
 from typevote.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, join_dimension, sliced_broadcast_join
 from typevote.sources.store import stage_table
 
-#: Which of 12 consecutive words a seed compares. A substituted word spoils only seeds that look at it.
-MASKS = ("110100110111", "111011001011")
+#: Which of up to 8 consecutive words a seed compares. A substituted word spoils only seeds that look at it.
+#: Any 3 substitutions in 15 words leave a seed whole, and so does any fifth of an item of 8 to 14 words.
+MASKS = ("110111", "11010011", "11100101")
 
 KEYS = ("rank", "digest", "doc_id")
 
@@ -73,7 +74,7 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, min_words: in
     position by position; upper and lower case are equal. For each document and item
     the row tells the alignment with most equal words: where its passage begins in
     the document, how long it is, and how many words are equal. Items with fewer words
-    than a seed spans are too short to tell from common phrases and match nothing.
+    than the longest seed spans are too short to tell from common phrases and match nothing.
 
     The benchmark's seeds are broadcast, in slices when they are many. Documents with
     a common seed are read again for the comparison. Rows with a null text or an
