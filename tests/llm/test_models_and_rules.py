@@ -99,6 +99,16 @@ def test_benchmark_items_without_an_id_of_their_own(spark):
     assert contamination.without_benchmark(docs, items).count() == 0
 
 
+def test_short_benchmark_items(spark):
+    words = prose(30, 7).split()
+    texts = [" ".join(words), f"{prose(31, 20)} {' '.join(words).upper()} {prose(32, 20)}", " ".join(words[:6] + ["other"]),
+             "Why not", "why or not"]
+    docs = documents(spark, [(i, t, "en", "a") for i, t in enumerate(texts)])
+    items = spark.createDataFrame([(1, " ".join(words)), (2, "why not")], "item_id long, text string")
+    found = contamination.benchmark_overlaps(docs, items).collect()
+    assert {(r.doc_id, r.item_id, r.at, r.n_words, r.n_equal) for r in found} == {(0, 1, 0, 7, 7), (1, 1, 20, 7, 7), (3, 2, 0, 2, 2)}
+
+
 def test_licence_notices(spark):
     mit = licences.NOTICES[1][1]
     rows = [(1, prose(1, 300) + "\nReleased under the MIT License.\n" + prose(2, 90)), (2, prose(3, 70) + " " + mit.upper()),

@@ -14,14 +14,26 @@ from typevote.sources.store import stage_table
 #: Any 3 substitutions in 15 words leave a seed whole, and so does any fifth of an item of 8 to 14 words.
 MASKS = ("110111", "11010011", "11100101")
 
+#: Shorter items are looked up whole and unchanged: with another word, a short question is another question.
+LEAST_CHANGED = 8
+
 KEYS = ("rank", "digest", "doc_id")
 
 
-def _seeds(df: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys``, ``at`` and ``seed`` for every mask and position of the array column ``words``."""
-    arrays = [selected_hashes("words", [i for i, c in enumerate(mask) if c == "1"], F.lit(n)) for n, mask in enumerate(MASKS)]
-    both = F.array(*arrays)
-    return df.select(*keys, F.explode(both).alias("seeds")).select(*keys, F.posexplode("seeds").alias("at", "seed"))
+def _masked() -> list[Column]:
+    """For every mask, its seeds at all positions of the array column ``words``."""
+    return [selected_hashes("words", [i for i, c in enumerate(mask) if c == "1"], F.lit(n)) for n, mask in enumerate(MASKS)]
+
+
+def _whole(length: int) -> Column:
+    """Seeds of all runs of so many words."""
+    return selected_hashes("words", range(length), F.lit(-length))
+
+
+def _seeds(df: DataFrame, keys: list[str], arrays: list[Column]) -> DataFrame:
+    """``keys``, ``at`` and ``seed`` for every position of each array of seeds."""
+    seeds = df.select(*keys, F.explode(F.array(*arrays)).alias("seeds"))
+    return seeds.select(*keys, F.posexplode("seeds").alias("at", "seed"))
 
 
 def _total(values: Column) -> Column:
@@ -36,10 +48,15 @@ def _passages(documents: DataFrame, benchmark: DataFrame, min_words: int, simila
     key = F.xxhash64(F.col("item_id").isNull(), "item_id", "text").alias("item")
     items = benchmark.select(key, "item_id", word_hashes(F.lower("text")).alias("words")).where(F.size("words") > 0)
     items = items.dropDuplicates(["item"])
-    seeds = _seeds(items, ["item"]).select("seed", "item", F.col("at").alias("item_at")).distinct()
+    size = F.size("words")
+    lengths = sorted(n for n, in items.where(size < LEAST_CHANGED).select(size).distinct().collect())
+    seeds = _seeds(items.where(size >= LEAST_CHANGED), ["item"], _masked())
+    for n in lengths:
+        seeds = seeds.unionByName(_seeds(items.where(size == n), ["item"], [_whole(n)]))
+    seeds = seeds.select("seed", "item", F.col("at").alias("item_at")).distinct()
     texts = packed_rows(documents.select("doc_id", "text"))
     words = texts.select("rank", "digest", word_hashes(F.lower("row.text")).alias("words"))
-    found, count = _seeds(words, ["rank", "digest"]), seeds.count()
+    found, count = _seeds(words, ["rank", "digest"], _masked() + [_whole(n) for n in lengths]), seeds.count()
     if count <= DEFAULT_MAX_BROADCAST_ROWS:
         hits = found.join(F.broadcast(seeds), "seed")
     else:
@@ -54,11 +71,13 @@ def _passages(documents: DataFrame, benchmark: DataFrame, min_words: int, simila
     pairs = join_dimension(pairs, items.withColumnRenamed("words", "asked"), ["item"])
     start = F.greatest(F.lit(0), F.col("shift"))
     stop = F.least(F.size("words"), F.col("shift") + F.size("asked"))
-    pairs = pairs.select(*KEYS, "item", "item_id", start.alias("start"), F.least(F.lit(min_words), F.size("asked")).alias("need"), F.transform(
+    need = F.least(F.lit(min_words), F.size("asked"))
+    least = F.when(F.size("asked") < LEAST_CHANGED, need).otherwise(F.ceil(need * F.lit(similarity)))
+    pairs = pairs.select(*KEYS, "item", "item_id", start.alias("start"), need.alias("need"), least.alias("least"), F.transform(
         F.sequence(start, stop - 1), lambda i: (F.get("words", i) == F.get("asked", i - F.col("shift"))).cast("int")).alias("equal"))
     pairs = pairs.where(F.size("equal") >= F.col("need"))
     good = F.filter(F.sequence(F.lit(1), F.size("equal") - F.col("need") + 1),
-                    lambda i: _total(F.slice("equal", i, F.col("need"))) >= F.ceil(F.col("need") * F.lit(similarity)))
+                    lambda i: _total(F.slice("equal", i, F.col("need"))) >= F.col("least"))
     pairs = pairs.withColumn("good", good).where(F.size("good") > 0)
     first, last = F.array_min("good"), F.array_max("good") + F.col("need") - 1
     return pairs.select(*KEYS, "item", "item_id", (F.col("start") + first - 1).alias("at"), (last - first + 1).alias("n_words"),
@@ -73,8 +92,8 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, min_words: in
     item) in which at least ``similarity`` of the document's words equal the item's,
     position by position; upper and lower case are equal. For each document and item
     the row tells the alignment with most equal words: where its passage begins in
-    the document, how long it is, and how many words are equal. Items with fewer words
-    than the longest seed spans are too short to tell from common phrases and match nothing.
+    the document, how long it is, and how many words are equal. Items of fewer than
+    ``LEAST_CHANGED`` words count only where all their words stand unchanged.
 
     The benchmark's seeds are broadcast, in slices when they are many. Documents with
     a common seed are read again for the comparison. Rows with a null text or an
