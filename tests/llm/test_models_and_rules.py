@@ -131,6 +131,13 @@ def test_quality_statistics_and_outliers(spark):
     assert quality.judge_quality(documents(spark, [])).count() == 0
 
 
+def test_small_groups_are_judged_by_wider_ones(spark):
+    rows = [(i, prose(i, 60), "en", f"s{i % 20}") for i in range(200)]
+    rows += [(300, prose(300, 60).replace(" ", "$ "), "en", "s1"), (301, prose(301, 60).replace(" ", "$ "), None, "t")]
+    found = {r.doc_id: r.kept for r in quality.judge_quality(documents(spark, rows)).collect()}
+    assert sum(found[i] for i in range(200)) >= 199 and not found[300] and not found[301]
+
+
 def test_targets_stop_at_their_limits(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), ("c", 100), (None, 0)], "source string, source_size long")
     weights = spark.createDataFrame([("a", 5.0), ("b", 2.0), ("c", 1.0), (None, 1.0)], "source string, weight double")

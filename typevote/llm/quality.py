@@ -28,7 +28,7 @@ CORE, ROUNDS = 0.75, 4
 #: chi-squared distribution with four degrees of freedom.
 CHI_MEDIAN, CHI_LIMIT = 3.357, 28.47
 
-#: Groups with fewer texts reject none.
+#: Texts of groups with fewer than these are judged by the next wider group.
 LEAST_TEXTS = 50
 
 
@@ -137,6 +137,23 @@ def robust_distances(table: DataFrame, by: list[str], floors: dict[str, float])
                        (F.col("distance") / F.greatest(F.lit(1.0), F.col("middle") / CHI_MEDIAN)).alias("distance"))
 
 
+def nested_distances(table: DataFrame, by: list[str], floors: dict[str, float]) -> DataFrame:
+    """Add ``distance`` from the bulk of the narrowest group that has ``LEAST_TEXTS`` rows.
+
+    Groups are those of all columns ``by``, then of all but the last, and so on; what
+    is still open then is judged by all rows, however few. See :func:`robust_distances`.
+    """
+    table = table.withColumns({"settled": F.lit(None).cast("double"), "everything": F.lit("")})
+    for size in range(len(by), -1, -1):
+        found = robust_distances(table, by[:size] or ["everything"], floors)
+        enough = (F.col("texts") >= LEAST_TEXTS) | F.lit(size == 0)
+        found = found.withColumn("settled", F.coalesce("settled", F.when(enough, F.col("distance"))))
+        table = stage_table(found.drop("texts", "distance"), "outliers")
+        if table.where("settled is null").isEmpty():
+            break
+    return table.drop("everything").withColumnRenamed("settled", "distance")
+
+
 def judge_quality(documents: DataFrame) -> DataFrame:
     """Statistics of every document, ``base_failed`` and ``kept``.
 
@@ -144,7 +161,8 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     than ``LEAST_WORDS`` words, or with more than ``MOST_REPEATED`` percent of them in
     repeated windows of ``REPEAT_WORDS``. Of the others, those go whose word length,
     symbols, repeated lines and repeated words, on logarithmic scales, lie far outside
-    what is usual for their language and source; see :func:`robust_distances`. A null
+    what is usual for their language and source, or where these have few texts, for their
+    language or for all texts; see :func:`nested_distances`. A null
     language or source is a group like any other; a null text has no words. One row is
     returned for each input row.
     """
@@ -155,7 +173,6 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     vectors = table.where(~failed).withColumns({
         "word_length": F.log(F.col("word_chars") / F.col("n_words")), "lines": F.log1p("n_dup_lines"),
         **{name: F.log1p(10 * F.col(c) / F.col("n_words")) for name, c in share.items()}})
-    judged = robust_distances(vectors, ["lang", "source"], FLOORS)
-    kept = (F.col("distance") <= CHI_LIMIT) | (F.col("texts") < LEAST_TEXTS)
-    judged = judged.withColumn("kept", kept).drop("texts", *FLOORS)
+    judged = nested_distances(vectors, ["lang", "source"], FLOORS)
+    judged = judged.withColumn("kept", F.col("distance") <= CHI_LIMIT).drop(*FLOORS)
     return judged.unionByName(table.where(failed).withColumns({"kept": F.lit(False), "distance": F.lit(None).cast("double")}))
