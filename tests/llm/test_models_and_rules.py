@@ -119,6 +119,20 @@ def test_licence_notices(spark):
     assert licences.licence_notices(docs.limit(0), licences.standard_notices(spark)).count() == 0
 
 
+def test_similar_licences_are_told_apart(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public "
+           "License as published by the Free Software Foundation; either version {} of the License, or any later version. ")
+    bsd = [text for name, text in licences.NOTICES if name.startswith("BSD")]
+    cases = [(gnu.format("", 2), {"GPL-2.0"}), (gnu.format("Affero ", 3), {"AGPL-3.0"}), (gnu.format("Lesser ", 3), {"LGPL-3.0"}),
+             (gnu.format("", 2) + gnu.format("", 3), {"GPL-2.0", "GPL-3.0"}), (bsd[1], {"BSD-2-Clause"}), (bsd[2], {"BSD-3-Clause"}),
+             ("This work is licensed under the GNU General Public License, version 2.", {"GPL-2.0"}),
+             ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", {"CC-BY-SA-4.0"}),
+             ("Released under the MIT License. Licensed under the Apache License, Version 2.0", {"MIT", "Apache-2.0"})]
+    docs = documents(spark, [(i, f"{prose(i, 30)} {text} {prose(i + 50, 30)}", "en", "a") for i, (text, _) in enumerate(cases)])
+    found = licences.licence_notices(docs, licences.standard_notices(spark)).collect()
+    assert [{r.licence for r in found if r.doc_id == i} for i in range(len(cases))] == [expected for _, expected in cases]
+
+
 def test_quality_statistics_and_outliers(spark):
     rows = [(i, prose(i, 60), "en", "a") for i in range(200)]
     rows += [(300, prose(300, 60).replace(" ", "$ "), "en", "a"), (301, "a b c d e f g h i\n" * 3, None, "b")]

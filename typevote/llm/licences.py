@@ -10,20 +10,53 @@ from typevote.llm.tokens import selected_hashes, word_hashes
 from typevote.operators.joins import join_dimension
 from typevote.sources.store import stage_table
 
+_GNU = (("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.0", "Library ", "2"), ("LGPL-2.1", "Lesser ", "2.1"),
+        ("LGPL-3.0", "Lesser ", "3"), ("AGPL-3.0", "Affero ", "3"))
+
+_CREATIVE_COMMONS = (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                     ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list "
+        "of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright "
+        "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+        "with the distribution. ")
+_BSD_NAMES = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+              "products derived from this software without specific prior written permission. ")
+_BSD_DISCLAIMER = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\""
+
 #: Notices by which texts name their licence, by SPDX identifier.
 NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    *[(name, f"This work is licensed under the GNU {kind}General Public License, version {version}.")
+      for name, kind, version in _GNU],
+    *[(name, "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+             f"{kind}General Public License as published by the Free Software Foundation, either version {version} of the License")
+      for name, kind, version in _GNU],
+    ("GPL-2.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as "
+                "published by the Free Software Foundation"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met"),
+    ("BSD-2-Clause", _BSD + _BSD_DISCLAIMER),
+    ("BSD-3-Clause", _BSD + _BSD_NAMES + _BSD_DISCLAIMER),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("EPL-1.0", "are made available under the terms of the Eclipse Public License v1.0"),
+    ("EPL-2.0", "are made available under the terms of the Eclipse Public License v2.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    *[(f"CC-{kind}-{version}", f"This work is licensed under a Creative Commons {name} {version} {scope} License.")
+      for kind, name in _CREATIVE_COMMONS for version, scope in (("3.0", "Unported"), ("4.0", "International"))],
+    *[(f"CC-{kind}-{version}", f"Licensed under CC {kind} {version}.")
+      for kind, _ in _CREATIVE_COMMONS for version in ("3.0", "4.0")],
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
+                "this work"),
+    ("CC0-1.0", "Licensed under CC0 1.0 Universal"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
 
 SHINGLE_WORDS = 5
@@ -62,7 +95,9 @@ def licence_notices(documents: DataFrame, notices: DataFrame, containment: float
 
     ``notices`` has the columns ``licence`` and ``text``. Where a window of a document and
     one of a notice agree in a band, the document's shingles around the place are
-    compared with the notice's; at least ``containment`` of these must be there. For each
+    compared with the notice's; at least ``containment`` of these must be there. Licences
+    share much of their wording, so each shingle counts for the notice that has most
+    shingles there, and a notice that is left with none is not reported. For each
     document and licence the best place is told, by its number of words from the
     start. A null or empty text names none, notices of fewer words than a shingle are
     ignored, and repeated document rows give their result once.
@@ -78,13 +113,19 @@ def licence_notices(documents: DataFrame, notices: DataFrame, containment: float
     hits = join_dimension(windows.select("rank", "digest", "k.*"), keys, ["key"]).select("rank", "digest", "notice", "at")
     hits = stage_table(hits.groupBy("rank", "digest").agg(F.collect_set(F.struct("notice", "at")).alias("hits")), "notice-hits")
 
-    found = _shingled(join_dimension(texts, hits, ["rank", "digest"]).dropDuplicates(["rank", "digest"]), "doc_id", "hits")
-    found = found.select("doc_id", "shingles", F.explode("hits").alias("hit")).select("doc_id", "shingles", "hit.*")
+    keep = ["rank", "digest", "doc_id"]
+    found = _shingled(join_dimension(texts, hits, ["rank", "digest"]).dropDuplicates(["rank", "digest"]), *keep, "hits")
+    found = found.select(*keep, "shingles", F.explode("hits").alias("hit")).select(*keep, "shingles", "hit.*")
     found = join_dimension(found, forms.withColumnRenamed("shingles", "form"), ["notice"])
     size = F.size("form")
-    around = F.slice("shingles", F.greatest(F.lit(1), F.col("at") + 1 - size), 2 * size + WINDOW)
-    share = F.size(F.array_intersect("form", around)) / F.size(F.array_distinct("form"))
-    found = found.select("doc_id", "licence", share.alias("share"), "at").where(F.col("share") >= containment)
+    begin = F.greatest(F.lit(1), F.col("at") + 1 - size)
+    found = found.select(*keep, "licence", "at", "form", begin.alias("begin"), F.slice("shingles", begin, 2 * size + WINDOW).alias("around"))
+    found = found.withColumn("equal", F.size(F.array_intersect("form", "around")))
+    found = found.withColumn("share", F.col("equal") / F.size(F.array_distinct("form"))).where(F.col("share") >= containment)
+    places = F.filter(F.transform("around", lambda x, i: F.when(F.array_contains("form", x), F.col("begin") + i)), F.isnotnull)
+    found = found.select(*keep, "licence", "at", "equal", "share", F.explode(places).alias("place"))
+    fit = F.max(F.struct("equal", "share", (-F.col("at")).alias("before"), "licence")).alias("fit")
+    found = found.groupBy(*keep, "place").agg(fit).select("doc_id", "fit.licence", "fit.share", (-F.col("fit.before")).alias("at"))
     best = F.max(F.struct("share", (-F.col("at")).alias("before"))).alias("best")
     return found.groupBy("doc_id", "licence").agg(best).select(
         "doc_id", "licence", F.col("best.share").alias("containment"), (-F.col("best.before")).alias("at"))
