@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from typevote.llm import contamination, language, licences, lines, mixing, passages, quality, simhash, toxicity, urls
+from typevote.llm import contamination, language, licences, lines, mixing, passages, quality, simhash, toxicity, urls, whitening
+from typevote.sources.store import stage_table
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -92,3 +93,27 @@ def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text statistics and whether the quality rules keep it."""
     return quality.judge_quality(read(spark, folder, "documents")).drop("lang", "source")
+
+
+WHITENED_SCHEMA = ("vec_id long, component int, n long, deviation long, whitened double, explained double, "
+                   "identity_error double")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight whitened components of every usable embedding, one row for each.
+
+    Null vectors, those with null or non-finite entries and those of an unusual length
+    are left out. ``deviation`` is null where it exceeds 64 bits.
+    """
+    rows = read(spark, folder, "embeddings").select("vec_id", "embedding")
+    length = whitening.usual_length(rows, "embedding")
+    rows = rows.where(whitening.usable("embedding") & (F.size("embedding") == F.lit(length)))
+    model = whitening.fit_whitening(rows) if length else None
+    if model is None:
+        return spark.createDataFrame([], WHITENED_SCHEMA)
+    whitened = stage_table(whitening.with_whitened(rows, model).drop("embedding"), "whitened")
+    explained = F.array(*[F.lit(e) for e in model.explained])
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"), "whitened", F.get(explained, "at").alias("explained"),
+        F.lit(whitening.identity_error(whitened)).alias("identity_error"))
