@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from typevote.llm import contamination, language, licences, lines, mixing, passages, quality, simhash, toxicity, urls, whitening
+from typevote.llm import contamination, language, licences, lines, mixing, passages, quality, search, simhash
+from typevote.llm import toxicity, urls, whitening
 from typevote.sources.store import stage_table
 
 
@@ -117,3 +118,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"),
         F.col("deviation").try_cast("long").alias("deviation"), "whitened", F.get(explained, "at").alias("explained"),
         F.lit(whitening.identity_error(whitened)).alias("identity_error"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by the terms they share."""
+    return search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"), size=10)
