@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from typevote.llm import contamination, language, licences, lines, mixing, passages, quality, search, simhash
-from typevote.llm import toxicity, urls, whitening
+from typevote.llm import contamination, identifiers, language, licences, lines, mixing, passages, quality
+from typevote.llm import search, simhash, toxicity, urls, whitening
 from typevote.sources.store import stage_table
 
 
@@ -123,3 +123,21 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def best_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match each benchmark item best, by the terms they share."""
     return search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"), size=10)
+
+
+def documents_with_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: numbers and a digest of the fixed patterns' finds, and where all finds are."""
+    found = identifiers.personal_data(read(spark, folder, "documents").select("doc_id", "text"))
+    fixed = F.filter("found", lambda s: s["fixed"])
+    return found.select(
+        "doc_id", *[number_of(fixed, kind).alias(f"n_{kind}") for kind in identifiers.KINDS],
+        F.sha2(span_list(fixed).cast("binary"), 256).alias("base_sha256"), span_list(F.col("found")).alias("spans"))
+
+
+def number_of(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
+def span_list(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
