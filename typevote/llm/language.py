@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from typevote.llm.words import limit_batches, mix, text_groups
+from typevote.llm.words import letter_codes, limit_batches, mix, text_groups
 
 #: Character n-grams are counted in so many slots.
 SLOT_BITS = 16
@@ -23,23 +23,13 @@ UNKNOWN = "und"
 SCALE = 30.0
 
 
-@cache
-def _letters() -> np.ndarray:
-    """For each code point the lower-case letter, or 0 when it is none."""
-    table = np.zeros(0x110000, np.uint32)
-    for code in range(0x110000):
-        if (c := chr(code)).isalpha():
-            table[code] = ord(low) if len(low := c.lower()) == 1 else code
-    return table
-
-
 def ngram_slots(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Slot of every character n-gram, and for each text how many it has.
 
     Letters are lower-cased and everything between two words counts as one separator.
     A text without letters has no n-grams.
     """
-    codes = _letters()[np.frombuffer("\0".join([*texts, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)]
+    codes = letter_codes(texts)
     owner = np.repeat(np.arange(len(texts)), [len(t) + 1 for t in texts])
     kept = np.flatnonzero((codes > 0) | (np.concatenate(([0], codes[:-1])) > 0))
     codes, owner = codes[kept].astype(np.uint64), owner[kept]
@@ -103,12 +93,16 @@ def _document_frequencies(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def _sparse_rows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each text its different slots, and which share of its n-grams each has."""
     for part in parts:
-        for lang, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-            slots, count = np.unique(ngram_slots([text])[0], return_counts=True)
-            share = (count / max(1, count.sum())).astype(np.float32)
-            yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([slots], pa.list_(pa.int32())),
-                                              pa.array([share], pa.list_(pa.float32()))], ["lang", "slots", "shares"])
+        for a, b, column in text_groups(part.column(1)):
+            slots, counts = ngram_slots(column.to_pylist())
+            found = [np.unique(own, return_counts=True) for own in np.split(slots, np.cumsum(counts)[:-1])]
+            ends = pa.array(np.cumsum([0, *[len(s) for s, _ in found]]), pa.int32())
+            shares = np.concatenate([(n / max(1, n.sum())).astype(np.float32) for _, n in found])
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0).slice(a, b - a), pa.ListArray.from_arrays(ends, pa.array(np.concatenate([s for s, _ in found]))),
+                 pa.ListArray.from_arrays(ends, pa.array(shares))], ["lang", "slots", "shares"])
 
 
 def fit_ftrl(rows: list[tuple[np.ndarray, np.ndarray, int]], classes: int, epochs: int = 3, rate: float = 0.5,
@@ -140,7 +134,7 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = 4000) -> Language
     """Learn to tell languages from the columns ``text`` and ``lang``; None when no row has both.
 
     Document frequencies come from all rows. The weights are fitted on at most about
-    ``sample_rows`` rows, as many of each language, picked by a hash; a fifth of them
+    ``sample_rows`` different texts, as many of each language, picked by a hash; a fifth of them
     is left out to set the temperature that makes scores match how often they are
     right.
     """
@@ -159,11 +153,16 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = 4000) -> Language
 
     share = F.create_map(*[F.lit(x) for lang in languages
                            for x in (lang, min(1.0, sample_rows / len(languages) / counts[lang]))])
-    draw = F.pmod(F.xxhash64("text", F.monotonically_increasing_id()), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = rows.where(draw < share[F.col("lang")]).limit(2 * sample_rows).select("lang", "text").mapInArrow(
-        _sparse_rows, "lang string, slots array<int>, shares array<float>").toArrow()
-    data = [(np.array(s, np.int64), np.array(v) * idf[s] * SCALE, languages.index(lang)) for lang, s, v in
-            zip(*(sample[c].to_pylist() for c in ("lang", "slots", "shares"))) if s]
+    # Equal texts are drawn together and count once, so a frequent text takes no more room than another.
+    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    sample = rows.where(draw < share[F.col("lang")]).groupBy("lang", F.xxhash64("text").alias("digest")).agg(
+        F.any_value("text").alias("text")).select("lang", "text").mapInArrow(
+        _sparse_rows, "lang string, slots array<int>, shares array<float>").toArrow().combine_chunks()
+    # Each text's numbers stay views of three flat arrays.
+    slots, values = (sample[c].combine_chunks().flatten().to_numpy() for c in ("slots", "shares"))
+    ends = np.cumsum([0, *pc.list_value_length(sample["slots"]).to_pylist()]).tolist()
+    values = values * (idf * SCALE).astype(np.float32)[slots]
+    data = [(slots[a:b], values[a:b], languages.index(lang)) for lang, a, b in zip(sample["lang"].to_pylist(), ends, ends[1:]) if a < b]
     data.sort(key=lambda row: (row[2], len(row[0]), row[1].sum()))
     weights = fit_ftrl([row for i, row in enumerate(data) if i % 5], len(languages))
     kept = [(values @ weights[s], label) for s, values, label in data[::5]]

@@ -1,25 +1,35 @@
-"""Toxicity scores from two Kneser-Ney language models, one of toxic and one of ordinary texts."""
+"""Toxicity scores from two Kneser-Ney language models, one of toxic and one of ordinary texts.
+
+The models spell words letter by letter, so a rare insult is known by the stem or
+ending that it shares with others. A toxic text is ordinary for the most part: each of
+its words counts as drawn from the toxic model now and then only, and else from the
+ordinary one. So words that neither model expects say next to nothing, and a few
+insults decide.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from typevote.llm.words import HashedWords, hashed_words, limit_batches, text_bytes, text_groups
+from typevote.llm.words import letter_codes, limit_batches, mix, text_groups
 from typevote.operators.joins import join_dimension
 from typevote.sources.store import stage_table
 
-#: Words, and word pairs, rarer than one in so many get no entry of their own; so this bounds the model.
-WORD_SHARE, PAIR_SHARE = 1 << 15, 1 << 20
-LEAST_COUNT = 3
+#: A letter is judged by the four before it in its word.
+LETTERS = 5
+LETTER_BITS = 12
+
+#: The models fill a table of so many slots (16 MiB), however many texts they come from.
+SLOT_BITS = 22
 
-#: Words more frequent than one in so many are the contexts that other words are judged in.
-CONTEXT_SHARE = 200
+#: Share of a toxic text's words that come from the toxic model.
+TOXIC_WORDS = 0.01
 
 #: Neutral words that every text is taken to have besides its own, so that a few words decide little.
 NEUTRAL_WORDS = 20
@@ -29,151 +39,161 @@ WRONG_LABELS = 0.05
 CLASSES = 2  #: 0 ordinary, 1 toxic
 
 
-def _word_batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of each class a word occurs; a word is its hash."""
-    yield from _count_batches(parts, lambda words: words.hashes)
-
-
-def _pair_batches(vocabulary: np.ndarray, contexts: np.ndarray):
-    """In how many texts of each class a word occurs in a context."""
-    return lambda parts: _count_batches(parts, lambda words: word_pairs(words, vocabulary, contexts))
-
+def spelt_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every letter of every word with the letters before it, as one number; each word's first, and each text's first word.
 
-def _count_batches(parts: Iterator[pa.RecordBatch], keys) -> Iterator[pa.RecordBatch]:
+    Words are runs of letters, in lower case, and end in a letter of their own (1).
+    Before a word there are zeros. The last letter is in the lowest ``LETTER_BITS``.
+    """
+    codes = letter_codes(texts)
+    ends = np.cumsum([len(t) + 1 for t in texts])
+    kept = (codes > 0) | (np.concatenate(([0], codes[:-1])) > 0)
+    letters = np.where(codes > 0, codes % 4093 + 2, 1)[kept].astype(np.int64)
+    starts = np.concatenate(([0], np.flatnonzero(letters == 1) + 1))
+    place = np.arange(len(letters)) - np.repeat(starts[:-1], np.diff(starts))
+    grams = letters.copy()
+    for back in range(1, LETTERS):
+        grams[back:] |= np.where(place[back:] >= back, letters[:-back], 0) << (LETTER_BITS * back)
+    words = np.concatenate(([0], np.cumsum(letters == 1)))
+    bounds = words[np.concatenate(([0], np.cumsum(kept)))[np.concatenate(([0], ends))]]
+    return grams, starts[:-1], bounds
+
+
+def different_words(grams: np.ndarray, starts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Whether each word is the first of its kind in its text."""
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)).astype(np.uint64)
+    spelling = np.add.reduceat(mix(grams.astype(np.uint64)), starts) if len(starts) else text
+    first = np.zeros(len(starts), bool)
+    first[np.unique(mix(spelling ^ mix(text + np.uint64(1))), return_index=True)[1]] = True
+    return first
+
+
+def _count_batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often a letter follows the ones before it in each class, over the different words of each text."""
     for part in parts:
         labels = part.column(0).to_numpy()
         for a, b, column in text_groups(part.column(1)):
-            texts = text_bytes(column)
-            for label in range(CLASSES):
-                words = hashed_words([texts[i] for i in np.flatnonzero(labels[a:b] == label)])
-                once = [np.unique(k) for k in np.split(keys(words), words.bounds[1:-1])]
-                found, count = np.unique(np.concatenate(once), return_counts=True)
-                counts = [count if c == label else np.zeros_like(count) for c in range(CLASSES)]
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), *map(pa.array, counts)],
-                                                 ["key", "n0", "n1"])
-
+            grams, starts, bounds = spelt_words([t or "" for t in column.to_pylist()])
+            label = np.where(different_words(grams, starts, bounds), np.repeat(labels[a:b], np.diff(bounds)), -1)
+            label = np.repeat(label, np.diff(np.append(starts, len(grams))))
+            for own in range(CLASSES):
+                found, count = np.unique(grams[label == own], return_counts=True)
+                counts = [count if c == own else np.zeros_like(count) for c in range(CLASSES)]
+                yield pa.RecordBatch.from_arrays([pa.array(found), *map(pa.array, counts)], ["gram", "n0", "n1"])
 
-def word_ids(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """Position in the sorted vocabulary plus 1; 0 for all rare words together."""
-    at = np.minimum(np.searchsorted(vocabulary, hashes), max(0, len(vocabulary) - 1))
-    return np.where(vocabulary[at] == hashes, at + 1, 0) if len(vocabulary) else np.zeros(len(hashes), np.int64)
 
+def slots(grams: np.ndarray) -> np.ndarray:
+    return (mix(grams.astype(np.uint64)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
-def word_pairs(words: HashedWords, vocabulary: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    """Each word with its context, as one number.
 
-    The context is the last very frequent word before it in the text, mostly a
-    function word; it tells the language, which the classes hold in different shares.
-    """
-    ids = word_ids(words.hashes, vocabulary)
-    last = np.where(contexts[ids], np.arange(1, len(ids) + 1), 0)
-    last = np.concatenate(([0], np.maximum.accumulate(last)[:-1])) if len(ids) else last
-    begins = np.repeat(words.bounds[:-1], np.diff(words.bounds))
-    return np.where(last > begins, ids[last - 1], 0) << 32 | ids
+def context_slots(grams: np.ndarray) -> np.ndarray:
+    """Slots of what precedes the last letter."""
+    return slots(grams >> LETTER_BITS | 1 << 62)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-likelihood ratios of toxic to ordinary text, and how a text's mean ratio becomes a score."""
-
-    vocabulary: np.ndarray  #: sorted hashes of words that are not rare
-    contexts: np.ndarray  #: by word: whether it is a context
-    pairs: np.ndarray  #: sorted pairs seen often enough
-    pair_terms: np.ndarray  #: by pair and class: discounted share of the word in the context
-    backoff: np.ndarray  #: by context and class: weight of the shorter model
-    single: np.ndarray  #: by word and class: probability under the shorter model
-    slope: float = 1.0
+    """Log-likelihood ratios of toxic to ordinary spelling, and how a text's mean ratio becomes a score."""
+
+    ratios: np.ndarray = field(default_factory=lambda: np.full(1 << SLOT_BITS, np.nan, np.float32))  #: by slot; else NaN
+    slope: float = 0.0
     offset: float = 0.0
 
-    def ratios(self, texts: list[bytes]) -> np.ndarray:
-        """Mean log-likelihood ratio of each text's words; 0 for a text without words."""
-        words = hashed_words(texts)
-        pairs = word_pairs(words, self.vocabulary, self.contexts)
-        likely = self.backoff[pairs >> 32] * self.single[pairs & 0xFFFFFFFF]
-        if len(self.pairs):
-            at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
-            likely += np.where((self.pairs[at] == pairs)[:, None], self.pair_terms[at], 0)
-        ratio = np.concatenate(([0], np.cumsum(np.log(likely[:, 1]) - np.log(likely[:, 0]))))
-        return (ratio[words.bounds[1:]] - ratio[words.bounds[:-1]]) / (np.diff(words.bounds) + NEUTRAL_WORDS)
+    def word_ratios(self, grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Log-likelihood ratio of each word: of its letters where known, else of what the letters before leave to unknown ones."""
+        if not len(starts):
+            return np.zeros(0)
+        ratio = self.ratios[slots(grams)]
+        unknown = np.flatnonzero(np.isnan(ratio))
+        ratio[unknown] = np.nan_to_num(self.ratios[context_slots(grams[unknown])])
+        return np.add.reduceat(ratio, starts, dtype=np.float64)
 
-    def scores(self, texts: list[bytes]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.ratios(texts) + self.offset, -500, 500)))
+    def text_ratios(self, texts: list[str]) -> np.ndarray:
+        """Mean log-likelihood ratio of each text's words; 0 for a text without words."""
+        grams, starts, bounds = spelt_words(texts)
+        words = np.log1p(TOXIC_WORDS * np.expm1(np.minimum(self.word_ratios(grams, starts), 30)))
+        total = np.concatenate(([0], np.cumsum(words)))[bounds]
+        return np.diff(total) / (np.diff(bounds) + NEUTRAL_WORDS)
 
+    def scores(self, texts: list[str]) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.slope * self.text_ratios(texts) + self.offset, -500, 500)))
 
-def _in_groups(score: Callable[[list[bytes]], np.ndarray], column: pa.Array) -> pa.Array:
-    return pa.array(np.concatenate([np.zeros(0), *[score(text_bytes(part)) for _, _, part in text_groups(column)]]))
+    def column(self, text: str, scaled: bool = True) -> Column:
+        """The scores, or the plain ratios, of a column of texts."""
+        @F.arrow_udf("double")
+        def judged(column: pa.Array) -> pa.Array:
+            judge = self.scores if scaled else self.text_ratios
+            parts = [judge([t or "" for t in part.to_pylist()]) for _, _, part in text_groups(column)]
+            return pa.array(np.concatenate([np.zeros(0), *parts]))
 
+        return judged(F.col(text))
 
-def _frequent(counts: DataFrame, share: int) -> DataFrame:
-    """Keys that make up at least one in ``share`` of all counts, hence at most ``share`` of them."""
-    total = counts.agg(F.sum(F.col("n0") + F.col("n1"))).first()[0] or 0
-    return counts.where(F.col("n0") + F.col("n1") >= max(LEAST_COUNT, total / share))
 
+def spelling_ratios(grams: DataFrame) -> DataFrame:
+    """``gram, ratio, weight`` from ``gram, n0, n1``; rows of a context alone have ``gram`` null and their ``context``.
 
-def _columns(df: DataFrame, *names: str) -> list[np.ndarray]:
-    table = df.select(*names).toArrow()
-    return [table[n].to_numpy() for n in names]
+    A letter's probability after the ones before it is its discounted share in its
+    class. What discounting frees goes by counts that both classes share: after how
+    many different letters the same last ones occur.
+    """
+    bits, low = LETTER_BITS, (1 << LETTER_BITS * (LETTERS - 1)) - 1
+    grams = grams.select("*", F.shiftright("gram", bits).alias("context"), F.col("gram").bitwiseAND(F.lit(low)).alias("tail"))
+    tails = grams.groupBy("tail").agg(F.count("*").alias("kinds"))
+    middles = tails.groupBy(F.shiftright("tail", bits).alias("middle")).agg(F.sum("kinds").alias("all"))
+    tails = tails.withColumn("middle", F.shiftright("tail", bits)).join(middles, "middle").select(
+        "tail", (F.col("kinds") / F.col("all")).alias("share"))
+    contexts = grams.groupBy("context").agg(*[f for c in range(CLASSES) for f in (
+        F.sum(f"n{c}").alias(f"t{c}"), F.sum(F.least(F.col(f"n{c}").cast("double"), F.lit(DISCOUNT))).alias(f"d{c}"))])
+    contexts = contexts.select("context", "t0", "t1", *[
+        F.when(F.col(f"t{c}") > 0, F.col(f"d{c}") / F.col(f"t{c}")).otherwise(1.0).alias(f"free{c}") for c in range(CLASSES)])
+    likely = [F.greatest(F.col(f"n{c}") - DISCOUNT, F.lit(0.0)) / F.greatest(F.col(f"t{c}"), F.lit(1)) +
+              F.col(f"free{c}") * F.col("share") for c in range(CLASSES)]
+    known = grams.join(tails, "tail").join(contexts, "context").select(
+        "gram", "context", F.log(likely[1] / likely[0]).alias("ratio"), (F.col("n0") + F.col("n1")).alias("weight"))
+    return known.unionByName(contexts.select(F.lit(None).cast("long").alias("gram"), "context", F.log(
+        F.col("free1") / F.col("free0")).alias("ratio"), (F.col("t0") + F.col("t1")).alias("weight")))
+
+
+def _slot_batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in parts:
+        gram, context = (part.column(i).fill_null(0).to_numpy() for i in range(2))
+        slot = np.where(gram > 0, slots(gram), context_slots(context << LETTER_BITS))
+        yield pa.RecordBatch.from_arrays([pa.array(slot), part.column(2), part.column(3)], ["slot", "ratio", "weight"])
 
 
 def count_models(labelled: DataFrame) -> ToxicityModel:
     """Kneser-Ney models of both classes from the columns ``toxic`` (0 or 1) and ``text`` of all given rows.
 
-    A word's probability after another is the pair's discounted share in its class.
-    What discounting frees goes to how many different words it follows in the class,
-    discounted again, and then to the same count over both classes together, so an
-    expression too rare for its class is judged by what the classes share.
+    Everything counts, however rare. Spellings that fall into one slot share their
+    mean ratio, weighted by their counts.
     """
     limit_batches(labelled)
     rows = labelled.select(F.col("toxic").cast("int").alias("toxic"), "text").where("toxic in (0, 1)")
-    count = [F.sum("n0").alias("n0"), F.sum("n1").alias("n1")]
-    words = stage_table(rows.mapInArrow(_word_batches, "key long, n0 long, n1 long").groupBy("key").agg(*count), "words")
-    vocabulary = np.sort(_columns(_frequent(words, WORD_SHARE), "key")[0].view(np.uint64))
-    common = _columns(_frequent(words, CONTEXT_SHARE), "key")[0].view(np.uint64)
-    contexts = np.concatenate(([False], np.isin(vocabulary, common)))
-    pairs = stage_table(rows.mapInArrow(_pair_batches(vocabulary, contexts), "key long, n0 long, n1 long").groupBy("key").agg(
-        *count), "word-pairs")
-
-    size = len(vocabulary) + 1
-    after, freed, seen, shared = *np.zeros((3, size, CLASSES)), np.zeros(size)
-    cut = [F.sum(F.least(F.col(f"n{c}").cast("double"), F.lit(DISCOUNT))).alias(f"d{c}") for c in range(CLASSES)]
-    word, n0, n1, d0, d1 = _columns(pairs.groupBy(F.shiftright("key", 32).alias("word")).agg(*count, *cut),
-                                    "word", "n0", "n1", "d0", "d1")
-    after[word], freed[word] = np.stack((n0, n1), 1), np.stack((d0, d1), 1)
-    kinds = [F.count(F.when(F.col(f"n{c}") > 0, 1)).alias(f"k{c}") for c in range(CLASSES)]
-    word, k0, k1, both = _columns(
-        pairs.groupBy(F.col("key").bitwiseAND(F.lit(0xFFFFFFFF)).alias("word")).agg(*kinds, F.count("*").alias("both")),
-        "word", "k0", "k1", "both")
-    seen[word], shared[word] = np.stack((k0, k1), 1), both
-
-    even = (shared + 1) / (shared + 1).sum()
-    total = np.maximum(1, seen.sum(0))
-    rest = np.where(seen.sum(0) > 0, np.minimum(seen, DISCOUNT).sum(0) / total, 1)
-    single = np.maximum(seen - DISCOUNT, 0) / total + rest * even[:, None]
-    backoff = np.where(after > 0, freed / np.maximum(1, after), 1)
-    key, n0, n1 = _columns(_frequent(pairs, PAIR_SHARE), "key", "n0", "n1")
-    order = np.argsort(key)
-    counts, first = np.stack((n0, n1), 1)[order], key[order] >> 32
-    terms = np.maximum(counts - DISCOUNT, 0) / np.maximum(1, after[first])
-    return ToxicityModel(vocabulary, contexts, key[order], terms, backoff, single)
+    grams = stage_table(rows.mapInArrow(_count_batches, "gram long, n0 long, n1 long").groupBy("gram").agg(
+        F.sum("n0").alias("n0"), F.sum("n1").alias("n1")), "spellings")
+    table = spelling_ratios(grams).mapInArrow(_slot_batches, "slot long, ratio double, weight long").groupBy("slot").agg(
+        (F.sum(F.col("ratio") * F.col("weight")) / F.sum("weight")).cast("float").alias("ratio")).toArrow()
+    model = ToxicityModel()
+    model.ratios[table["slot"].to_numpy()] = table["ratio"].to_numpy()
+    return model
 
 
 def fit_toxicity_model(labelled: DataFrame, sample_rows: int = 20_000) -> ToxicityModel:
     """Count both models and fit the scores' scale.
 
     Seven eighths of the rows (by a hash of the text) are counted, however many there
-    are. The scale is fitted on at most ``sample_rows`` of the others, whose texts the
-    counts have not seen. Without rows of both classes, every score is 0.5.
+    are. The scale is fitted on about ``sample_rows`` of the others at most, whose texts the
+    counts have not seen. Repeated rows count each time. Without rows of both classes,
+    every score is 0.5.
     """
-    apart = F.pmod(F.xxhash64("text"), F.lit(8)) == 0
+    draw = F.xxhash64("text")
+    apart = F.pmod(draw, F.lit(8)) == 0
     model = count_models(labelled.where(~apart))
-
-    @F.arrow_udf("double")
-    def ratios(column: pa.Array) -> pa.Array:
-        return _in_groups(model.ratios, column)
-
     known = labelled.where(apart & F.col("toxic").isin(0, 1) & F.col("text").isNotNull()).select("toxic", "text")
-    toxic, ratio = _columns(known.limit(sample_rows).select("toxic", ratios("text").alias("ratio")), "toxic", "ratio")
-    slope, offset = fit_scale(ratio.astype(float), toxic.astype(float))
+    share = min(1.0, sample_rows / max(1, known.count()))
+    known = known.where(F.pmod(F.shiftright(draw, 3), F.lit(1 << 20)) < share * (1 << 20))
+    table = known.select("toxic", model.column("text", scaled=False).alias("ratio")).toArrow()
+    slope, offset = fit_scale(table["ratio"].to_numpy(), table["toxic"].to_numpy().astype(float))
     return replace(model, slope=slope, offset=offset)
 
 
@@ -203,9 +223,4 @@ def with_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
 def with_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add ``score``, from 0 to 1, in place of a column of this name; a null text scores as an empty one."""
     limit_batches(documents)
-
-    @F.arrow_udf("double")
-    def scored(column: pa.Array) -> pa.Array:
-        return _in_groups(model.scores, column)
-
-    return documents.withColumn("score", scored(F.col(text)))
+    return documents.withColumn("score", model.column(text))

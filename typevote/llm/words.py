@@ -8,6 +8,7 @@ character, so splitting bytes equals splitting characters.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +33,21 @@ _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
+@cache
+def letters() -> np.ndarray:
+    """For each code point the lower-case letter, or 0 when it is none."""
+    table = np.zeros(0x110000, np.uint32)
+    for code in range(0x110000):
+        if (c := chr(code)).isalpha():
+            table[code] = ord(low) if len(low := c.lower()) == 1 else code
+    return table
+
+
+def letter_codes(texts: list[str]) -> np.ndarray:
+    """``letters`` of all characters, with a 0 after each text."""
+    return letters()[np.frombuffer("\0".join([*texts, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)]
+
+
 def limit_batches(df: DataFrame) -> None:
     """Have the session send ``BATCH_ROWS`` rows at once, unless it has a limit of its own."""
     conf = df.sparkSession.conf
