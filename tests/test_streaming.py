@@ -98,3 +98,16 @@ def test_arriving_edges_are_scored_by_a_stored_model(spark, workdir):
     ingest.score_arrivals(spark, source, model, table, ckpt).awaitTermination()
     found = sorted(map(tuple, ingest.read_arrival_scores(spark, table, model).collect()))
     assert found == [("en", f"{R}late", "T", 0.75), ("en", f"{R}new", "T", 0.75)]
+
+
+def test_distinct_edges_over_restarts(spark, workdir):
+    source, table, ckpt = (os.path.join(workdir, n) for n in ("src", "edges", "ckpt"))
+    seen = []
+    for i in range(3):
+        # The second and third batches repeat earlier lines, once with the escape decoded.
+        drop_batch(source, f"b{i}", PROPERTY_LINES + [(9, "en", f"<{R}Köln> <{P}> <{R}b> ."), (8, "de", f"<{R}c> <{P}> <{R}{i}> .")])
+        ingest.ingest_distinct_edges(spark, source, table, ckpt).awaitTermination()
+        seen.append(spark.read.parquet(table).count())
+    assert seen == [4, 5, 6]
+    rows = {tuple(r) for r in spark.read.parquet(table).collect()}
+    assert len(rows) == 6 and ("en", f"{R}Köln", P, f"{R}b") in rows

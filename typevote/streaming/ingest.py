@@ -17,6 +17,8 @@ processes what has arrived, in several batches, and stops.
 
 from __future__ import annotations
 
+import contextlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,6 +34,7 @@ LINE_SCHEMA = "line_id bigint, dataset string, file string, line string"
 ACCEPTED_SCHEMA = "resource string, type string, score double, run bigint, dataset string"
 TERMS = ("subject", "predicate", "object")
 DS = ("dataset",)
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 #: Columns, besides the dataset, of what :func:`store_vote_model` writes.
 MODEL_TABLES = {"model": "type string, predicate string, outin int, percentage double, weight double",
@@ -60,7 +63,29 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
             .select("line_id", "dataset", "file", "line", "reason"))
 
 
+@contextlib.contextmanager
+def _state_on_disk(spark: SparkSession):
+    """Queries started inside keep their state in RocksDB, so it may exceed the memory of the executors.
+
+    A restarted query stays with the store that its checkpoint was begun with.
+    """
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
+
+
 def _start(frame: DataFrame, checkpoint: str, available_now: bool, **sink) -> StreamingQuery:
+    with _state_on_disk(frame.sparkSession):
+        return _started(frame, checkpoint, available_now, **sink)
+
+
+def _started(frame: DataFrame, checkpoint: str, available_now: bool, **sink) -> StreamingQuery:
     writer = frame.writeStream.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     if "foreach_batch" in sink:
@@ -74,6 +99,17 @@ def ingest_edges(spark: SparkSession, source: str, table: str, checkpoint: str,
     return _start(decoded_edges(line_stream(spark, source, files_per_batch)), checkpoint, available_now, path=table)
 
 
+def ingest_distinct_edges(spark: SparkSession, source: str, table: str, checkpoint: str,
+                          available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+    """Append each decoded edge of arriving property lines to ``table`` when it first arrives in its dataset.
+
+    Every edge passed on is remembered for good, over restarts too, so the state grows
+    with the number of distinct edges. It is dealt out by edge and kept on disk.
+    """
+    edges = decoded_edges(line_stream(spark, source, files_per_batch)).select(*DS, *TERMS)
+    return _start(edges.dropDuplicates(), checkpoint, available_now, path=table)
+
+
 def ingest_types(spark: SparkSession, source: str, table: str, checkpoint: str,
                  available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Append decoded rdf:type assertions of arriving type lines to ``table``."""
