@@ -172,3 +172,28 @@ def test_mix_meets_its_targets(spark):
     assert sorted(map(str, again.collect())) == sorted(map(str, found))
     assert mixing.take_copies(mixed).count() == sum(r.copies for r in found)
     assert mixing.mix_sources(documents(spark, []), (1.0,)).count() == 0
+
+
+def test_documents_without_an_id_stay_apart(spark):
+    item, mit = prose(40, 30), licences.NOTICES[1][1]
+    rows = [(None, f"{prose(i, 30)} {item} {mit}", "en", "a") for i in (1, 2, 2)]
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert contamination.benchmark_overlaps(documents(spark, rows), items).count() == 2
+    assert licences.licence_notices(documents(spark, rows), licences.standard_notices(spark)).count() == 2
+
+
+def test_similarities_that_seeds_cannot_promise_are_refused(spark):
+    docs, items = documents(spark, []), spark.createDataFrame([], "item_id long, text string")
+    with pytest.raises(ValueError):
+        contamination.benchmark_overlaps(docs, items, similarity=0.6)
+    with pytest.raises(ValueError):
+        licences.licence_notices(docs, licences.standard_notices(spark), containment=0.5)
+
+
+def test_copies_of_one_size_fill_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "PART_ROWS", 10)
+    rows = [(i, prose(1, 20), "en", "ab"[i % 3 == 0]) for i in range(600)]
+    found = mixing.mix_sources(documents(spark, rows), (5.0, 2.0), 1.5, 2.0).collect()
+    for source in "ab":
+        own = [r for r in found if r.source == source]
+        assert abs(sum(r.copies * r["size"] for r in own) - own[0].target) <= 20

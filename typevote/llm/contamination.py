@@ -45,6 +45,8 @@ def _passages(documents: DataFrame, benchmark: DataFrame, min_words: int, simila
 
     ``item`` tells items apart by id and text, as ids may be missing or stand for several texts.
     """
+    if similarity < 0.8:
+        raise ValueError("the seeds are sure to find passages only at a similarity of 0.8 or more")
     key = F.xxhash64(F.col("item_id").isNull(), "item_id", "text").alias("item")
     items = benchmark.select(key, "item_id", word_hashes(F.lower("text")).alias("words")).where(F.size("words") > 0)
     items = items.dropDuplicates(["item"])
@@ -97,12 +99,14 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, min_words: in
 
     The benchmark's seeds are broadcast, in slices when they are many. Documents with
     a common seed are read again for the comparison. Rows with a null text or an
-    empty benchmark give nothing; repeated rows give their result once. Items may lack
-    an id, and several texts under one id are items of their own.
+    empty benchmark give nothing; repeated rows give their result once. Documents without
+    an id are told apart by their texts. Items may lack an id, and several texts under one
+    id are items of their own. A ``similarity`` below 0.8 is refused.
     """
     pairs = _passages(documents, benchmark, min_words, similarity)
     best = F.max(F.struct("n_equal", (-F.col("at")).alias("before"), "n_words")).alias("best")
-    return pairs.groupBy("doc_id", "item", "item_id").agg(best).select(
+    unnamed = F.when(F.col("doc_id").isNull(), F.col("digest")).alias("unnamed")
+    return pairs.groupBy("doc_id", unnamed, "item", "item_id").agg(best).select(
         "doc_id", "item_id", (-F.col("best.before")).alias("at"), "best.n_words", "best.n_equal")
 
 

@@ -100,8 +100,11 @@ def licence_notices(documents: DataFrame, notices: DataFrame, containment: float
     shingles there, and a notice that is left with none is not reported. For each
     document and licence the best place is told, by its number of words from the
     start. A null or empty text names none, notices of fewer words than a shingle are
-    ignored, and repeated document rows give their result once.
+    ignored, and repeated document rows give their result once. Documents without an id are
+    told apart by their texts. A ``containment`` below 0.8 is refused.
     """
+    if containment < 0.8:
+        raise ValueError("the bands are sure to find notices only at a containment of 0.8 or more")
     forms = _shingled(notices, F.col("licence"), F.xxhash64("licence", "text").alias("notice")).where(
         F.size("shingles") > 0).dropDuplicates(["notice"])
     short = F.size("shingles") < WINDOW + STEP - 1
@@ -125,9 +128,10 @@ def licence_notices(documents: DataFrame, notices: DataFrame, containment: float
     places = F.filter(F.transform("around", lambda x, i: F.when(F.array_contains("form", x), F.col("begin") + i)), F.isnotnull)
     found = found.select(*keep, "licence", "at", "equal", "share", F.explode(places).alias("place"))
     fit = F.max(F.struct("equal", "share", (-F.col("at")).alias("before"), "licence")).alias("fit")
-    found = found.groupBy(*keep, "place").agg(fit).select("doc_id", "fit.licence", "fit.share", (-F.col("fit.before")).alias("at"))
+    unnamed = F.when(F.col("doc_id").isNull(), F.col("digest")).alias("unnamed")
+    found = found.groupBy(*keep, "place").agg(fit).select("doc_id", unnamed, "fit.licence", "fit.share", (-F.col("fit.before")).alias("at"))
     best = F.max(F.struct("share", (-F.col("at")).alias("before"))).alias("best")
-    return found.groupBy("doc_id", "licence").agg(best).select(
+    return found.groupBy("doc_id", "unnamed", "licence").agg(best).select(
         "doc_id", "licence", F.col("best.share").alias("containment"), (-F.col("best.before")).alias("at"))
 
 

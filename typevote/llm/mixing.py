@@ -11,7 +11,8 @@ from typevote.sources.store import stage_table
 
 #: Documents of a source are dealt to blocks by size (so many steps for each doubling) and hash.
 SIZE_STEPS = 32
-PARTS = 16
+#: There are ``PARTS`` blocks for each size, or more, so that all documents would fill blocks of ``PART_ROWS``.
+PARTS, PART_ROWS = 16, 1_000_000
 
 
 def word_count(text: str | Column) -> Column:
@@ -63,13 +64,15 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] | DataFrame, sh
     row, so that a source misses its target by little more than one document.
 
     The row of a source consists of blocks by size and hash. Only block counts are
-    summed up in order, so a large source is spread over many tasks. Reruns agree.
+    summed up in order, so a large source is spread over many tasks, even if its documents
+    are all of one size. Reruns agree.
     A null text has size 0; a null source is a source of its own.
     """
     size = word_count("text").alias("size")
     source = F.col("row.source")
     step = F.floor(F.log2(F.col("size") + 1) * SIZE_STEPS).cast("int")
-    part = F.pmod(F.xxhash64("rank", "digest"), F.lit(PARTS)).cast("int")
+    parts = max(PARTS, documents.count() // PART_ROWS)
+    part = F.pmod(F.xxhash64("rank", "digest"), F.lit(parts)).cast("int")
     sized = packed_rows(documents, size).withColumns({"source": source, "step": step, "part": part})
 
     blocks = stage_table(sized.groupBy("source", "step", "part").agg(
