@@ -11,26 +11,25 @@ from pyspark.sql import functions as F
 
 DS = "dataset"
 
-# Relative standard deviation of the HyperLogLog++ sketches (about 0.4% in practice).
-SKETCH_RSD = 0.005
+#: Each sketch keeps up to two to this power of its smallest hashes (512 KiB).
+SKETCH_BITS = 16
 
 
-def approx_resource_counts(edges: DataFrame, types: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
+def approx_resource_counts(edges: DataFrame, types: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """Per dataset: exact edge rows, and sketched sizes of V and U.
 
-    U is the edge ends left after an anti join with the typed resources, and
-    its sketch is taken over the surviving ends. No distinct count is taken;
-    both sides are deduplicated only so that a resource with very many edges or
-    assertions does not become a hot key of the join.
+    Edge ends and typed resources are each summed up in a theta sketch; the untyped
+    resources are the difference of the two. No row is joined or made distinct, and
+    only sketches are shuffled, so no resource becomes a hot key.
     """
     ends = edges.select(DS, F.explode(F.array("subject", "object")).alias("resource"))
-    sizes = edges.groupBy(DS).agg(F.count(F.lit(1)).alias("edges"))
-    v = ends.groupBy(DS).agg(F.approx_count_distinct("resource", rsd).cast("double").alias("resources_est"))
-    typed = types.select(DS, "resource").distinct()  # repeated assertions collapse map-side
-    u = (ends.distinct().join(typed, [DS, "resource"], "left_anti")
-         .groupBy(DS).agg(F.approx_count_distinct("resource", rsd).cast("double").alias("untyped_est")))
-    return (sizes.join(v, DS).join(u, DS, "left")
-            .select(DS, "edges", "resources_est", F.coalesce("untyped_est", F.lit(0.0)).alias("untyped_est")))
+    found = ends.groupBy(DS).agg((F.count(F.lit(1)) / 2).cast("bigint").alias("edges"),
+                                 F.theta_sketch_agg("resource", bits).alias("seen"))
+    typed = types.groupBy(DS).agg(F.theta_sketch_agg("resource", bits).alias("typed"))
+    untyped = F.when(F.col("typed").isNull(), F.col("seen")).otherwise(F.theta_difference("seen", "typed"))
+    return found.join(typed, DS, "left").select(
+        DS, "edges", F.theta_sketch_estimate("seen").cast("double").alias("resources_est"),
+        F.theta_sketch_estimate(untyped).cast("double").alias("untyped_est"))
 
 
 def approx_heavy_objects(edges: DataFrame, min_share: float = 0.01) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from typevote.operators.graph import By, cols
 from typevote.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, join_dimension
+from typevote.sources.store import stage_table
 
 
 def hash_types(types: DataFrame, by: By = ()) -> DataFrame:
@@ -45,10 +46,10 @@ def decode_scores(scores: DataFrame, resources: DataFrame, type_dict: DataFrame,
     """Map hashed (resource, type) keys of ``scores`` back to IRIs.
 
     The resource dictionary is as large as the graph and is shuffle-joined; the
-    type dictionary is broadcast when it is small enough.
+    type dictionary is computed once and broadcast when it is small enough.
     """
     res = resources.select(*by, F.col("resource").alias("_iri"), F.col("resource_md5").alias("resource"))
-    typ = type_dict.select(*by, F.col("type").alias("_type_iri"), F.col("type_md5").alias("type"))
+    typ = stage_table(type_dict.select(*by, F.col("type").alias("_type_iri"), F.col("type_md5").alias("type")), "type-names")
     decoded = scores.join(res, cols(by, "resource"), "left")
     decoded = join_dimension(decoded, typ, cols(by, "type"), "left", max_broadcast_rows)
     rest = [c for c in scores.columns if c not in (*by, "resource", "type")]

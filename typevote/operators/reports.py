@@ -115,7 +115,7 @@ def untyped_without_votes(stats: Statistics, scores: DataFrame) -> DataFrame:
     """Untyped resources with no score, and whether any vote reached them at all."""
     by = stats.by
     voted_ends = stats.model.select(*cols(by, "predicate", "outin")).distinct()
-    voters = (stats.tf.join(F.broadcast(voted_ends), cols(by, "predicate", "outin"), "left_semi")
+    voters = (join_dimension(stats.tf, voted_ends, cols(by, "predicate", "outin"), "left_semi")
               .select(*cols(by, "resource")).distinct().withColumn("_voted", F.lit(True)))
     silent = stats.untyped.join(scores.select(*cols(by, "resource")), cols(by, "resource"), "left_anti")
     return (silent.join(voters, cols(by, "resource"), "left")
@@ -127,7 +127,7 @@ def inference_coverage(stats: Statistics, scores: DataFrame, threshold: float =
     """Per partition: untyped resources, and how many got votes, scores and accepted types."""
     by = list(stats.by)
     voted_ends = stats.model.select(*cols(by, "predicate", "outin")).distinct()
-    voted = (stats.tf.where(~F.col("typed")).join(F.broadcast(voted_ends), cols(by, "predicate", "outin"), "left_semi")
+    voted = (join_dimension(stats.tf.where(~F.col("typed")), voted_ends, cols(by, "predicate", "outin"), "left_semi")
              .select(*cols(by, "resource")).distinct().groupBy(*by).agg(F.count(F.lit(1)).alias("voted")))
     untyped = stats.untyped.groupBy(*by).agg(F.count(F.lit(1)).alias("untyped"))
     scored = scores.select(*cols(by, "resource")).distinct().groupBy(*by).agg(F.count(F.lit(1)).alias("scored"))
