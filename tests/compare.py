@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("datasets", "edge_rows", "type_rows", "held_out_types", "triple_lines", "type_lines",
-          "csv_lines")
+          "csv_lines", "url_rules", "pages")
 
 
 def data_root() -> str:
