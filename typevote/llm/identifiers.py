@@ -1,7 +1,7 @@
 """Personal data in texts: by fixed patterns, and by the words that usually stand before such data.
 
-Fixed patterns find what has a reliable form. Other spellings (``call 0171 5551234``,
-``jo at home``-like addresses) are only candidates: many numbers mean nothing. What
+Fixed patterns find what has a reliable form. Other spellings (``0171 5551234``, or
+``jo (at) mail (dot) example``) are only candidates: many numbers mean nothing. What
 decides is their context. The finds of the fixed patterns are seeds; the words before
 seeds become patterns, and a pattern is trusted as far as what follows it is known to
 be personal and of one kind. Words that stand before everything (``the``) stand before all
