@@ -64,7 +64,8 @@ def type_rules(edges: DataFrame, types: DataFrame, confidence: int = 90) -> Data
     def counts(of: DataFrame, *by: str) -> tuple[dict, dict]:
         """Resources for each set (of ``by``), then for each set and type."""
         single = of.groupBy(*by).agg(F.sum("n").alias("n")).collect()
-        pairs = of.select(*by, "n", F.explode("types").alias("type")).groupBy(*by, "type").agg(F.sum("n").alias("n")).collect()
+        typed = of.select(*by, "n", F.explode("types").alias("type"))
+        pairs = typed.groupBy(*by, "type").agg(F.sum("n").alias("n")).collect()
         return ({tuple(r[by[0]]) if by else (): r["n"] for r in single},
                 {(tuple(r[by[0]]) if by else (), r["type"]): r["n"] for r in pairs})
 
@@ -93,7 +94,8 @@ def type_rules(edges: DataFrame, types: DataFrame, confidence: int = 90) -> Data
             break
         level = holding(level, sets, ("types", "n"))
         single, pairs = counts(level, "set")
-    return spark.createDataFrame([f for f in found if f[0]], "features array<string>, type string, resources bigint, matching bigint, confidence double")
+    return spark.createDataFrame([f for f in found if f[0]], "features array<string>, type string, resources bigint, "
+                                 "matching bigint, confidence double")
 
 
 def identifying_sets(edges: DataFrame, unique: int = 99) -> DataFrame:

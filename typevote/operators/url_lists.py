@@ -25,9 +25,11 @@ def url_rule_hits(pages: DataFrame, rules: DataFrame) -> DataFrame:
     name, so no page is compared with every rule.
     """
     pattern = F.lower(F.trim("pattern"))
-    known = rules.select("rule_id", "kind", pattern.alias("pattern")).where(F.col("kind").isin("domain", "prefix", "word") & (F.length("pattern") > 0))
+    known = rules.select("rule_id", "kind", pattern.alias("pattern")).where(
+        F.col("kind").isin("domain", "prefix", "word") & (F.length("pattern") > 0))
     key = F.when(F.col("kind") == "word", F.substring("pattern", 1, FIRST)).otherwise(F.col("pattern"))
-    known = stage_table(known.groupBy("kind", "pattern").agg(F.min("rule_id").alias("rule_id")).withColumn("key", key), "url-rules")
+    known = known.groupBy("kind", "pattern").agg(F.min("rule_id").alias("rule_id"))
+    known = stage_table(known.withColumn("key", key), "url-rules")
     lengths: dict[str, list[int]] = {}
     for kind, length in known.select("kind", F.length("key")).distinct().collect():
         lengths.setdefault(kind, []).append(length)
