@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from itertools import combinations
 
 import pytest
@@ -109,6 +110,42 @@ def test_short_benchmark_items(spark):
     assert {(r.doc_id, r.item_id, r.at, r.n_words, r.n_equal) for r in found} == {(0, 1, 0, 7, 7), (1, 1, 20, 7, 7), (3, 2, 0, 2, 2)}
 
 
+def test_phrases_that_many_benchmark_items_share(spark):
+    opening = prose(50, 8)
+    asked = [f"{opening} {prose(100 + i, 20)}" for i in range(300)]
+    docs = documents(spark, [(i, f"{prose(i, 30)} {opening} {prose(i + 40, 30)}", "en", "a") for i in range(20)] +
+                     [(77, f"{prose(77, 30)} {asked[7]}", "en", "a")])
+    items = spark.createDataFrame(list(enumerate(asked)), "item_id long, text string")
+    found = contamination.benchmark_overlaps(docs, items).collect()
+    assert [(r.doc_id, r.item_id, r.at, r.n_equal) for r in found] == [(77, 7, 30, 28)]
+
+
+def plain_overlap(text, item, need=15, similarity=0.8):
+    """Most equal words of any alignment in which some window of ``need`` words is similar enough."""
+    a, b, best = text.lower().split(), item.lower().split(), 0
+    need = min(need, len(b))
+    for shift in range(need - len(b), len(a) - need + 1):
+        equal = [a[i] == b[i - shift] for i in range(max(0, shift), min(len(a), shift + len(b)))]
+        good = [i for i in range(len(equal) - need + 1) if sum(equal[i:i + need]) >= need * similarity]
+        best = max([best, *[sum(equal[good[0]:good[-1] + need]) for _ in good[:1]]])
+    return best
+
+
+def test_overlaps_equal_a_plain_search(spark):
+    pick = random.Random(3)
+    asked = [prose(200 + i, pick.choice([8, 11, 14, 15, 16, 25, 60])) for i in range(25)]
+    rows = []
+    for i in range(120):
+        part = pick.choice(asked).split()
+        start = pick.randrange(max(1, len(part) - 14))
+        part = [w if pick.random() > i % 5 / 12 else "else" for w in part[start:start + pick.randint(12, 40)]]
+        rows.append((i, " ".join([prose(i, pick.randrange(1, 20)), *part, prose(i + 500, pick.randrange(1, 20))]), "en", "a"))
+    expected = {(r[0], i): n for r in rows for i, item in enumerate(asked) if (n := plain_overlap(r[1], item))}
+    items = spark.createDataFrame(list(enumerate(asked)), "item_id long, text string")
+    found = contamination.benchmark_overlaps(documents(spark, rows), items).collect()
+    assert {(r.doc_id, r.item_id): r.n_equal for r in found} == expected and len(expected) > 30
+
+
 def test_licence_notices(spark):
     mit = licences.NOTICES[1][1]
     rows = [(1, prose(1, 300) + "\nReleased under the MIT License.\n" + prose(2, 90)), (2, prose(3, 70) + " " + mit.upper()),
@@ -152,6 +189,16 @@ def test_small_groups_are_judged_by_wider_ones(spark):
     assert sum(found[i] for i in range(200)) >= 199 and not found[300] and not found[301]
 
 
+def test_one_more_text_hardly_moves_a_group(spark):
+    wide = [(i, prose(i, 60), "en", f"s{i % 4}") for i in range(240)]
+    own = [(1000 + i, prose(1000 + i, 60) + " $" * (i % 5 + 3), "en", "t") for i in range(52)]
+    distances = []
+    for texts in (48, 49, 50, 51, 52):
+        found = quality.judge_quality(documents(spark, wide + own[:texts])).where("doc_id = 1004").first()
+        distances.append(found.distance)
+    assert all(abs(a - b) < 0.2 * a for a, b in zip(distances, distances[1:]))
+
+
 def test_targets_stop_at_their_limits(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), ("c", 100), (None, 0)], "source string, source_size long")
     weights = spark.createDataFrame([("a", 5.0), ("b", 2.0), ("c", 1.0), (None, 1.0)], "source string, weight double")

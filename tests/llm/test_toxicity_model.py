@@ -55,3 +55,13 @@ def test_rare_insults_are_known_by_their_stem(spark):
     assert toxicity.with_toxicity(documents(spark, []), model).count() == 0
     twice = toxicity.with_toxicity(documents(spark, odd_rows()), model).where("doc_id = 904 and lang = 'en'").collect()
     assert len(twice) == 2 and twice[0].score == twice[1].score
+
+
+def test_table_grows_with_the_spellings(spark, monkeypatch):
+    assert [toxicity.slot_bits(n) for n in (0, 10**6, 10**7, 10**10)] == [22, 22, 26, 26]
+    rows = [(i % 2, prose(i, 60)) for i in range(40)]
+    table = spark.createDataFrame(rows, "toxic int, text string")
+    monkeypatch.setattr(toxicity, "SLOT_BITS", range(8, 27))
+    small, large = toxicity.count_models(table.limit(2)), toxicity.count_models(table)
+    assert 256 < len(small.ratios) < len(large.ratios)
+    assert (large.ratios == large.ratios).sum() < len(large.ratios) / 2

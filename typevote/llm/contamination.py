@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,10 +32,44 @@ def _whole(length: int) -> Column:
     return selected_hashes("words", range(length), F.lit(-length))
 
 
-def _seeds(df: DataFrame, keys: list[str], arrays: list[Column]) -> DataFrame:
-    """``keys``, ``at`` and ``seed`` for every position of each array of seeds."""
-    seeds = df.select(*keys, F.explode(F.array(*arrays)).alias("seeds"))
-    return seeds.select(*keys, F.posexplode("seeds").alias("at", "seed"))
+def _seeds(arrays: list[Column]) -> Column:
+    """One array of ``at`` and ``seed`` from arrays that have a seed for every position."""
+    return F.flatten(F.array(*[F.transform(a, lambda s, i: F.struct(i.alias("at"), s.alias("seed"))) for a in arrays]))
+
+
+def _with_surroundings(seeds: str, min_words: int, missing: int) -> Column:
+    """Rows of ``at``, ``seed`` and ``near_k``: a byte for each word of any passage of ``min_words`` around the seed.
+
+    Eight words share a number. Where the text has no word the byte is ``missing``,
+    which must be 0 or 255 as words never have these.
+    """
+    shortest = min(map(len, MASKS))
+
+    def byte(i: Column) -> Column:
+        return F.coalesce(F.pmod(F.get("words", i), F.lit(254)) + 1, F.lit(missing).cast("long"))
+
+    def packed(at: Column, first: int) -> Column:
+        return reduce(Column.bitwiseOR, [F.shiftleft(byte(at + (first + k)), 8 * k) for k in range(8)])
+
+    starts = range(shortest - min_words, min_words, 8)
+    return F.inline(F.transform(seeds, lambda s: F.struct(
+        s["at"].alias("at"), s["seed"].alias("seed"), *[packed(s["at"], at).alias(f"near_{k}") for k, at in enumerate(starts)])))
+
+
+def _equal_bytes(a: Column, b: Column) -> Column:
+    """How many of the eight bytes of two numbers are equal."""
+    apart = a.bitwiseXOR(b)
+    for bits in (4, 2, 1):
+        apart = apart.bitwiseOR(F.shiftrightunsigned(apart, bits))
+    return 8 - F.bit_count(apart.bitwiseAND(F.lit(0x0101010101010101)))
+
+
+def _look_up(found: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Join seeds of documents to those of the benchmark, which are broadcast, in slices when they are many."""
+    count = seeds.count()
+    if count <= DEFAULT_MAX_BROADCAST_ROWS:
+        return found.join(F.broadcast(seeds), "seed")
+    return sliced_broadcast_join(found, seeds, ["seed"], "seed", count, DEFAULT_MAX_BROADCAST_ROWS)
 
 
 def _total(values: Column) -> Column:
@@ -52,18 +88,29 @@ def _passages(documents: DataFrame, benchmark: DataFrame, min_words: int, simila
     items = items.dropDuplicates(["item"])
     size = F.size("words")
     lengths = sorted(n for n, in items.where(size < LEAST_CHANGED).select(size).distinct().collect())
-    seeds = _seeds(items.where(size >= LEAST_CHANGED), ["item"], _masked())
-    for n in lengths:
-        seeds = seeds.unionByName(_seeds(items.where(size == n), ["item"], [_whole(n)]))
-    seeds = seeds.select("seed", "item", F.col("at").alias("item_at")).distinct()
+    whole = [F.when(size == n, _whole(n)).otherwise(F.array().cast("array<bigint>")) for n in lengths]
+    masked = [F.when(size >= LEAST_CHANGED, m).otherwise(F.array().cast("array<bigint>")) for m in _masked()]
+    need = F.least(F.lit(min_words), size)
+    least = F.when(size < LEAST_CHANGED, need).otherwise(F.ceil(need * F.lit(similarity)))
+    seeds = items.select("item", "words", least.alias("least"), _seeds(masked + whole).alias("seeds"))
+    seeds = seeds.select("item", "least", _with_surroundings("seeds", min_words, 255)).withColumnRenamed("at", "item_at")
+    near = [c for c in seeds.columns if c.startswith("near_")]
+    seeds = stage_table(seeds.withColumnsRenamed({c: f"item_{c}" for c in near}), "benchmark-seeds")
+
     texts = packed_rows(documents.select("doc_id", "text"))
     words = texts.select("rank", "digest", word_hashes(F.lower("row.text")).alias("words"))
-    found, count = _seeds(words, ["rank", "digest"], _masked() + [_whole(n) for n in lengths]), seeds.count()
-    if count <= DEFAULT_MAX_BROADCAST_ROWS:
-        hits = found.join(F.broadcast(seeds), "seed")
-    else:
-        hits = sliced_broadcast_join(found, seeds, ["seed"], "seed", count, DEFAULT_MAX_BROADCAST_ROWS)
-    hits = hits.select("rank", "digest", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+    found = words.select("rank", "digest", F.explode(F.array(*_masked(), *map(_whole, lengths))).alias("seeds"))
+    found = _look_up(found.select("rank", "digest", F.posexplode("seeds").alias("at", "seed")), seeds.select("seed").distinct())
+    found = stage_table(found.distinct().groupBy("rank", "digest").agg(
+        F.collect_list(F.struct("at", "seed")).alias("seeds")), "benchmark-seeds-found")
+
+    # Many items may share a phrase: only where enough words around it are equal too does an item leave the join.
+    found = join_dimension(texts, found, ["rank", "digest"]).dropDuplicates(["rank", "digest"]).select(
+        "rank", "digest", word_hashes(F.lower("row.text")).alias("words"), "seeds")
+    hits = _look_up(found.select("rank", "digest", _with_surroundings("seeds", min_words, 0)), seeds)
+    equal = reduce(Column.__add__, [_equal_bytes(F.col(c), F.col(f"item_{c}")) for c in near])
+    hits = hits.where(equal >= F.col("least")).select(
+        "rank", "digest", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
     hits = stage_table(hits.groupBy("rank", "digest").agg(
         F.collect_list(F.struct("item", "shift")).alias("hits")), "benchmark-hits")
 
@@ -98,7 +145,8 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, min_words: in
     ``LEAST_CHANGED`` words count only where all their words stand unchanged.
 
     The benchmark's seeds are broadcast, in slices when they are many. Documents with
-    a common seed are read again for the comparison. Rows with a null text or an
+    a common seed are read again, and once more those with a passage. A phrase that many
+    items share gives a document no rows for items that go on in other words. Rows with a null text or an
     empty benchmark give nothing; repeated rows give their result once. Documents without
     an id are told apart by their texts. Items may lack an id, and several texts under one
     id are items of their own. A ``similarity`` below 0.8 is refused.

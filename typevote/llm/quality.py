@@ -28,8 +28,8 @@ CORE, ROUNDS = 0.75, 4
 #: chi-squared distribution with four degrees of freedom.
 CHI_MEDIAN, CHI_LIMIT = 3.357, 28.47
 
-#: Texts of groups with fewer than these are judged by the next wider group.
-LEAST_TEXTS = 50
+#: A group's estimates are drawn to those of its wider group as if so many texts had them.
+WIDER_TEXTS = 50
 
 
 def text_statistics(documents: DataFrame, *keys: str) -> DataFrame:
@@ -87,71 +87,78 @@ def _distance(names: list[str]) -> Column:
     return sum((s * s for s in steps[1:]), steps[0] * steps[0])
 
 
-def _estimates(core: DataFrame, by: list[str], names: list[str], floors: list[float]) -> DataFrame:
-    """Centre and Cholesky factor of the covariances of each group."""
-    pairs = list(combinations_with_replacement(range(len(names)), 2))
-    table = core.groupBy(*by).agg(
-        F.count("*").alias("texts"), *[F.avg(n).alias(f"m_{i}") for i, n in enumerate(names)],
-        *[F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}") for i, j in pairs])
-    table = table.withColumns({f"c_{i}_{i}": F.col(f"c_{i}_{i}") + f * f for i, f in enumerate(floors)})
-    for (i, j), entry in _inverse_factor(len(names)).items():
-        table = table.withColumn(f"f_{i}_{j}", entry)
-    return table.drop(*[f"c_{i}_{j}" for i, j in pairs])
+def _factored(model: DataFrame, size: int) -> DataFrame:
+    """Replace the covariances of each group by the Cholesky factor that :func:`_distance` reads."""
+    for (i, j), entry in _inverse_factor(size).items():
+        model = model.withColumn(f"f_{i}_{j}", entry)
+    return model.drop(*[c for c in model.columns if c.startswith("c_")], "texts")
 
 
-def robust_distances(table: DataFrame, by: list[str], floors: dict[str, float]) -> DataFrame:
-    """Add ``distance``, the squared Mahalanobis distance of each row from the bulk of its group, and ``texts``.
+def _drawn(model: DataFrame, wider: DataFrame | None, keys: list[str]) -> DataFrame:
+    """Estimates of groups drawn to those of their wider groups, the more the fewer ``texts`` they rest on."""
+    if wider is None:
+        return model
+    shared = [k for k in keys if k in wider.columns]
+    values = [c for c in model.columns if c not in (*keys, "texts")]
+    own = F.col("texts") / (F.col("texts") + F.lit(WIDER_TEXTS))
+    both = join_dimension(model, wider.select(*shared, *[F.col(c).alias(f"wide_{c}") for c in values]), shared)
+    return both.select(*keys, "texts", *[(own * F.col(c) + (1 - own) * F.col(f"wide_{c}")).alias(c) for c in values])
 
-    ``floors`` names the statistics and their least spread. Centre and covariances are
-    those of the ``CORE`` share of rows that gives the smallest covariance determinant:
-    from medians on, each round takes the rows nearest to the last estimates, which
-    never enlarges the determinant. Distances are scaled to the median that normal
-    data would have, never up. Groups may be null-valued; they are kept together by
-    grouped sums and quantile sketches only, so a group's size does not matter.
-    """
-    names = list(floors)
-    flat = {c: F.coalesce(F.col(c), F.lit("")) for c in by} | {f"no_{c}": F.col(c).isNull() for c in by}
-    keys, plain = list(flat), [c for c in table.columns if c not in by]
-    rows = table.select(*plain, *[F.col(c).alias(f"given_{c}") for c in by], *[flat[k].alias(k) for k in keys])
-    middle = rows.groupBy(*keys).agg(F.count("*").alias("texts"), *[F.percentile_approx(n, 0.5).alias(f"m_{i}")
-                                                                   for i, n in enumerate(names)])
-    middle = stage_table(middle, "outlier-medians")
+
+def _group_estimates(rows: DataFrame, keys: list[str], floors: dict[str, float], wider: DataFrame | None) -> DataFrame:
+    """Centre ``m_i``, covariances ``c_i_j`` and ``log_scale`` of the bulk of every group."""
+    names, size = list(floors), len(floors)
+    pairs = list(combinations_with_replacement(range(size), 2))
+    middle = stage_table(rows.groupBy(*keys).agg(F.count("*").alias("texts"), *[
+        F.percentile_approx(n, 0.5).alias(f"m_{i}") for i, n in enumerate(names)]), "outlier-medians")
     spread = join_dimension(rows, middle, keys).groupBy(*keys).agg(*[
         F.percentile_approx(F.abs(F.col(n) - F.col(f"m_{i}")), 0.5).alias(f"s_{i}") for i, n in enumerate(names)])
-    model = join_dimension(middle, spread, keys)
-    for i, floor in enumerate(floors.values()):
-        model = model.withColumn(f"f_{i}_{i}", F.sqrt((F.col(f"s_{i}") * 1.4826) ** 2 + floor * floor))
-        for j in range(i):
-            model = model.withColumn(f"f_{i}_{j}", F.lit(0.0))
-    model = stage_table(model.drop(*[f"s_{i}" for i in range(len(names))]), "outlier-model")
+    start = [((F.col(f"s_{i}") * 1.4826) ** 2 + f * f) if i == j else F.lit(0.0)
+             for i, j in pairs for f in [floors[names[i]]]]
+    model = join_dimension(middle, spread, keys).select(
+        *middle.columns, *[c.alias(f"c_{i}_{j}") for (i, j), c in zip(pairs, start)])
+    model = stage_table(_drawn(model, wider, keys), "outlier-model")
 
     for _ in range(ROUNDS):
-        near = join_dimension(rows, model, keys).select(*keys, *names, _distance(names).alias("distance"))
+        near = join_dimension(rows, _factored(model, size), keys).select(*keys, *names, _distance(names).alias("distance"))
         limit = near.groupBy(*keys).agg(F.percentile_approx("distance", CORE).alias("limit"))
         core = join_dimension(near, stage_table(limit, "outlier-limits"), keys).where("distance <= limit")
-        model = stage_table(_estimates(core, keys, names, list(floors.values())), "outlier-model")
-    near = join_dimension(rows, model.withColumnRenamed("texts", "core"), keys).withColumn("distance", _distance(names))
-    scale = near.groupBy(*keys).agg(F.percentile_approx("distance", 0.5).alias("middle"), F.count("*").alias("texts"))
-    near = join_dimension(near, stage_table(scale, "outlier-scales"), keys)
-    return near.select(*plain, *[F.col(f"given_{c}").alias(c) for c in by], "texts",
-                       (F.col("distance") / F.greatest(F.lit(1.0), F.col("middle") / CHI_MEDIAN)).alias("distance"))
+        found = core.groupBy(*keys).agg(
+            F.count("*").alias("texts"), *[F.avg(n).alias(f"m_{i}") for i, n in enumerate(names)],
+            *[(F.covar_pop(names[i], names[j]) + F.lit(floors[names[i]] ** 2 if i == j else 0.0)).alias(f"c_{i}_{j}")
+              for i, j in pairs])
+        model = stage_table(_drawn(found, wider, keys), "outlier-model")
+    near = join_dimension(rows, _factored(model, size), keys).select(*keys, _distance(names).alias("distance"))
+    scale = near.groupBy(*keys).agg(F.count("*").alias("texts"), F.log(F.greatest(
+        F.lit(1.0), F.percentile_approx("distance", 0.5) / CHI_MEDIAN)).alias("log_scale"))
+    scale = stage_table(_drawn(scale, wider, keys).drop("texts"), "outlier-scales")
+    return stage_table(join_dimension(model, scale, keys), "outlier-model")
 
 
-def nested_distances(table: DataFrame, by: list[str], floors: dict[str, float]) -> DataFrame:
-    """Add ``distance`` from the bulk of the narrowest group that has ``LEAST_TEXTS`` rows.
+def robust_distances(table: DataFrame, by: list[str], floors: dict[str, float]) -> DataFrame:
+    """Add ``distance``, the squared Mahalanobis distance of each row from the bulk of its group.
 
-    Groups are those of all columns ``by``, then of all but the last, and so on; what
-    is still open then is judged by all rows, however few. See :func:`robust_distances`.
+    ``floors`` names the statistics and their least spread. Centre and covariances are
+    those of the ``CORE`` share of rows that gives the smallest covariance determinant:
+    from medians on, each round takes the rows nearest to the last estimates. Distances
+    are scaled to the median that normal data would have, never up.
+
+    All rows are estimated first, then the groups of the first column ``by``, and so on.
+    Each group's estimates are a mean of its own, weighted by its texts, and the wider
+    group's, weighted as ``WIDER_TEXTS``. So a group of few texts is judged much like the
+    wider one, and no single text more changes that at once. Null is a group like any
+    other. Groups are kept together by grouped sums and quantile sketches only, so a
+    group's size does not matter.
     """
-    table = table.withColumns({"settled": F.lit(None).cast("double"), "everything": F.lit("")})
-    for size in range(len(by), -1, -1):
-        found = robust_distances(table, by[:size] or ["everything"], floors)
-        enough = (F.col("texts") >= LEAST_TEXTS) | F.lit(size == 0)
-        found = found.withColumn("settled", F.coalesce("settled", F.when(enough, F.col("distance"))))
-        table = stage_table(found.drop("texts", "distance"), "outliers")
-        if table.where("settled is null").isEmpty():
-            break
-    return table.drop("everything").withColumnRenamed("settled", "distance")
+    marks = {"everything": F.lit(0)}
+    for c in by:
+        marks |= {f"group_{c}": F.coalesce(F.col(c), F.lit("")), f"no_{c}": F.col(c).isNull()}
+    rows, keys, model = stage_table(table.withColumns(marks), "outlier-rows"), ["everything"], None
+    for c in [None, *by]:
+        keys = keys + ([f"group_{c}", f"no_{c}"] if c else [])
+        model = _group_estimates(rows, keys, floors, model)
+    near = join_dimension(rows, _factored(model, len(floors)), keys)
+    return near.select(*table.columns, (_distance(list(floors)) / F.exp("log_scale")).alias("distance"))
 
 
 def judge_quality(documents: DataFrame) -> DataFrame:
@@ -161,10 +168,10 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     than ``LEAST_WORDS`` words, or with more than ``MOST_REPEATED`` percent of them in
     repeated windows of ``REPEAT_WORDS``. Of the others, those go whose word length,
     symbols, repeated lines and repeated words, on logarithmic scales, lie far outside
-    what is usual for their language and source, or where these have few texts, for their
-    language or for all texts; see :func:`nested_distances`. A null
+    what is usual for their language and source; the fewer texts these have, the more
+    counts what is usual for the language and for all texts (see :func:`robust_distances`). A null
     language or source is a group like any other; a null text has no words. One row is
-    returned for each input row.
+    returned for each input row, without any further columns of the input.
     """
     table = stage_table(text_statistics(documents, "doc_id", "lang", "source"), "text-statistics")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
@@ -173,6 +180,6 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     vectors = table.where(~failed).withColumns({
         "word_length": F.log(F.col("word_chars") / F.col("n_words")), "lines": F.log1p("n_dup_lines"),
         **{name: F.log1p(10 * F.col(c) / F.col("n_words")) for name, c in share.items()}})
-    judged = nested_distances(vectors, ["lang", "source"], FLOORS)
+    judged = robust_distances(vectors, ["lang", "source"], FLOORS)
     judged = judged.withColumn("kept", F.col("distance") <= CHI_LIMIT).drop(*FLOORS)
     return judged.unionByName(table.where(failed).withColumns({"kept": F.lit(False), "distance": F.lit(None).cast("double")}))

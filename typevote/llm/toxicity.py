@@ -10,7 +10,8 @@ insults decide.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,8 @@ from typevote.sources.store import stage_table
 LETTERS = 5
 LETTER_BITS = 12
 
-#: The models fill a table of so many slots (16 MiB), however many texts they come from.
-SLOT_BITS = 22
+#: The models fill a table that grows with the spellings they know, from 2^22 slots (16 MiB) to 2^26 (256 MiB).
+SLOT_BITS = range(22, 27)
 
 #: Share of a toxic text's words that come from the toxic model.
 TOXIC_WORDS = 0.01
@@ -82,20 +83,25 @@ def _count_batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array(found), *map(pa.array, counts)], ["gram", "n0", "n1"])
 
 
-def slots(grams: np.ndarray) -> np.ndarray:
-    return (mix(grams.astype(np.uint64)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+def slots(grams: np.ndarray, bits: int) -> np.ndarray:
+    return (mix(grams.astype(np.uint64)) >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def context_slots(grams: np.ndarray) -> np.ndarray:
+def context_slots(grams: np.ndarray, bits: int) -> np.ndarray:
     """Slots of what precedes the last letter."""
-    return slots(grams >> LETTER_BITS | 1 << 62)
+    return slots(grams >> LETTER_BITS | 1 << 62, bits)
+
+
+def slot_bits(spellings: int) -> int:
+    """Width of a table with at least four slots for each spelling, as far as ``SLOT_BITS`` goes."""
+    return min(max((4 * spellings).bit_length(), SLOT_BITS[0]), SLOT_BITS[-1])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """Log-likelihood ratios of toxic to ordinary spelling, and how a text's mean ratio becomes a score."""
 
-    ratios: np.ndarray = field(default_factory=lambda: np.full(1 << SLOT_BITS, np.nan, np.float32))  #: by slot; else NaN
+    ratios: np.ndarray  #: by slot; NaN where no spelling falls
     slope: float = 0.0
     offset: float = 0.0
 
@@ -103,9 +109,10 @@ class ToxicityModel:
         """Log-likelihood ratio of each word: of its letters where known, else of what the letters before leave to unknown ones."""
         if not len(starts):
             return np.zeros(0)
-        ratio = self.ratios[slots(grams)]
+        bits = len(self.ratios).bit_length() - 1
+        ratio = self.ratios[slots(grams, bits)]
         unknown = np.flatnonzero(np.isnan(ratio))
-        ratio[unknown] = np.nan_to_num(self.ratios[context_slots(grams[unknown])])
+        ratio[unknown] = np.nan_to_num(self.ratios[context_slots(grams[unknown], bits)])
         return np.add.reduceat(ratio, starts, dtype=np.float64)
 
     def text_ratios(self, texts: list[str]) -> np.ndarray:
@@ -154,10 +161,10 @@ def spelling_ratios(grams: DataFrame) -> DataFrame:
         F.col("free1") / F.col("free0")).alias("ratio"), (F.col("t0") + F.col("t1")).alias("weight")))
 
 
-def _slot_batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slot_batches(parts: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
     for part in parts:
         gram, context = (part.column(i).fill_null(0).to_numpy() for i in range(2))
-        slot = np.where(gram > 0, slots(gram), context_slots(context << LETTER_BITS))
+        slot = np.where(gram > 0, slots(gram, bits), context_slots(context << LETTER_BITS, bits))
         yield pa.RecordBatch.from_arrays([pa.array(slot), part.column(2), part.column(3)], ["slot", "ratio", "weight"])
 
 
@@ -171,11 +178,12 @@ def count_models(labelled: DataFrame) -> ToxicityModel:
     rows = labelled.select(F.col("toxic").cast("int").alias("toxic"), "text").where("toxic in (0, 1)")
     grams = stage_table(rows.mapInArrow(_count_batches, "gram long, n0 long, n1 long").groupBy("gram").agg(
         F.sum("n0").alias("n0"), F.sum("n1").alias("n1")), "spellings")
-    table = spelling_ratios(grams).mapInArrow(_slot_batches, "slot long, ratio double, weight long").groupBy("slot").agg(
+    bits = slot_bits(grams.count())
+    table = spelling_ratios(grams).mapInArrow(partial(_slot_batches, bits=bits), "slot long, ratio double, weight long").groupBy("slot").agg(
         (F.sum(F.col("ratio") * F.col("weight")) / F.sum("weight")).cast("float").alias("ratio")).toArrow()
-    model = ToxicityModel()
-    model.ratios[table["slot"].to_numpy()] = table["ratio"].to_numpy()
-    return model
+    ratios = np.full(1 << bits, np.nan, np.float32)
+    ratios[table["slot"].to_numpy()] = table["ratio"].to_numpy()
+    return ToxicityModel(ratios)
 
 
 def fit_toxicity_model(labelled: DataFrame, sample_rows: int = 20_000) -> ToxicityModel:
