@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from typevote.llm.rows import packed_rows
+from typevote.llm.rows import packed_rows, with_lists
 from typevote.llm.tokens import selected_hashes, word_hashes
 from typevote.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, join_dimension, sliced_broadcast_join
 from typevote.sources.store import stage_table
@@ -105,7 +105,7 @@ def _passages(documents: DataFrame, benchmark: DataFrame, min_words: int, simila
         F.collect_list(F.struct("at", "seed")).alias("seeds")), "benchmark-seeds-found")
 
     # Many items may share a phrase: only where enough words around it are equal too does an item leave the join.
-    found = join_dimension(texts, found, ["rank", "digest"]).dropDuplicates(["rank", "digest"]).select(
+    found = with_lists(texts, found).select(
         "rank", "digest", word_hashes(F.lower("row.text")).alias("words"), "seeds")
     hits = _look_up(found.select("rank", "digest", _with_surroundings("seeds", min_words, 0)), seeds)
     equal = reduce(Column.__add__, [_equal_bytes(F.col(c), F.col(f"item_{c}")) for c in near])
@@ -114,7 +114,7 @@ def _passages(documents: DataFrame, benchmark: DataFrame, min_words: int, simila
     hits = stage_table(hits.groupBy("rank", "digest").agg(
         F.collect_list(F.struct("item", "shift")).alias("hits")), "benchmark-hits")
 
-    pairs = join_dimension(texts, hits, ["rank", "digest"]).dropDuplicates(["rank", "digest"]).select(
+    pairs = with_lists(texts, hits).select(
         "rank", "digest", "row.doc_id", word_hashes(F.lower("row.text")).alias("words"), "hits")
     pairs = pairs.select(*KEYS, "words", F.explode("hits").alias("hit")).select(*KEYS, "words", "hit.*")
     pairs = join_dimension(pairs, items.withColumnRenamed("words", "asked"), ["item"])

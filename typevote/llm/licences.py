@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from typevote.llm.rows import packed_rows
+from typevote.llm.rows import packed_rows, with_lists
 from typevote.llm.tokens import selected_hashes, word_hashes
 from typevote.operators.joins import join_dimension
 from typevote.sources.store import stage_table
@@ -117,7 +117,7 @@ def licence_notices(documents: DataFrame, notices: DataFrame, containment: float
     hits = stage_table(hits.groupBy("rank", "digest").agg(F.collect_set(F.struct("notice", "at")).alias("hits")), "notice-hits")
 
     keep = ["rank", "digest", "doc_id"]
-    found = _shingled(join_dimension(texts, hits, ["rank", "digest"]).dropDuplicates(["rank", "digest"]), *keep, "hits")
+    found = _shingled(with_lists(texts, hits), *keep, "hits")
     found = found.select(*keep, "shingles", F.explode("hits").alias("hit")).select(*keep, "shingles", "hit.*")
     found = join_dimension(found, forms.withColumnRenamed("shingles", "form"), ["notice"])
     size = F.size("form")
