@@ -10,6 +10,7 @@ import pytest
 
 from graphs import EDGE_SCHEMA, TYPE_SCHEMA, frame
 from typevote.operators import itemsets, network
+from typevote.operators.duplicates import duplicate_candidates
 from typevote.plans.calibration import calibrated_scores
 
 
@@ -157,3 +158,20 @@ def test_networks_without_edges(spark):
     none = frame(spark, [], EDGE_SCHEMA)
     for result in (network.resource_importance, network.core_resources, network.prefix_hotspots):
         assert result(none).count() == 0
+
+
+def test_duplicate_candidates_beside_hubs(spark):
+    pick = random.Random(8)
+    rows = {(f"s{i}", "p", f"o{pick.randrange(30)}") for i in range(60) for _ in range(4)}
+    rows |= {(f"hub{h}", "q", f"t{i}") for h in range(2) for i in range(400) if i % 10 != h}
+    rows |= {(f"s{i}", "q", "o1") for i in range(60)}
+    links = {}
+    for s, p, o in rows:
+        links.setdefault(s, set()).add((0, p, o))
+        links.setdefault(o, set()).add((1, p, s))
+    links = {r: held for r, held in links.items() if len(held) >= 3}
+    expected = {(a, b): len(links[a] & links[b]) for a, b in combinations(sorted(links), 2)
+                if 2 * len(links[a] & links[b]) > len(links[a] | links[b])}
+    found = duplicate_candidates(frame(spark, sorted(rows), EDGE_SCHEMA).repartition(4)).collect()
+    assert {(r.resource_a, r.resource_b): r.shared for r in found} == expected and ("hub0", "hub1") in expected
+    assert len(found) == len(expected) > 5
