@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from typevote.llm.tokens import selected_hashes, word_hashes
 from typevote.llm.words import WORD_PATTERN
-from typevote.operators.joins import join_dimension
+from typevote.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, rows_at_most
 from typevote.sources.store import stage_table
 
 SYMBOLS = r"[#*$%&|<>]"
@@ -24,6 +25,9 @@ FLOORS = {"word_length": 0.1, "symbols": 0.15, "lines": 0.25, "repeats": 0.4}
 #: Share of a group that the estimates rest on, and rounds of choosing it.
 CORE, ROUNDS = 0.75, 4
 
+#: Rings of distance for each doubling of the squared distance.
+RINGS = 8
+
 #: Median, and the quantile beyond which a text is an outlier (1 in 100,000), of the
 #: chi-squared distribution with four degrees of freedom.
 CHI_MEDIAN, CHI_LIMIT = 3.357, 28.47
@@ -94,45 +98,56 @@ def _factored(model: DataFrame, size: int) -> DataFrame:
     return model.drop(*[c for c in model.columns if c.startswith("c_")], "texts")
 
 
-def _drawn(model: DataFrame, wider: DataFrame | None, keys: list[str]) -> DataFrame:
-    """Estimates of groups drawn to those of their wider groups, the more the fewer ``texts`` they rest on."""
-    if wider is None:
-        return model
-    shared = [k for k in keys if k in wider.columns]
-    values = [c for c in model.columns if c not in (*keys, "texts")]
+def _drawn(estimates: DataFrame, levels: int) -> DataFrame:
+    """Estimates of groups drawn to those of their wider groups, the more the fewer ``texts`` they rest on.
+
+    ``estimates`` is a stored table; it is read once for each pair of levels.
+    """
+    values = [c for c in estimates.columns if c not in ("group", "texts")]
+    drawn = [estimates.where(F.size("group") == 0)]
     own = F.col("texts") / (F.col("texts") + F.lit(WIDER_TEXTS))
-    both = join_dimension(model, wider.select(*shared, *[F.col(c).alias(f"wide_{c}") for c in values]), shared)
-    return both.select(*keys, "texts", *[(own * F.col(c) + (1 - own) * F.col(f"wide_{c}")).alias(c) for c in values])
-
-
-def _group_estimates(rows: DataFrame, keys: list[str], floors: dict[str, float], wider: DataFrame | None) -> DataFrame:
-    """Centre ``m_i``, covariances ``c_i_j`` and ``log_scale`` of the bulk of every group."""
-    names, size = list(floors), len(floors)
-    pairs = list(combinations_with_replacement(range(size), 2))
-    middle = stage_table(rows.groupBy(*keys).agg(F.count("*").alias("texts"), *[
-        F.percentile_approx(n, 0.5).alias(f"m_{i}") for i, n in enumerate(names)]), "outlier-medians")
-    spread = join_dimension(rows, middle, keys).groupBy(*keys).agg(*[
-        F.percentile_approx(F.abs(F.col(n) - F.col(f"m_{i}")), 0.5).alias(f"s_{i}") for i, n in enumerate(names)])
-    start = [((F.col(f"s_{i}") * 1.4826) ** 2 + f * f) if i == j else F.lit(0.0)
-             for i, j in pairs for f in [floors[names[i]]]]
-    model = join_dimension(middle, spread, keys).select(
-        *middle.columns, *[c.alias(f"c_{i}_{j}") for (i, j), c in zip(pairs, start)])
-    model = stage_table(_drawn(model, wider, keys), "outlier-model")
+    for level in range(1, levels):
+        wider = drawn[-1].select(F.col("group").alias("wider"), *[F.col(c).alias(f"wide_{c}") for c in values])
+        groups = estimates.where(F.size("group") == level).withColumn("wider", F.slice("group", 1, level - 1))
+        drawn.append(groups.join(wider, "wider").select(
+            "group", "texts", *[(own * F.col(c) + (1 - own) * F.col(f"wide_{c}")).alias(c) for c in values]))
+    return reduce(DataFrame.unionByName, drawn)
+
+
+def _first_estimates(rows: DataFrame, floors: dict[str, float]) -> DataFrame:
+    """Medians as centre ``m_i``, and variances ``c_i_i`` from the distance between quartiles."""
+    quartiles = rows.groupBy("group").agg(F.count("*").alias("texts"), *[
+        F.percentile_approx(n, [0.25, 0.5, 0.75]).alias(n) for n in floors])
+    names = list(floors)
+    return quartiles.select(
+        "group", "texts", *[F.get(n, F.lit(1)).alias(f"m_{i}") for i, n in enumerate(names)],
+        *[(((F.get(a, F.lit(2)) - F.get(a, F.lit(0))) * 0.7413) ** 2 + floors[a] ** 2 if a == b else F.lit(0.0)).alias(f"c_{i}_{j}")
+          for (i, a), (j, b) in combinations_with_replacement(enumerate(names), 2)])
+
+
+def _core_estimates(near: DataFrame, floors: dict[str, float]) -> DataFrame:
+    """Centre and covariances of the nearest rows that make up the ``CORE`` share of every group.
+
+    Rows are summed up by rings of nearly equal distance, whose sums then give those of
+    the nearest rings. So one pass finds both the core and its estimates.
+    """
+    names = list(floors)
+    pairs = list(combinations_with_replacement(range(len(names)), 2))
+    ring = F.floor(RINGS * F.log2(F.greatest("distance", F.lit(1e-6))))
+    rings = near.groupBy("group", ring.alias("ring")).agg(
+        F.count("*").alias("texts"), *[F.sum(n).alias(f"t_{i}") for i, n in enumerate(names)],
+        *[F.sum(F.col(names[i]) * F.col(names[j])).alias(f"t_{i}_{j}") for i, j in pairs])
+    group = Window.partitionBy("group")
+    nearer = group.orderBy("ring").rowsBetween(Window.unboundedPreceding, -1)
+    rings = rings.withColumns({"nearer": F.coalesce(F.sum("texts").over(nearer), F.lit(0)), "all": F.sum("texts").over(group)})
 
-    for _ in range(ROUNDS):
-        near = join_dimension(rows, _factored(model, size), keys).select(*keys, *names, _distance(names).alias("distance"))
-        limit = near.groupBy(*keys).agg(F.percentile_approx("distance", CORE).alias("limit"))
-        core = join_dimension(near, stage_table(limit, "outlier-limits"), keys).where("distance <= limit")
-        found = core.groupBy(*keys).agg(
-            F.count("*").alias("texts"), *[F.avg(n).alias(f"m_{i}") for i, n in enumerate(names)],
-            *[(F.covar_pop(names[i], names[j]) + F.lit(floors[names[i]] ** 2 if i == j else 0.0)).alias(f"c_{i}_{j}")
-              for i, j in pairs])
-        model = stage_table(_drawn(found, wider, keys), "outlier-model")
-    near = join_dimension(rows, _factored(model, size), keys).select(*keys, _distance(names).alias("distance"))
-    scale = near.groupBy(*keys).agg(F.count("*").alias("texts"), F.log(F.greatest(
-        F.lit(1.0), F.percentile_approx("distance", 0.5) / CHI_MEDIAN)).alias("log_scale"))
-    scale = stage_table(_drawn(scale, wider, keys).drop("texts"), "outlier-scales")
-    return stage_table(join_dimension(model, scale, keys), "outlier-model")
+    def mean(column: str) -> Column:
+        return F.sum(column) / F.sum("texts")
+
+    return rings.where(F.col("nearer") < CORE * F.col("all")).groupBy("group").agg(
+        F.sum("texts").alias("texts"), *[mean(f"t_{i}").alias(f"m_{i}") for i in range(len(names))],
+        *[(mean(f"t_{i}_{j}") - mean(f"t_{i}") * mean(f"t_{j}") + F.lit(floors[names[i]] ** 2 if i == j else 0.0)).alias(f"c_{i}_{j}")
+          for i, j in pairs])
 
 
 def robust_distances(table: DataFrame, by: list[str], floors: dict[str, float]) -> DataFrame:
@@ -143,22 +158,33 @@ def robust_distances(table: DataFrame, by: list[str], floors: dict[str, float])
     from medians on, each round takes the rows nearest to the last estimates. Distances
     are scaled to the median that normal data would have, never up.
 
-    All rows are estimated first, then the groups of the first column ``by``, and so on.
-    Each group's estimates are a mean of its own, weighted by its texts, and the wider
-    group's, weighted as ``WIDER_TEXTS``. So a group of few texts is judged much like the
-    wider one, and no single text more changes that at once. Null is a group like any
-    other. Groups are kept together by grouped sums and quantile sketches only, so a
-    group's size does not matter.
+    All rows are one group, those of equal first column ``by`` another, and so on; all
+    are estimated at once. Each group's estimates are a mean of its own, weighted by its
+    texts, and the wider group's, weighted as ``WIDER_TEXTS``. So a group of few texts is
+    judged much like the wider one, and no single text more changes that at once. Null is
+    a group like any other. Groups are only ever summed up, so their size does not matter.
+    ``table`` is read once for each round and should be a stored one.
     """
-    marks = {"everything": F.lit(0)}
-    for c in by:
-        marks |= {f"group_{c}": F.coalesce(F.col(c), F.lit("")), f"no_{c}": F.col(c).isNull()}
-    rows, keys, model = stage_table(table.withColumns(marks), "outlier-rows"), ["everything"], None
-    for c in [None, *by]:
-        keys = keys + ([f"group_{c}", f"no_{c}"] if c else [])
-        model = _group_estimates(rows, keys, floors, model)
-    near = join_dimension(rows, _factored(model, len(floors)), keys)
-    return near.select(*table.columns, (_distance(list(floors)) / F.exp("log_scale")).alias("distance"))
+    names, levels = list(floors), len(by) + 1
+    # A group is the list of its values; its wider group's list is one shorter.
+    own = F.array(*[F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit("")) for c in by]).cast("array<string>")
+    rows = table.select(*names, own.alias("own")).select(
+        *names, F.explode(F.array(*[F.slice("own", 1, level) for level in range(levels)])).alias("group"))
+
+    found = stage_table(_first_estimates(rows, floors), "outlier-model")
+    few = rows_at_most(found, DEFAULT_MAX_BROADCAST_ROWS) is not None
+
+    def measured(rows: DataFrame) -> DataFrame:
+        model = _factored(_drawn(found, levels), len(names))
+        return rows.join(F.broadcast(model) if few else model, "group").withColumn("distance", _distance(names))
+
+    for _ in range(ROUNDS):
+        found = stage_table(_core_estimates(measured(rows), floors), "outlier-model")
+    scales = stage_table(measured(rows).groupBy("group").agg(F.count("*").alias("texts"), F.log(F.greatest(
+        F.lit(1.0), F.percentile_approx("distance", 0.5) / CHI_MEDIAN)).alias("log_scale")), "outlier-scales")
+    scales = _drawn(scales, levels).drop("texts")
+    near = measured(table.withColumn("group", own)).join(F.broadcast(scales) if few else scales, "group")
+    return near.select(*table.columns, (F.col("distance") / F.exp("log_scale")).alias("distance"))
 
 
 def judge_quality(documents: DataFrame) -> DataFrame:
