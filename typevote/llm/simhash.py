@@ -122,7 +122,8 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"the keys find fingerprints up to {MAX_BITS} bits apart, not {max_bits}")
-    keys = distinct.mapInArrow(_key_batches, "f long, key int, nearest byte")
+    # Some 80 keys come from each value, which Spark's size estimate can't know: never broadcast them.
+    keys = distinct.mapInArrow(_key_batches, "f long, key int, nearest byte").hint("merge")
     pairs = keys.alias("x").join(keys.alias("y"), "key").where("x.f < y.f")
     apart = F.col("x.f").bitwiseXOR(F.col("y.f"))
     off = [F.bit_count(F.shiftrightunsigned(apart, shift).bitwiseAND(F.lit((1 << width) - 1))) for width, shift in SEGMENTS]
