@@ -50,6 +50,13 @@ def test_links_equal_all_close_pairs(spark):
     assert len(found) == len(set(found)) and {tuple(r) for r in found} == expected
 
 
+def test_keys_are_never_broadcast(spark):
+    """A few values give many keys, which would fill the memory of the driver."""
+    links = simhash.fingerprint_links(spark.createDataFrame([(1,), (2,)], "f long"))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_components_of_a_chain_and_a_star(spark):
     pairs = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3)]
     found = connected_components(spark.createDataFrame(pairs, "a long, b long"), "a", "b").collect()
