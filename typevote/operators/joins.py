@@ -36,7 +36,7 @@ def join_dimension(big: DataFrame, small: DataFrame, on: Sequence[str], how: str
     """Join a dimension table: broadcast when it has at most ``max_rows`` rows."""
     if rows_at_most(small, max_rows) is not None:
         return big.join(F.broadcast(small), list(on), how)
-    return big.join(small, list(on), how)
+    return big.join(small.hint("merge"), list(on), how)
 
 
 def sliced_broadcast_join(big: DataFrame, small: DataFrame, on: Sequence[str], slice_by: str, rows: int,

@@ -11,6 +11,9 @@ from typevote.sources.store import stage_table
 #: Text rules are looked up by their first characters and then compared in full.
 FIRST = 3
 
+#: Up to so many text rules are sent to all tasks; host and address rules, of which lists have very many, never are.
+MAX_WORDS = 50_000
+
 
 def url_rule_hits(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """``rule_id, pages, hosts``: how many pages each rule decides, and on how many hosts.
@@ -45,9 +48,12 @@ def url_rule_hits(pages: DataFrame, rules: DataFrame) -> DataFrame:
     starts = F.array(*[F.substring("address", 1, n) for n in lengths.get("prefix", [])]).cast("array<string>")
     parts = F.flatten(F.array(*[_parts(n) for n in lengths.get("word", [])]).cast("array<array<string>>"))
     keys = F.array(*[F.struct(F.lit(kind).alias("kind"), F.array_distinct(found).alias("keys"))
-                     for kind, found in (("domain", domains), ("prefix", starts), ("word", parts))])
-    looked_up = urls.select("url", F.inline(keys)).select("url", "kind", F.explode("keys").alias("key"))
-    fitting = join_dimension(looked_up, known, ["kind", "key"]).where((F.col("kind") != "word") | F.contains("url", "pattern"))
+                     for kind, found in (("domain", domains), ("prefix", starts))])
+    named = urls.select("url", F.inline(keys)).select("url", "kind", F.explode("keys").alias("key"))
+    named = named.join(known.where("kind <> 'word'").hint("merge"), ["kind", "key"])
+    held = urls.select("url", F.explode(F.array_distinct(parts)).alias("key"))
+    held = join_dimension(held, known.where("kind = 'word'"), ["key"], max_rows=MAX_WORDS).where(F.contains("url", "pattern"))
+    fitting = named.select("url", "rule_id").unionByName(held.select("url", "rule_id"))
     decided = fitting.groupBy("url").agg(F.min("rule_id").alias("rule_id")).join(urls, "url")
     hits = decided.groupBy("rule_id", "host").agg(F.sum("pages").alias("pages")).groupBy("rule_id").agg(
         F.sum("pages").alias("pages"), F.count(F.lit(1)).alias("hosts"))
