@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -38,6 +39,13 @@ def test_votes_broadcast_the_counted_model(spark, data_root):
     assert "CartesianProduct" not in text
 
 
+def test_votes_are_not_shuffled(spark, data_root):
+    """A resource has few rows of counts but many votes, so the counts travel."""
+    text = plan_text(inference_queries.score_all_resources(spark, os.path.join(data_root, "sf0.001")))
+    assert "REPARTITION_BY_NUM" in text
+    assert not re.search(r"hashpartitioning\(resource#\d+, type#", text)
+
+
 def test_line_scan_reads_only_needed_columns(spark, data_root):
     text = plan_text(ingest_queries.decode_iri_escapes(spark, os.path.join(data_root, "sf0.001")))
     schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]

@@ -14,13 +14,15 @@ that is mathematically on the threshold passes whatever the summation order.
 The model (predicate x direction x type) is joined to ``tf`` by broadcast when its
 counted size is small; otherwise by broadcasting it in slices, because its keys
 are only a few (predicate, direction) pairs and a shuffle would give each to
-one task. The staged ``tf`` keeps a resource's rows together, so the score
-aggregation combines a resource's votes map-side and shuffles one row per
-(resource, type) instead of one per vote.
+one task. Before a resource votes, its few ``tf`` rows are brought to one task, so
+its many votes are counted where they arise and none is shuffled.
 """
 
 from __future__ import annotations
 
+import math
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +34,9 @@ MIN_SCORE = 0.05
 THRESHOLD = 0.7
 SCORE_DECIMALS = 9
 
+#: ``tf`` rows whose votes one task counts, which bounds its memory.
+VOTING_ROWS = 50_000
+
 
 def passes(column: str, bound: float):
     """Inclusive threshold test on the value rounded to 9 decimals."""
@@ -54,6 +59,11 @@ def join_votes(tf: DataFrame, model: DataFrame, by,
     return sliced_broadcast_join(tf, model, keys, "type", rows, max_broadcast_rows)
 
 
+def gather_resources(tf: DataFrame, by=()) -> DataFrame:
+    """Bring the rows of each resource to one task; ``tf`` is a stored table, as it is counted first."""
+    return tf.repartition(max(1, math.ceil(tf.count() / VOTING_ROWS)), *cols(by, "resource"))
+
+
 def type_evidence(stats: Statistics, targets: DataFrame | None = None, model: DataFrame | None = None,
                   max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS, flagged: bool = False) -> DataFrame:
     """One vote per (resource, predicate, outin, type); ``flagged`` keeps whether the resource is typed.
@@ -116,7 +126,7 @@ def score_resources(stats: Statistics, targets: DataFrame | None = None, min_sco
                     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS, flagged: bool = False) -> DataFrame:
     """Votes and scores in one step, with types that cannot pass pruned first."""
     model = prune_model(stats.model, stats.by, min_score) if min_score > 0 else None
-    evidence = type_evidence(stats, targets, model, max_broadcast_rows, flagged)
+    evidence = type_evidence(replace(stats, tf=gather_resources(stats.tf, stats.by)), targets, model, max_broadcast_rows, flagged)
     return score_types(evidence, min_score, stats.by)
 
 
