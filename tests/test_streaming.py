@@ -98,6 +98,8 @@ def test_arriving_edges_are_scored_by_a_stored_model(spark, workdir):
     ingest.score_arrivals(spark, source, model, table, ckpt).awaitTermination()
     found = sorted(map(tuple, ingest.read_arrival_scores(spark, table, model).collect()))
     assert found == [("en", f"{R}late", "T", 0.75), ("en", f"{R}new", "T", 0.75)]
+    # Resources that are typed in the model cast no votes that would have to be kept.
+    assert {r.resource for r in spark.read.parquet(table).collect()} == {f"{R}late", f"{R}new"}
 
 
 def test_distinct_edges_over_restarts(spark, workdir):

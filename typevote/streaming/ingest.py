@@ -25,10 +25,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from typevote.operators import extract
 from typevote.operators.graph import graph_edges, graph_types
-from typevote.operators.inference import THRESHOLD, join_votes, mean_votes, prune_model, vote_sums
+from typevote.operators.inference import THRESHOLD, gather_resources, join_votes, mean_votes, prune_model, vote_sums
 from typevote.operators.stats import build_statistics, predicate_frequencies
 from typevote.plans.jobs import infer_delivery
-from typevote.sources.store import load_tables, read_latest, save_tables, staging_scope
+from typevote.sources.store import load_tables, read_latest, save_tables, stage_table, staging_scope
 
 LINE_SCHEMA = "line_id bigint, dataset string, file string, line string"
 ACCEPTED_SCHEMA = "resource string, type string, score double, run bigint, dataset string"
@@ -186,16 +186,18 @@ def store_vote_model(edges: DataFrame, types: DataFrame, path: str, threshold: f
 
 def score_arrivals(spark: SparkSession, source: str, model: str, table: str, checkpoint: str,
                    available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
-    """Let the edges of arriving property lines vote by a stored model, which never changes.
+    """Let untyped resources of arriving property lines vote by a stored model, which never changes.
 
     Votes are summed for each batch, in a folder named by batch id and rewritten on
     replay; the sums of all batches add up to the scores (see :func:`read_arrival_scores`).
     """
-    votes = load_tables(spark, model, MODEL_TABLES, DS)["model"]
+    stored = load_tables(spark, model, MODEL_TABLES, DS)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        tf = predicate_frequencies(decoded_edges(batch), "both", DS)
-        _write_updates(table)(vote_sums(join_votes(tf, votes, DS), DS), batch_id)
+        tf = predicate_frequencies(decoded_edges(batch), "both", DS).join(stored["typed"], ["dataset", "resource"], "left_anti")
+        with staging_scope(batch.sparkSession):
+            tf = gather_resources(stage_table(tf, "arrived-tf"), DS)
+            _write_updates(table)(vote_sums(join_votes(tf, stored["model"], DS), DS), batch_id)
 
     return _start(line_stream(spark, source, files_per_batch), checkpoint, available_now, mode="append", foreach_batch=add)
 
