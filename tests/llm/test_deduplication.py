@@ -57,6 +57,13 @@ def test_keys_are_never_broadcast(spark):
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
 
 
+def test_groups_are_never_broadcast(spark):
+    """Fingerprints and their groups grow with the documents, so none may pass through the driver."""
+    found = simhash.near_duplicates(documents(spark, corpus()))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_components_of_a_chain_and_a_star(spark):
     pairs = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3)]
     found = connected_components(spark.createDataFrame(pairs, "a long, b long"), "a", "b").collect()

@@ -145,7 +145,7 @@ def _grouped(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFra
     marked = stage_table(with_fingerprint(rows, shingle_words).drop("text"), "fingerprints")
     nodes = marked.select("fingerprint").distinct()
     roots = connected_components(fingerprint_links(nodes, max_bits), "a", "b")
-    return marked.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+    return marked.join(roots.hint("merge"), F.col("fingerprint") == F.col("node"), "left").select(
         "doc_id", "rank", "digest", "fingerprint", F.coalesce("root", "fingerprint").alias("root"))
 
 
@@ -161,7 +161,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int
     """
     rows = _grouped(documents, shingle_words, max_bits)
     names = rows.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return rows.join(names, "root").select("doc_id", "fingerprint", "component_id")
+    return rows.join(names.hint("merge"), "root").select("doc_id", "fingerprint", "component_id")
 
 
 def without_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int = MAX_BITS) -> DataFrame:

@@ -14,7 +14,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     Alternates two steps until nothing changes: every node ties its larger
     neighbours to its smallest one, then its smaller neighbours and itself. Each
     step is a grouped minimum and a join, so a node with very many neighbours is
-    combined before the shuffle and its join partition can be split. The number of
+    combined before the shuffle and its join partition can be split. Nodes are never
+    broadcast: a link table is small in files, where most roots repeat, and not in memory. The number of
     rounds grows with the logarithm of the longest chain. Null ends and links from
     a node to itself are ignored.
     """
@@ -25,10 +26,10 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         before = now
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m"))
-        outward = both.join(least, "u").where(F.col("v") > F.col("u")).select(
+        outward = both.join(least.hint("merge"), "u").where(F.col("v") > F.col("u")).select(
             F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct()
         least = outward.groupBy("u").agg(F.min("v").alias("m"))
-        inward = outward.join(least, "u").where(F.col("v") != F.col("m")).select(
+        inward = outward.join(least.hint("merge"), "u").where(F.col("v") != F.col("m")).select(
             F.col("v").alias("u"), F.col("m").alias("v"))
         edges = stage_table(inward.unionByName(least.withColumnRenamed("m", "v")).distinct(), "components")
     return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(
