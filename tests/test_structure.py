@@ -10,6 +10,7 @@ import pytest
 
 from graphs import EDGE_SCHEMA, TYPE_SCHEMA, frame
 from typevote.operators import itemsets, network
+from typevote.operators import duplicates
 from typevote.operators.duplicates import duplicate_candidates
 from typevote.plans.calibration import calibrated_scores
 
@@ -175,3 +176,18 @@ def test_duplicate_candidates_beside_hubs(spark):
     found = duplicate_candidates(frame(spark, sorted(rows), EDGE_SCHEMA).repartition(4)).collect()
     assert {(r.resource_a, r.resource_b): r.shared for r in found} == expected and ("hub0", "hub1") in expected
     assert len(found) == len(expected) > 5
+
+
+def test_common_links_alone_make_no_duplicate_candidates(spark, monkeypatch):
+    """Resources that each share one or two very common links are not compared pair by pair."""
+    rows = [(f"s{i}", p, o) for i in range(300) for p, o in (("p", f"a{i % 2}"), ("q", f"b{i % 3}"), ("r", f"c{i // 2}"), ("r", f"d{i}"))]
+    rows += [("s0", "r", "d299"), ("s299", "r", "d0"), ("s0", "r", "c149")]
+    staged = {}
+
+    def stage(df, name):
+        staged[name] = df.localCheckpoint()
+        return staged[name]
+
+    monkeypatch.setattr(duplicates, "stage_table", stage)
+    duplicate_candidates(frame(spark, rows, EDGE_SCHEMA).repartition(4)).collect()
+    assert staged["candidates"].count() < 300
