@@ -57,3 +57,9 @@ def test_only_the_prior_is_a_cross_join(spark, data_root):
     headers = [line for line in text.splitlines() if line.startswith("(") and "BroadcastNestedLoopJoin" in line]
     assert len(headers) <= 1
     assert "CartesianProduct" not in text
+
+
+def test_assertions_are_never_broadcast(spark, data_root):
+    """Files of assertions are small for what they hold, so Spark would broadcast very many."""
+    text = plan_text(report_queries.missing_types_of_typed(spark, os.path.join(data_root, "sf0.001")))
+    assert re.search(r"SortMergeJoin LeftAnti", text)

@@ -108,7 +108,8 @@ def score_explanation(accepted: DataFrame, stats: Statistics) -> DataFrame:
 def missing_types_of_typed(stats: Statistics, scores: DataFrame, types: DataFrame) -> DataFrame:
     by = stats.by
     typed = scores.where(passes("score", THRESHOLD) & ~F.col("untyped")).drop("untyped")
-    return typed.join(types.select(*cols(by, "resource", "type")), cols(by, "resource", "type"), "left_anti")
+    # Assertions are many, but compress so well in files that Spark would take them for few and broadcast them.
+    return typed.join(types.select(*cols(by, "resource", "type")).hint("merge"), cols(by, "resource", "type"), "left_anti")
 
 
 def untyped_without_votes(stats: Statistics, scores: DataFrame) -> DataFrame:
