@@ -9,6 +9,7 @@ import re
 
 import pytest
 
+from typevote.operators import stats
 from typevote.plans import inference_queries, ingest_queries, report_queries
 
 
@@ -63,3 +64,11 @@ def test_assertions_are_never_broadcast(spark, data_root):
     """Files of assertions are small for what they hold, so Spark would broadcast very many."""
     text = plan_text(report_queries.missing_types_of_typed(spark, os.path.join(data_root, "sf0.001")))
     assert re.search(r"SortMergeJoin LeftAnti", text)
+
+
+def test_tasks_join_bounded_parts_of_a_graph(spark):
+    """One resource's rows stay together, and a task's sorted rows don't grow with the graph."""
+    tf = spark.range(60_000).selectExpr("cast(id div 4 as string) AS resource", "id % 4 AS predicate")
+    dealt = stats.deal_resources(tf, (), 20_000)
+    assert dealt.rdd.getNumPartitions() == 3
+    assert dealt.selectExpr("resource", "spark_partition_id() AS task").distinct().count() == 15_000

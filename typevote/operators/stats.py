@@ -18,6 +18,7 @@ small vote model, so every later use reads them instead of recomputing them.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -26,6 +27,17 @@ from pyspark.sql import functions as F
 from typevote.operators.graph import By, cols
 from typevote.sources.store import stage_table
 
+#: ``tf`` rows that one task joins and sorts, which bounds its memory.
+JOINED_ROWS = 200_000
+
+
+def deal_resources(tf: DataFrame, by: By, rows: int) -> DataFrame:
+    """Bring the rows of each resource to one task, of about ``rows`` rows, however large the graph.
+
+    ``tf`` is a stored table, as it is counted first.
+    """
+    return tf.repartition(max(1, math.ceil(tf.count() / rows)), *cols(by, "resource"))
+
 
 def predicate_frequencies(edges: DataFrame, direction: str = "both", by: By = ()) -> DataFrame:
     """Per (resource, predicate, outin): ``tf``, the number of edges at that end.
@@ -209,15 +221,17 @@ def statistics_from_counts(frequencies: DataFrame, multiplicities: DataFrame, by
     ``pairs`` are the :func:`type_pairs` of both tables, when known from before.
     """
     by = tuple(by)
+    resource_key = cols(by, "resource")
     if stage:
         multiplicities = stage_table(multiplicities, "type-multiplicities")
+        frequencies = deal_resources(stage_table(frequencies, "frequencies"), by, JOINED_ROWS)
+    else:
+        frequencies = frequencies.repartition(*resource_key)
     # Clustered explicitly: when the typed side is small Spark broadcasts it and
     # the join alone would leave tf partitioned by all four grouping keys. Sorting
     # keeps a resource's rows contiguous, so a split of a large staged file cuts
     # at most one resource.
-    resource_key = cols(by, "resource")
-    tf = (flag_typed(frequencies.repartition(*resource_key), multiplicities, by)
-          .sortWithinPartitions(*resource_key))
+    tf = flag_typed(frequencies, multiplicities, by).sortWithinPartitions(*resource_key)
     if stage:
         tf = stage_table(tf, "tf")
     counts = (multiplicities.groupBy(*cols(by, "type"))
@@ -225,7 +239,8 @@ def statistics_from_counts(frequencies: DataFrame, multiplicities: DataFrame, by
     resources = resource_set(tf, by)
     priors = type_priors(counts, resources, by)
     if pairs is None:
-        pairs = type_pairs(tf.where(F.col("typed")), multiplicities, by)
+        typed = tf.where(F.col("typed"))
+        pairs = type_pairs(deal_resources(typed, by, JOINED_ROWS) if stage else typed, multiplicities, by)
     distribution = type_distribution(pairs, predicate_totals(tf, by), by)
     weights = predicate_weights(distribution, priors, by)
     model = distribution.join(weights, cols(by, "predicate", "outin"))
