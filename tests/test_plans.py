@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from typevote.operators import stats
+from typevote.operators import inference, stats
 from typevote.plans import inference_queries, ingest_queries, report_queries
 
 
@@ -72,3 +72,9 @@ def test_tasks_join_bounded_parts_of_a_graph(spark):
     dealt = stats.deal_resources(tf, (), 20_000)
     assert dealt.rdd.getNumPartitions() == 3
     assert dealt.selectExpr("resource", "spark_partition_id() AS task").distinct().count() == 15_000
+
+
+def test_a_task_counts_few_votes(spark):
+    """Each row votes for up to all types, and their sums fill the memory of the task."""
+    tf = spark.range(60_000).selectExpr("cast(id div 4 as string) AS resource", "id % 4 AS predicate")
+    assert inference.gather_resources(tf).rdd.getNumPartitions() == 6

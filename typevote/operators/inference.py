@@ -20,7 +20,6 @@ its many votes are counted where they arise and none is shuffled.
 
 from __future__ import annotations
 
-import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
@@ -28,14 +27,15 @@ from pyspark.sql import functions as F
 
 from typevote.operators.graph import cols
 from typevote.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, sliced_broadcast_join
-from typevote.operators.stats import Statistics
+from typevote.operators.stats import Statistics, deal_resources
 
 MIN_SCORE = 0.05
 THRESHOLD = 0.7
 SCORE_DECIMALS = 9
 
-#: ``tf`` rows whose votes one task counts, which bounds its memory.
-VOTING_ROWS = 50_000
+#: ``tf`` rows whose votes one task counts, which bounds its memory: each row votes for up to all types,
+#: and the task holds a sum for every resource and type until its last vote.
+VOTING_ROWS = 10_000
 
 
 def passes(column: str, bound: float):
@@ -60,8 +60,8 @@ def join_votes(tf: DataFrame, model: DataFrame, by,
 
 
 def gather_resources(tf: DataFrame, by=()) -> DataFrame:
-    """Bring the rows of each resource to one task; ``tf`` is a stored table, as it is counted first."""
-    return tf.repartition(max(1, math.ceil(tf.count() / VOTING_ROWS)), *cols(by, "resource"))
+    """Bring the rows of each resource to the task that counts its votes; ``tf`` is a stored table."""
+    return deal_resources(tf, by, VOTING_ROWS)
 
 
 def type_evidence(stats: Statistics, targets: DataFrame | None = None, model: DataFrame | None = None,
