@@ -13,6 +13,7 @@ from typevote.operators import itemsets, network
 from typevote.operators import duplicates
 from typevote.operators.duplicates import duplicate_candidates
 from typevote.plans.calibration import calibrated_scores
+from typevote.sources.store import stage_table
 
 
 def isotonic(levels):
@@ -161,6 +162,28 @@ def test_networks_without_edges(spark):
         assert result(none).count() == 0
 
 
+def rows_of_rounds(monkeypatch, find, edges):
+    """How many rows the rounds of ``find`` write, besides the numbered graph."""
+    written = []
+
+    def stage(df, name):
+        stored = stage_table(df, name)
+        if name not in ("resources", "resource-links", "neighbours"):
+            written.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(network, "stage_table", stage)
+    find(edges).collect()
+    return sum(written)
+
+
+def test_late_rounds_leave_settled_resources_alone(spark, monkeypatch):
+    """A few resources that take long to settle don't make the rounds write all others again."""
+    pairs = [(f"a{i}", "p", f"b{i}") for i in range(300)]
+    ring = [(f"r{i}", "p", f"r{(i + 1) % 3}") for i in range(3)]
+    assert rows_of_rounds(monkeypatch, lambda e: network.resource_importance(e, tolerance=0.05), frame(spark, pairs + ring, EDGE_SCHEMA)) < 1200
+
+
 def test_duplicate_candidates_beside_hubs(spark):
     pick = random.Random(8)
     rows = {(f"s{i}", "p", f"o{pick.randrange(30)}") for i in range(60) for _ in range(4)}
