@@ -96,6 +96,15 @@ def test_csv_fields(spark):
     assert got == [c[1] for c in cases]
 
 
+def test_a_csv_line_is_split_once(spark, workdir):
+    """Splitting is most of the work of reading CSV files, so a condition on the fields must not repeat it."""
+    out = os.path.join(workdir, "split-once")
+    edges = spark.createDataFrame([("en", "a", "p", "b")], "dataset string, subject string, predicate string, object string")
+    write_quoted_csv(edges, out, ["subject", "predicate", "object"])
+    plan = read_edges_csv(spark, out)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+
+
 def test_one_carriage_return_goes(spark):
     frame = spark.createDataFrame([("a\r",), ("a\r\r",), ("a\r\n",), ("a",)], "line string")
     assert [r[0] for r in frame.select(strip_cr(F.col("line"))).collect()] == ["a", "a\r", "a\r\n", "a"]
