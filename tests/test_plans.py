@@ -74,6 +74,15 @@ def test_tasks_join_bounded_parts_of_a_graph(spark):
     assert dealt.selectExpr("resource", "spark_partition_id() AS task").distinct().count() == 15_000
 
 
+def test_assertions_meet_edge_counts_once(spark):
+    """What a type's share of a predicate needs is stored with the counts, so it takes no second join of resources."""
+    edges = spark.createDataFrame([("a", "p", "b"), ("c", "p", "b")], "subject string, predicate string, object string")
+    types = spark.createDataFrame([("a", "T"), ("a", "U"), ("b", "T")], "resource string, type string")
+    distribution = stats.build_statistics(edges, types, stage_model=False).distribution
+    assert not re.search(r"resource#\d+ = resource#\d+", distribution._jdf.queryExecution().optimizedPlan().toString())
+    assert {tuple(r) for r in distribution.collect()} == {("T", "p", 0, 0.5), ("U", "p", 0, 0.5), ("T", "p", 1, 1.0)}
+
+
 def test_a_task_counts_few_votes(spark):
     """Each row votes for up to all types, and their sums fill the memory of the task."""
     tf = spark.range(60_000).selectExpr("cast(id div 4 as string) AS resource", "id % 4 AS predicate")

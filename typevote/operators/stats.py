@@ -195,6 +195,25 @@ def flag_typed(tf: DataFrame, multiplicities: DataFrame, by: By = ()) -> DataFra
             .withColumn("typed", F.coalesce(F.col("typed"), F.lit(False))))
 
 
+def with_assertions(tf: DataFrame, multiplicities: DataFrame, by: By = ()) -> DataFrame:
+    """Add ``typed``, as :func:`flag_typed` does, and ``assertions``: the resource's types, each with its ``m``.
+
+    So pairs of edges and assertions are counted from the rows of ``tf`` alone.
+    Assertions are never broadcast: their files are small for what they hold.
+    """
+    held = (multiplicities.groupBy(*cols(by, "resource"))
+            .agg(F.collect_list(F.struct("type", "m")).alias("assertions")))
+    return (tf.join(held.hint("merge"), cols(by, "resource"), "left")
+            .withColumn("typed", F.col("assertions").isNotNull()))
+
+
+def asserted_pairs(tf: DataFrame, by: By = ()) -> DataFrame:
+    """:func:`type_pairs` of rows that carry their assertions; nothing is joined."""
+    return (tf.select(*cols(by, "predicate", "outin", "tf"), F.inline("assertions"))
+            .groupBy(*cols(by, "type", "predicate", "outin"))
+            .agg(F.sum(F.col("tf") * F.col("m")).alias("pairs")))
+
+
 def build_statistics(edges: DataFrame, types: DataFrame, by: By = (), stage: bool = True, stage_model: bool = True,
                      frequencies: DataFrame | None = None) -> Statistics:
     """Compute all statistics from E and T; see :func:`statistics_from_counts`.
@@ -231,16 +250,16 @@ def statistics_from_counts(frequencies: DataFrame, multiplicities: DataFrame, by
     # the join alone would leave tf partitioned by all four grouping keys. Sorting
     # keeps a resource's rows contiguous, so a split of a large staged file cuts
     # at most one resource.
-    tf = flag_typed(frequencies, multiplicities, by).sortWithinPartitions(*resource_key)
+    flag = with_assertions if pairs is None else flag_typed
+    tf = flag(frequencies, multiplicities, by).sortWithinPartitions(*resource_key)
     if stage:
         tf = stage_table(tf, "tf")
+    if pairs is None:
+        pairs, tf = asserted_pairs(tf, by), tf.drop("assertions")
     counts = (multiplicities.groupBy(*cols(by, "type"))
               .agg(F.sum("m").alias("type_count")))
     resources = resource_set(tf, by)
     priors = type_priors(counts, resources, by)
-    if pairs is None:
-        typed = tf.where(F.col("typed"))
-        pairs = type_pairs(deal_resources(typed, by, JOINED_ROWS) if stage else typed, multiplicities, by)
     distribution = type_distribution(pairs, predicate_totals(tf, by), by)
     weights = predicate_weights(distribution, priors, by)
     model = distribution.join(weights, cols(by, "predicate", "outin"))
